@@ -48,6 +48,15 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, k: int | None =
     return kept
 
 
+def remove_words(tokens: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
+    """Drop tokens whose word is in ``words`` (distinct words, ``n_words`` of them)."""
+    if n_words == 0:
+        return tokens
+    if n_words <= MAX_BROADCAST_STOP_WORDS:
+        return tokens.join(F.broadcast(words.select("word")), "word", "left_anti")
+    return tokens.join(words.select("word"), "word", "left_anti")
+
+
 def inverted_index(postings: DataFrame) -> DataFrame:
     """(word, postings, n_postings): one row per word, postings sorted by doc, line_no, pos."""
     return (

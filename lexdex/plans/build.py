@@ -53,15 +53,27 @@ def index_parts(corpus: DataFrame, percent: int = 1, word_counts_path: str | Non
     When ``word_counts_path`` is given the counts are stored there and read
     back (that is the lineage cut); otherwise they are checkpointed.
     """
-    counts = word_count(tokenize(corpus, keep=()))
+    return index_parts_of(
+        tokenize(corpus, keep=()), corpus_token_positions(corpus, keep=("doc",)), percent, word_counts_path
+    )
+
+
+def index_parts_of(
+    count_tokens: DataFrame, positions: DataFrame, percent: int = 1, word_counts_path: str | None = None
+) -> IndexParts:
+    """As :func:`index_parts`, from a token table (word) for counting and a positions table.
+
+    The two inputs are separate plans over the same text: counting needs no
+    line numbers, so it can skip the work that numbers them.
+    """
+    counts = word_count(count_tokens)
     if word_counts_path is None:
         vocab = Vocabulary.of(counts)
     else:
         counts.write.mode("overwrite").parquet(word_counts_path)
-        vocab = Vocabulary.of_stored(corpus.sparkSession.read.parquet(word_counts_path))
+        vocab = Vocabulary.of_stored(counts.sparkSession.read.parquet(word_counts_path))
     k = stop_count(vocab.vocab_size, percent)
     stop = vocab.stop_words(percent)
-    positions = corpus_token_positions(corpus, keep=("doc",))
     postings = remove_stop_words(positions, stop, k).select(*POSTING_COLUMNS)
     return IndexParts(vocab, stop, k, postings, percent)
 
@@ -95,8 +107,15 @@ def build_index(corpus: DataFrame, out_dir: str, percent: int = 1) -> StoredInde
     Every table is overwritten, so a rerun (also after a failed run) leaves
     complete tables identical to a clean run's.  A failing step raises.
     """
-    spark = corpus.sparkSession
-    parts = index_parts(corpus, percent, word_counts_path=f"{out_dir}/word_counts")
+    return store_parts(
+        lambda path: index_parts(corpus, percent, word_counts_path=path), out_dir
+    )
+
+
+def store_parts(compute, out_dir: str) -> StoredIndex:
+    """Run ``compute(word_counts_path)`` and store its stop list and postings beside the counts."""
+    parts = compute(f"{out_dir}/word_counts")
+    spark = parts.postings.sparkSession
     parts.stop_words.write.mode("overwrite").parquet(f"{out_dir}/stop_words")
     stop = spark.read.parquet(f"{out_dir}/stop_words")
     n_postings = parts.vocab.n_tokens - parts.n_stopped_tokens

@@ -14,7 +14,7 @@ from ..sources import tables
 from .corpus_jobs import postings
 
 #: Term looked up by :func:`search_term` when none is given.
-DEFAULT_TERM = "Lantern"
+DEFAULT_TERM = "Graisfourn"
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
