@@ -18,7 +18,10 @@ from .ranking import first_rows, with_global_rank
 #: Largest stop list chosen with a plain top-k; larger ones use exact ranking.
 TOP_K_LIMIT = 200_000
 
-FREQUENCY_ORDER = [F.col("freq").desc(), F.col("word").asc()]
+
+def frequency_order():
+    """freq descending, then word ascending (code-point order)."""
+    return [F.col("freq").desc(), F.col("word").asc()]
 
 
 def word_count(tokens: DataFrame) -> DataFrame:
@@ -54,12 +57,12 @@ class Vocabulary:
 
     def ranked(self) -> DataFrame:
         """(rank, word, freq) for the whole vocabulary."""
-        return with_global_rank(self.word_counts, FREQUENCY_ORDER, self.vocab_size).select("rank", "word", "freq")
+        return with_global_rank(self.word_counts, frequency_order(), self.vocab_size).select("rank", "word", "freq")
 
     def stop_words(self, percent: int = 1) -> DataFrame:
         """(rank, word, freq) of the stop list at ``percent``."""
         k = stop_count(self.vocab_size, percent)
-        top = first_rows(self.word_counts, FREQUENCY_ORDER, k, self.vocab_size, TOP_K_LIMIT)
+        top = first_rows(self.word_counts, frequency_order(), k, self.vocab_size, TOP_K_LIMIT)
         return top.select("rank", "word", "freq")
 
 

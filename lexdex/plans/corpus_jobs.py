@@ -18,7 +18,7 @@ from ..operators.ranking import first_rows
 from ..operators.text import corpus_token_positions, number_lines as split_lines, token_positions as locate_tokens
 from ..operators.text import tokenize as cut_tokens
 from ..operators.vocabulary import (
-    FREQUENCY_ORDER,
+    frequency_order,
     TOP_K_LIMIT,
     Vocabulary,
     stop_count,
@@ -148,7 +148,7 @@ def corpus_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).first()
     parts = index_parts(docs.select("doc", "text"), 1)
     vocab, k = parts.vocab, parts.stop_count
-    head = first_rows(vocab.word_counts, FREQUENCY_ORDER, k + 1, vocab.vocab_size, TOP_K_LIMIT + 1)
+    head = first_rows(vocab.word_counts, frequency_order(), k + 1, vocab.vocab_size, TOP_K_LIMIT + 1)
     by_rank = {r["rank"]: r for r in head.where(F.col("rank").isin(1, k, k + 1)).collect()}
     top = by_rank.get(1)
     row = (
