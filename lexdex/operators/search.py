@@ -1,6 +1,6 @@
 """Keyword search over a postings table, for one term or a whole table of requests.
 
-Matching follows the original one-word tool: the query is lower-cased as
+Matching is that of a one-word lookup: the query is lower-cased as
 corpus text is, but neither trimmed nor split, and must equal an indexed word.
 Stop words and unknown words give the same empty answer.  Multi-word queries
 are tokenized like corpus text and combined under a mode: ``any`` returns the
@@ -64,7 +64,7 @@ def hit_summary(postings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def report_text(query, n_results, block):
-    """The original tool's result text, without its timing."""
+    """The result text: heading, one 'doc,line,pos' line per hit and the count, or '404 Not Found!'."""
     heading = F.concat(F.lit("Results for "), F.coalesce(query, F.lit("null")), F.lit(":\n\n"))
     body = F.when(
         n_results > 0,

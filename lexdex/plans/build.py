@@ -1,6 +1,6 @@
 """The index build: word counts, the stop list and positional postings.
 
-The build reads its corpus twice, as the original three-job chain did: a cheap
+The build reads its corpus twice, as the three stored jobs do: a cheap
 pass that tokenizes whole texts for the word counts, and a second pass that
 numbers lines and positions for the postings.  Tokens are never cached: they
 are an order of magnitude larger than the text they come from.

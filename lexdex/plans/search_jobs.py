@@ -41,7 +41,7 @@ def search_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's result text for every logged one-word request."""
+    """The result text of every logged one-word request."""
     return search.search_reports(postings(spark, tables_dir), requests(spark, tables_dir)).select("request_id", "report")
 
 

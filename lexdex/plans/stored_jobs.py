@@ -1,9 +1,9 @@
 """The three stored jobs and the jobs over stored text outputs.
 
-The original tool chained three jobs through text files: word counts
+A text index is built by three jobs that hand over text files: word counts
 (``word<TAB>count``), a stop list (``count<TAB>word``) and the index
-(``word<TAB>doc,line,pos;...``).  These jobs write and read the same formats,
-so existing outputs stay usable, and load them into typed tables for search.
+(``word<TAB>doc,line,pos;...``).  These jobs write and read those formats, so
+existing outputs stay usable, and load them into typed tables for search.
 
 Stored outputs are given as tables of their lines (part_file, line_no, line);
 :mod:`lexdex.sources.text_folders` reads a real output folder into that shape.
@@ -24,7 +24,7 @@ from ..operators.text import corpus_token_positions, tokenize
 from ..operators.vocabulary import frequency_order, TOP_K_LIMIT, Vocabulary, stop_count, word_count
 from ..session import work_dir
 from ..sources import tables
-from ..sources.text_folders import clear_folder, read_stored_lines, write_lines
+from ..sources.text_folders import clear_folder, read_stored_lines, read_text_folder, write_lines
 from .build import index_parts
 from .corpus_jobs import corpus
 from .search_jobs import requests
@@ -141,7 +141,7 @@ def search_log_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_log_reports_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's result text for every logged request, from the stored index."""
+    """The result text of every logged request, answered from the stored index."""
     return search.search_reports(stored_postings(spark, tables_dir), requests(spark, tables_dir))
 
 
@@ -252,3 +252,22 @@ def full_text_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         F.substring_index("line", "\t", 1).alias("word"),
         F.substring_index("line", "\t", -1).alias("postings_text"),
     ).withColumn("n_postings", (F.size(F.split("postings_text", ";", -1)) - 1).cast("bigint"))
+
+
+def full_text_run_folder(spark: SparkSession, input_folder: str, out_dir: str, percent: int = 1) -> DataFrame:
+    """Index a folder of text files into ``out_dir`` as the three text outputs.
+
+    Writes ``word_counts/`` (word<TAB>count), ``stop_words/`` (count<TAB>word),
+    ``index/`` (word<TAB>postings) and ``withheld/`` (documents left out of the
+    text for unsafe names), after clearing earlier outputs.  Returns the
+    withheld documents.
+    """
+    for part in ("word_counts", "stop_words", "index"):
+        clear_folder(spark, f"{out_dir}/{part}")
+    docs = read_text_folder(spark, input_folder).select("doc", "text")
+    parts = index_parts(docs, percent)
+    write_word_counts(parts.vocab.word_counts, f"{out_dir}/word_counts")
+    write_stop_words(parts.stop_words, f"{out_dir}/stop_words")
+    withheld = write_text_index(parts.postings, f"{out_dir}/index")
+    withheld.write.mode("overwrite").parquet(f"{out_dir}/withheld")
+    return spark.read.parquet(f"{out_dir}/withheld")

@@ -94,3 +94,19 @@ def test_results_do_not_depend_on_partitioning(spark, small_corpus):
     a = sorted(tuple(r) for r in index_parts(small_corpus, 20).postings.collect())
     b = sorted(tuple(r) for r in index_parts(small_corpus.repartition(7), 20).postings.collect())
     assert a == b
+
+
+def test_command_line_build_and_search(spark, tmp_path, capsys):
+    from lexdex.__main__ import main
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "A Night's Dream.txt").write_text("The cat, the DOG.\n\nThe dog's destiny!\n")
+    (folder / "B, Part 1.txt").write_bytes(b"Destiny: the cat-flap\r\n...\r\nthe destiny destiny")
+    assert main(["build", str(folder), str(tmp_path / "out"), "--percent", "20"]) == 0
+    assert main(["search", str(tmp_path / "out" / "index"), "DESTINY"]) == 0
+    printed = capsys.readouterr().out
+    assert printed.startswith("Results for DESTINY:\n\nA Night's Dream.txt,2,4\nB, Part 1.txt,0,1\n")
+    assert "About 4 results," in printed
+    lines = read_stored_lines(spark, str(tmp_path / "out" / "stop_words")).collect()
+    assert [r.line for r in lines] == ["5\tthe"]
