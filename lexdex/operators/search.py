@@ -7,18 +7,21 @@ are tokenized like corpus text and combined under a mode: ``any`` returns the
 postings of every query word, ``all`` keeps only hits in documents that hold
 every query word.
 
-A hot query word (one word asked in a large share of requests) is a skewed
-join key; the joins are plain equi-joins so adaptive execution can split the
-skewed partition, and per-word work (posting-list formatting, counting) is
-done once per distinct word, never once per request.
+Every job first counts requests per asked word (a partial aggregate).  The
+postings are then cut down to the asked words map-side, before any shuffle,
+so the join never moves the postings of words nobody asked for.  A hot query
+word (one word asked in a large share of requests) is salted across several
+tasks (:mod:`lexdex.operators.skew`), and per-word work (posting-list
+formatting, counting) is done once per distinct word, never once per request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.postings import posting, report_lines
+from . import skew
 from ..functions.text import lower_text, normalized_mode, tokens_of
 
 HIT_COLUMNS = ["request_id", "word", "doc", "line_no", "pos"]
@@ -35,26 +38,35 @@ def one_word_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "query", F.when(word != F.lit(""), word).alias("word"))
 
 
-def search_batch(postings: DataFrame, requests: DataFrame) -> DataFrame:
+def asked_postings(postings: DataFrame, asked: DataFrame, rows_per_task: int | None) -> tuple[skew.KeyCounts, DataFrame]:
+    """Requests per asked word, and the postings of the asked words only.
+
+    Returns (keys, needed): ``keys`` counts the rows of ``asked`` per non-null
+    word; ``needed`` holds the postings whose word was asked.
+    """
+    keys = skew.count_keys(asked, "word", rows_per_task)
+    return keys, skew.restrict_to_keys(postings, keys)
+
+
+def search_batch(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """One row per request and matching posting: request_id, word, doc, line_no, pos."""
     asked = one_word_requests(requests).where(F.col("word").isNotNull()).select("request_id", "word")
-    return asked.join(postings, "word").select(*HIT_COLUMNS)
+    keys, needed = asked_postings(postings, asked, rows_per_task)
+    hits = skew.skew_join(asked, needed, "word", "inner", F.col("request_id"), keys)
+    return hits.select(*HIT_COLUMNS)
 
 
-def hit_summary(postings: DataFrame, requests: DataFrame) -> DataFrame:
+def hit_summary(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, query, n_results, n_docs, found) for every request.
 
     A one-word request's hits are exactly its word's postings, so counts are
     taken once per asked word and joined to the requests.
     """
     asked = one_word_requests(requests)
-    words = asked.where(F.col("word").isNotNull()).select("word").distinct()
-    sizes = (
-        postings.join(words, "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n_results"), F.countDistinct("doc").alias("n_docs"))
-    )
-    return asked.join(sizes, "word", "left").select(
+    keys, needed = asked_postings(postings, asked, rows_per_task)
+    sizes = needed.groupBy("word").agg(F.count(F.lit(1)).alias("n_results"), F.countDistinct("doc").alias("n_docs"))
+    joined = skew.lookup_join(asked, sizes, "word", "left", F.col("request_id"), keys)
+    return joined.select(
         "request_id",
         "query",
         F.coalesce("n_results", F.lit(0)).cast("bigint").alias("n_results"),
@@ -73,21 +85,21 @@ def report_text(query, n_results, block):
     return F.concat(heading, body)
 
 
-def search_reports(postings: DataFrame, requests: DataFrame) -> DataFrame:
+def search_reports(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, n_results, report) for every request.
 
     Each asked word's sorted posting list is formatted once and shared by all
     requests for that word.
     """
     asked = one_word_requests(requests)
-    words = asked.where(F.col("word").isNotNull()).select("word").distinct()
+    keys, needed = asked_postings(postings, asked, rows_per_task)
     lists = (
-        postings.join(words, "word", "left_semi")
-        .groupBy("word")
+        needed.groupBy("word")
         .agg(F.sort_array(F.collect_list(posting())).alias("hits"))
         .select("word", F.size("hits").cast("bigint").alias("n"), report_lines(F.col("hits")).alias("block"))
     )
-    joined = asked.join(lists, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    joined = skew.skew_join(asked, lists, "word", "left", F.col("request_id"), keys)
+    joined = joined.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     return joined.select(
         "request_id", F.col("n").alias("n_results"), report_text(F.col("query"), F.col("n"), F.col("block")).alias("report")
     )
@@ -99,23 +111,22 @@ def multi_word_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", normalized_mode("mode").alias("mode_used"), words.alias("words"))
 
 
-def search_multi_word(postings: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, mode_used, word, doc, line_no, pos) under each request's mode."""
+def search_multi_word(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """(request_id, mode_used, word, doc, line_no, pos) under each request's mode.
+
+    The hits are computed once; a window over (request, document) counts the
+    distinct query words found in the document (at most the query's own
+    words), which decides the hits of 'all' requests in the same pass.
+    """
     terms = multi_word_requests(requests).select(
         "request_id", "mode_used", F.size("words").alias("n_words"), F.explode("words").alias("word")
     )
-    hits = terms.join(postings, "word")
-    any_hits = hits.where(F.col("mode_used") == "any")
-    all_hits = hits.where(F.col("mode_used") == "all")
-    complete = (
-        all_hits.groupBy("request_id", "doc", "n_words")
-        .agg(F.countDistinct("word").alias("n_found"))
-        .where(F.col("n_found") == F.col("n_words"))
-        .select("request_id", "doc")
-    )
-    all_hits = all_hits.join(complete, ["request_id", "doc"], "left_semi")
-    cols = ["request_id", "mode_used", "word", "doc", "line_no", "pos"]
-    return any_hits.select(*cols).unionByName(all_hits.select(*cols))
+    keys, needed = asked_postings(postings, terms, rows_per_task)
+    hits = skew.skew_join(terms, needed, "word", "inner", F.col("request_id"), keys)
+    in_doc = Window.partitionBy("request_id", "doc")
+    found = hits.withColumn("n_found", F.size(F.collect_set("word").over(in_doc)))
+    kept = found.where((F.col("mode_used") == "any") | (F.col("n_found") == F.col("n_words")))
+    return kept.select("request_id", "mode_used", "word", "doc", "line_no", "pos")
 
 
 def multi_word_summary(postings: DataFrame, requests: DataFrame) -> DataFrame:

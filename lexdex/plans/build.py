@@ -9,10 +9,12 @@ Stored layout (all Parquet, replaced on every run):
 
 * ``word_counts/``  (word, freq)
 * ``stop_words/``   (rank, word, freq)
-* ``postings/``     (word, doc, line_no, pos), range-partitioned on
-  (word, doc) and sorted, so a lookup of one word reads only the row groups
-  whose min/max bounds hold it, and a very frequent word spans files instead
-  of landing in one.
+* ``postings/``     (word, doc, line_no, pos), hash-partitioned on word and
+  sorted inside each file, so a lookup of one word reads only the row groups
+  whose min/max bounds hold it.  A word with more postings than one file
+  holds is spread over several files; the stored word counts say which words
+  those are, so no sampling pass over the postings (which would tokenize the
+  whole corpus a second time) is needed.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ from ..session import default_parallelism
 #: Postings per stored file aimed for (about 50 MB of Parquet).
 POSTINGS_PER_FILE = 5_000_000
 
+#: Most words spread over several files through a broadcast table of them.
+#: Only words with more than POSTINGS_PER_FILE postings qualify, so there are
+#: at most n_tokens / POSTINGS_PER_FILE of them.
+MAX_SPREAD_WORDS = 1_000_000
+
 
 @dataclass
 class IndexParts:
@@ -78,13 +85,33 @@ def index_parts_of(
     return IndexParts(vocab, stop, k, postings, percent)
 
 
-def write_postings(postings: DataFrame, path: str, n_rows: int) -> DataFrame:
-    """Store postings range-partitioned and sorted on word, then doc; return the stored table."""
+def write_postings(
+    postings: DataFrame, path: str, n_rows: int, word_counts: DataFrame, per_file: int = POSTINGS_PER_FILE
+) -> DataFrame:
+    """Store postings hash-partitioned on word and sorted; return the stored table.
+
+    ``word_counts`` (word, freq) bounds each word's number of postings.  A word
+    with more than ``per_file`` of them gets ``ceil(freq / per_file)`` files,
+    chosen by a hash of (doc, line_no), so no file holds much more than its
+    share however skewed the words are.
+    """
     spark = postings.sparkSession
-    n_files = max(default_parallelism(spark), -(-n_rows // POSTINGS_PER_FILE))
+    n_files = max(default_parallelism(spark), -(-n_rows // per_file))
+    spread = word_counts.where(F.col("freq") > per_file).select(
+        "word", F.ceil(F.col("freq") / F.lit(per_file)).cast("int").alias("__files")
+    )
+    n_spread = spread.count()
+    if n_spread == 0:
+        part = F.lit(0)
+    else:
+        spread = F.broadcast(spread) if n_spread <= MAX_SPREAD_WORDS else spread
+        postings = postings.join(spread, "word", "left")
+        part = F.coalesce(F.pmod(F.xxhash64("doc", "line_no"), F.col("__files")), F.lit(0))
     (
-        postings.repartitionByRange(n_files, "word", "doc")
+        postings.withColumn("__part", part)
+        .repartition(n_files, "word", "__part")
         .sortWithinPartitions(*POSTING_COLUMNS)
+        .select(*POSTING_COLUMNS)
         .write.mode("overwrite")
         .parquet(path)
     )
@@ -119,7 +146,7 @@ def store_parts(compute, out_dir: str) -> StoredIndex:
     parts.stop_words.write.mode("overwrite").parquet(f"{out_dir}/stop_words")
     stop = spark.read.parquet(f"{out_dir}/stop_words")
     n_postings = parts.vocab.n_tokens - parts.n_stopped_tokens
-    postings = write_postings(parts.postings, f"{out_dir}/postings", n_postings)
+    postings = write_postings(parts.postings, f"{out_dir}/postings", n_postings, parts.vocab.word_counts)
     return StoredIndex(
         parts.vocab.word_counts, stop, postings, parts.vocab.vocab_size, parts.vocab.n_tokens, parts.stop_count
     )

@@ -80,3 +80,29 @@ def test_one_hit_still_reads_results(spark):
 def test_null_query_report(postings, spark):
     requests = spark.createDataFrame([(1, None)], "request_id bigint, query string")
     assert search.search_reports(postings, requests).first().report == "Results for null:\n\n404 Not Found!"
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_hot_words_are_salted_without_changing_results(spark, postings, monkeypatch):
+    from lexdex.operators import skew
+
+    # Three quarters of the requests ask one word, in both modes.
+    rows = [(i, "Destiny" if i % 4 else "cat", "any" if i % 3 else "all") for i in range(40)]
+    rows += [(1000, "the cat", "all"), (1001, None, "any"), (1002, "destiny cat", "all")]
+    requests = spark.createDataFrame(rows, "request_id bigint, query string, mode string")
+    by_word = {}
+    for p in postings.collect():
+        by_word.setdefault(p.word, []).append((p.doc, p.line_no, p.pos))
+    expected = sorted(
+        (rid, q.lower(), *hit) for rid, q, _ in rows if q is not None for hit in by_word.get(q.lower(), [])
+    )
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    for fn in (search.search_batch, search.hit_summary, search.search_reports, search.search_multi_word):
+        plain = fn(postings, requests, rows_per_task=10**9)
+        salted = fn(postings, requests, rows_per_task=3)
+        assert "xxhash64" in salted._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(salted) == rows_of(plain)
+    assert rows_of(search.search_batch(postings, requests, rows_per_task=3)) == expected

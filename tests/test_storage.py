@@ -90,6 +90,22 @@ def test_stored_postings_lookup_is_pushed_to_the_scan(spark, tmp_path, small_cor
     assert "PushedFilters: [IsNotNull(word), EqualTo(word,destiny)]" in plan
 
 
+def test_stored_postings_spread_a_frequent_word_and_stay_sorted(spark, tmp_path):
+    from lexdex.plans.build import write_postings
+
+    rows = [("hot", f"d{i % 7}", i, 1) for i in range(300)] + [(f"w{i:03d}", "d0", i, 2) for i in range(40)]
+    postings = spark.createDataFrame(rows, "word string, doc string, line_no bigint, pos bigint")
+    counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+    stored_df = write_postings(postings, str(tmp_path / "p"), len(rows), counts, per_file=50)
+    assert sorted(tuple(r) for r in stored_df.collect()) == sorted(rows)
+    files = {}
+    for r in stored_df.select("word", "doc", "line_no", "pos", F.col("_metadata.file_name").alias("f")).collect():
+        files.setdefault(r.f, []).append((r.word, r.doc, r.line_no, r.pos))
+    # Collected in file order, every file is sorted; the frequent word spans several files.
+    assert all(part == sorted(part) for part in files.values())
+    assert sum(1 for part in files.values() if any(w == "hot" for w, *_ in part)) > 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_corpus):
     a = sorted(tuple(r) for r in index_parts(small_corpus, 20).postings.collect())
     b = sorted(tuple(r) for r in index_parts(small_corpus.repartition(7), 20).postings.collect())
