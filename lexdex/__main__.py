@@ -1,10 +1,11 @@
 """Command line: build a text index from a folder of text files, or look up one word.
 
-    python -m lexdex build <input_folder> <output_folder> [--percent N]
+    python -m lexdex build <input_folder> <output_folder> [--percent N] [--line-mode]
     python -m lexdex search <index_folder> <word>
 
 ``build`` writes word_counts/, stop_words/ and index/ as text (and withheld/
-for documents whose names the text form cannot hold).  ``search`` prints the
+for documents whose names the text form cannot hold); ``--line-mode`` reads
+files line by line in splits, for files too large to hold whole.  ``search`` prints the
 result text for one word from an index/ folder.
 """
 
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("input_folder")
     build.add_argument("output_folder")
     build.add_argument("--percent", type=int, default=1, help="stop rate, 0 to 100 (default 1)")
+    build.add_argument("--line-mode", action="store_true", help="read files line by line (for very large files)")
     build.add_argument("--master", default="local[*]")
     search = sub.add_parser("search", help="look up one word in a text index folder")
     search.add_argument("index_folder")
@@ -33,7 +35,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     if args.command == "build":
-        withheld = full_text_run_folder(spark, args.input_folder, args.output_folder, args.percent)
+        withheld = full_text_run_folder(
+            spark, args.input_folder, args.output_folder, args.percent, line_mode=args.line_mode
+        )
         for row in withheld.collect():
             print(f"withheld {row.doc!r}: name holds a {row.reason}", file=sys.stderr)
     else:

@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.postings import postings_text
-from ..functions.text import unsafe_name_reason
+from ..functions.text import tokens_of, unsafe_name_reason
 from ..operators import index as index_ops
 from ..operators import search
 from ..operators import stored
 from ..operators.ranking import first_rows
-from ..operators.text import corpus_token_positions, tokenize
+from ..operators.text import corpus_token_positions, token_positions, tokenize
 from ..operators.vocabulary import frequency_order, TOP_K_LIMIT, Vocabulary, stop_count, word_count
 from ..session import work_dir
 from ..sources import tables
-from ..sources.text_folders import clear_folder, read_stored_lines, read_text_folder, write_lines
-from .build import index_parts
+from ..sources.text_folders import clear_folder, read_stored_lines, read_text_folder, read_text_folder_lines, write_lines
+from .build import index_parts, index_parts_of
 from .corpus_jobs import corpus
 from .search_jobs import requests
 
@@ -254,18 +254,28 @@ def full_text_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     ).withColumn("n_postings", (F.size(F.split("postings_text", ";", -1)) - 1).cast("bigint"))
 
 
-def full_text_run_folder(spark: SparkSession, input_folder: str, out_dir: str, percent: int = 1) -> DataFrame:
+def full_text_run_folder(
+    spark: SparkSession, input_folder: str, out_dir: str, percent: int = 1, line_mode: bool = False
+) -> DataFrame:
     """Index a folder of text files into ``out_dir`` as the three text outputs.
 
     Writes ``word_counts/`` (word<TAB>count), ``stop_words/`` (count<TAB>word),
     ``index/`` (word<TAB>postings) and ``withheld/`` (documents left out of the
     text for unsafe names), after clearing earlier outputs.  Returns the
-    withheld documents.
+    withheld documents.  With ``line_mode`` the files are read line by line in
+    splits instead of whole, for files too large to hold in one row; the
+    results are the same.
     """
     for part in ("word_counts", "stop_words", "index"):
         clear_folder(spark, f"{out_dir}/{part}")
-    docs = read_text_folder(spark, input_folder).select("doc", "text")
-    parts = index_parts(docs, percent)
+    if line_mode:
+        lines = read_text_folder_lines(spark, input_folder)
+        count_tokens = lines.select(F.explode(tokens_of("line")).alias("word"))
+        positions = token_positions(lines.select("doc", "line_no", "line"), keep=("doc", "line_no"))
+        parts = index_parts_of(count_tokens, positions, percent)
+    else:
+        docs = read_text_folder(spark, input_folder).select("doc", "text")
+        parts = index_parts(docs, percent)
     write_word_counts(parts.vocab.word_counts, f"{out_dir}/word_counts")
     write_stop_words(parts.stop_words, f"{out_dir}/stop_words")
     withheld = write_text_index(parts.postings, f"{out_dir}/index")

@@ -37,6 +37,42 @@ def test_large_file_lines_do_not_restart(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_line_mode_reader_numbers_lines_across_splits(spark, tmp_path):
+    from lexdex.operators.text import number_lines
+    from lexdex.sources.text_folders import read_text_folder_lines
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "big + small.txt").write_bytes("".join(f"line {i}\r\n" if i % 3 else f"l{i}\r" for i in range(400)).encode())
+    (folder / "mixed.txt").write_bytes(b"a\n\nb\r\nc\rd")
+    (folder / "one.txt").write_bytes(b"only\n")
+    whole = number_lines(read_text_folder(spark, str(folder)), keep=("doc",))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        by_lines = read_text_folder_lines(spark, str(folder))
+        assert by_lines.rdd.getNumPartitions() > 5
+        got = sorted(tuple(r) for r in by_lines.select("doc", "line_no", "line").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted(tuple(r) for r in whole.collect())
+    assert {r[0] for r in got} == {"big + small.txt", "mixed.txt", "one.txt"}
+
+
+def test_command_line_build_in_line_mode_matches_whole_files(spark, tmp_path):
+    from lexdex.__main__ import main
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "A Night's Dream.txt").write_text("The cat, the DOG.\n\nThe dog's destiny!\n")
+    (folder / "B, Part 1.txt").write_bytes(b"Destiny: the cat-flap\r\n...\r\nthe destiny destiny")
+    assert main(["build", str(folder), str(tmp_path / "whole"), "--percent", "20"]) == 0
+    assert main(["build", str(folder), str(tmp_path / "lines"), "--percent", "20", "--line-mode"]) == 0
+    for part in ("word_counts", "stop_words", "index"):
+        a = read_stored_lines(spark, str(tmp_path / "whole" / part)).select("line").collect()
+        b = read_stored_lines(spark, str(tmp_path / "lines" / part)).select("line").collect()
+        assert sorted(a) == sorted(b) and len(a) > 0
+
+
 def test_missing_folder_fails(spark, tmp_path):
     with pytest.raises(PySparkException):
         read_text_folder(spark, str(tmp_path / "missing")).collect()
