@@ -3,10 +3,12 @@
 Each input may hold exact copies of a row (a file listed twice, a block
 delivered twice, a retried request).  Copies share a natural key, so one row
 per key is kept.  Removing them with ``dropDuplicates`` would shuffle every
-column, including whole file texts.  Instead the keys alone are aggregated
-(a narrow shuffle of ids), and when the set of repeated keys is small enough
-to broadcast, a broadcast join drops the extra copies in place, without
-moving the wide rows at all.  Beyond that bound the plain shuffle is used.
+column, including whole file texts.  Instead the keys alone are counted (a
+hash aggregate over the key columns), and when the set of repeated keys is
+small enough to broadcast, the storage location of one copy per repeated
+key is chosen among the repeated rows only, and a broadcast join drops the
+other copies in place, without moving the wide rows at all.  Beyond that
+bound the plain shuffle is used.
 """
 
 from __future__ import annotations
@@ -44,19 +46,21 @@ def drop_copies(df: DataFrame, keys: list[str], max_broadcast: int = MAX_BROADCA
     if _ROW_LOCATION not in df.columns:
         return df.dropDuplicates(keys)
     repeated = (
-        df.select(*keys, _ROW_LOCATION)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__copies"), F.min(_ROW_LOCATION).alias("__keep"))
-        .where(F.col("__copies") > 1)
-        .select(*keys, "__keep")
+        df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies")).where(F.col("__copies") > 1).select(*keys)
     )
     n_repeated = repeated.count()
     if n_repeated == 0:
         return df.drop(_ROW_LOCATION)
     if n_repeated <= max_broadcast:
-        joined = df.join(F.broadcast(repeated), keys, "left")
-        keep = F.col("__keep").isNull() | (F.col(_ROW_LOCATION) == F.col("__keep"))
-        return joined.where(keep).drop("__keep", _ROW_LOCATION).select(*[c for c in df.columns if c != _ROW_LOCATION])
+        keep = (
+            df.select(*keys, _ROW_LOCATION)
+            .join(F.broadcast(repeated), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.min(_ROW_LOCATION).alias("__keep"))
+        )
+        joined = df.join(F.broadcast(keep), keys, "left")
+        kept = F.col("__keep").isNull() | (F.col(_ROW_LOCATION) == F.col("__keep"))
+        return joined.where(kept).select(*[c for c in df.columns if c != _ROW_LOCATION])
     return df.drop(_ROW_LOCATION).dropDuplicates(keys)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import lower_text, tokens_of
 from ..operators import index as index_ops
+from ..operators import search
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
@@ -172,15 +173,29 @@ def unique_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_search_log_hits(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Answer search requests as they arrive, against the stored text index."""
+    """Answer search requests as they arrive, against the stored text index.
+
+    Each micro-batch of new requests is answered by the batch search
+    (:func:`lexdex.operators.search.search_batch`), so postings are cut down
+    to the batch's asked words map-side and a word asked in a large share of
+    the batch is salted over several tasks.
+    """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-search")
     postings = stored_index_postings(spark, tables_dir, state)
-    asked = unique_requests(spark, tables_dir).select("request_id", lower_text("query").alias("word"))
-    hits = asked.where(F.col("word") != F.lit("")).join(postings, "word").select(
-        "request_id", "word", "doc", "line_no", "pos"
-    )
-    run_to_end(hits, state, "append", publish(f"{state}/hits"))
+    requests = unique_requests(spark, tables_dir).select("request_id", "query")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        # The batch is used by several jobs (counting, joining); keep it so the
+        # stream's de-duplication runs once per batch.
+        batch = batch.persist()
+        try:
+            hits = search.search_batch(postings, batch)
+            hits.write.mode("overwrite").parquet(f"{state}/hits/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_to_end(requests, state, "append", answer)
     try:
         return spark.read.parquet(f"{state}/hits").drop("batch_id")
     except Exception:
