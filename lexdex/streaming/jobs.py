@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import lower_text, tokens_of
 from ..operators import index as index_ops
-from ..operators import search
+from ..operators import search, skew
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
@@ -206,30 +206,49 @@ def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir:
     """Requests, answered and unanswered requests and sessions per hour of issue.
 
     A request is found when its lower-cased query is a word of the stored
-    index.  State is kept per (hour, session) so the published hourly table
-    can count distinct sessions; late rows update the hour they were issued in.
+    index.  The stream keeps only the de-duplication state; each micro-batch
+    looks its asked words up in the index's word table (cut down to the
+    batch's words and broadcast, so a hot word never lands in one task) and
+    publishes its own counts per (hour, session) under its batch id.  The
+    hourly table sums the published batches, so a late row adds to the hour
+    it was issued in, and a replayed batch rewrites its own counts.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-volume")
-    words = stored_index_postings(spark, tables_dir, state).select("word").distinct()
-    words = words.withColumn("hit", F.lit(1))
+    stored_index_postings(spark, tables_dir, state).select("word").distinct().write.mode("overwrite").parquet(
+        f"{state}/words"
+    )
+    words = spark.read.parquet(f"{state}/words").withColumn("hit", F.lit(1))
     hour = F.expr("timestamp_seconds((unix_seconds(issued_at) div 3600) * 3600)")
+    word = lower_text("query")
     requests = unique_requests(spark, tables_dir).select(
-        "request_id", "session_id", hour.alias("hour_start"), lower_text("query").alias("word")
-    )
-    answered = requests.join(words, "word", "left")
-    per_session = answered.groupBy("hour_start", "session_id").agg(
-        F.count(F.lit(1)).alias("n_requests"), F.sum(F.coalesce("hit", F.lit(0))).alias("n_found")
+        "request_id", "session_id", hour.alias("hour_start"), F.when(word != F.lit(""), word).alias("word")
     )
-    run_to_end(per_session, state, "update", publish(f"{state}/published"))
-    current = latest_published(
-        spark,
-        f"{state}/published",
-        ["hour_start", "session_id"],
-        ["n_requests", "n_found"],
-        "hour_start timestamp, session_id bigint, n_requests bigint, n_found bigint",
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            keys = skew.count_keys(batch, "word")
+            known = skew.restrict_to_keys(words, keys)
+            flagged = skew.lookup_join(batch, known, "word", "left", F.col("request_id"), keys)
+            counts = flagged.groupBy("hour_start", "session_id").agg(
+                F.count(F.lit(1)).alias("n_requests"), F.sum(F.coalesce("hit", F.lit(0))).cast("bigint").alias("n_found")
+            )
+            counts.write.mode("overwrite").parquet(f"{state}/published/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_to_end(requests, state, "append", count_batch)
+    try:
+        log = spark.read.parquet(f"{state}/published")
+    except Exception:
+        return spark.createDataFrame(
+            [], "hour_start timestamp, n_requests bigint, n_found bigint, n_not_found bigint, n_sessions bigint"
+        )
+    per_session = log.groupBy("hour_start", "session_id").agg(
+        F.sum("n_requests").alias("n_requests"), F.sum("n_found").alias("n_found")
     )
-    return current.groupBy("hour_start").agg(
+    return per_session.groupBy("hour_start").agg(
         F.sum("n_requests").cast("bigint").alias("n_requests"),
         F.sum("n_found").cast("bigint").alias("n_found"),
         (F.sum("n_requests") - F.sum("n_found")).cast("bigint").alias("n_not_found"),

@@ -89,3 +89,40 @@ def test_streamed_word_counts_restart_without_double_counting(spark, tmp_path):
     add_file(spark, [(2, "/b", "b", "y z", 3), (1, "/a", "a", "x y y", 5)], schema, table, "p1", scratch)
     second = {r.word: r.freq for r in stream_jobs.stream_word_counts(spark, str(tmp_path / "t"), state).collect()}
     assert second == {"x": 1, "y": 3, "z": 1}
+
+
+def test_streamed_search_and_hourly_volume_restart_without_double_counting(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    def at(hour, minute):
+        return datetime(2026, 3, 1, hour, minute, tzinfo=timezone.utc)
+
+    tables, scratch = str(tmp_path / "t"), str(tmp_path / "scratch")
+    add_file(
+        spark, [("part-00000", 0, "lantern\tdoc,0,1;doc,2,3;")], "part_file string, line_no bigint, line string",
+        os.path.join(tables, "index_lines.parquet"), "i0", scratch,
+    )
+    log_schema = "request_id bigint, query string, mode string, session_id bigint, issued_at timestamp, received_at timestamp"
+    log = os.path.join(tables, "search_log.parquet")
+    add_file(spark, [(1, "Lantern", None, 7, at(10, 15), at(10, 15)), (2, "unicorn", None, 7, at(10, 20), at(10, 20))],
+             log_schema, log, "l0", scratch)
+    volume_state, search_state = str(tmp_path / "volume"), str(tmp_path / "search")
+
+    def volume():
+        df = stream_jobs.stream_query_volume_hourly(spark, tables, volume_state)
+        return sorted(tuple(r) for r in df.select(F.date_format("hour_start", "HH:mm"), "n_requests", "n_found",
+                                                  "n_not_found", "n_sessions").collect())
+
+    def hits():
+        df = stream_jobs.stream_search_log_hits(spark, tables, search_state)
+        return sorted((r.request_id, r.line_no) for r in df.collect())
+
+    assert volume() == [("10:00", 2, 1, 1, 1)]
+    assert hits() == [(1, 0), (1, 2)]
+    # A retried request, a late request issued in an earlier hour, and an empty query.
+    add_file(spark, [(1, "Lantern", None, 7, at(10, 15), at(11, 0)), (3, "LANTERN", None, 8, at(9, 59), at(11, 5)),
+                     (4, "", None, 8, at(10, 40), at(11, 6))], log_schema, log, "l1", scratch)
+    assert volume() == [("09:00", 1, 1, 0, 1), ("10:00", 3, 1, 2, 2)]
+    assert hits() == [(1, 0), (1, 2), (3, 0), (3, 2)]
