@@ -156,3 +156,41 @@ def zero_result_queries(summary: DataFrame, requests: DataFrame) -> DataFrame:
         F.min("issued_at").alias("first_issued"),
         F.max("issued_at").alias("last_issued"),
     )
+
+
+#: Words reported per day by :func:`hot_words_per_day`.
+HOT_WORDS_PER_DAY = 10
+
+#: Groups a day's distinct words are split into for the first top-k stage, so
+#: no task ranks a whole day's vocabulary.
+TOP_K_BUCKETS = 64
+
+
+def hot_words_per_day(requests: DataFrame, k: int = HOT_WORDS_PER_DAY) -> DataFrame:
+    """(day, rank, word, n_requests, share): the ``k`` most asked words of each UTC day.
+
+    A request asks the word its query lower-cases to (untrimmed, as in a
+    one-word lookup); null and empty queries ask nothing but count in the
+    day's total, which ``share`` divides by.  Ties rank by word.  Counts
+    aggregate map-side, so a hot word costs one partial count per task; the
+    top ``k`` is taken first inside hash buckets of each day's words and then
+    over the at most ``k * TOP_K_BUCKETS`` survivors of each day.
+    """
+    word = lower_text("query")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("issued_at") / F.lit(86_400_000_000)).cast("int"))
+    asked = requests.select(day.alias("day"), F.when(word != F.lit(""), word).alias("word"))
+    totals = asked.groupBy("day").agg(F.count(F.lit(1)).alias("n_day"))
+    counts = asked.where(F.col("word").isNotNull()).groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_requests"))
+    order = [F.col("n_requests").desc(), F.col("word").asc()]
+    in_bucket = Window.partitionBy("day", "bucket").orderBy(*order)
+    survivors = (
+        counts.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(TOP_K_BUCKETS)))
+        .withColumn("r", F.row_number().over(in_bucket))
+        .where(F.col("r") <= k)
+    )
+    in_day = Window.partitionBy("day").orderBy(*order)
+    top = survivors.withColumn("rank", F.row_number().over(in_day).cast("bigint")).where(F.col("rank") <= k)
+    # One row per calendar day of the log: a bounded table.
+    return top.join(F.broadcast(totals), "day").select(
+        "day", "rank", "word", F.col("n_requests").cast("bigint"), (F.col("n_requests") / F.col("n_day")).alias("share")
+    )

@@ -55,6 +55,15 @@ def search_log_multi_word_summary(spark: SparkSession, tables_dir: str) -> DataF
     return search.multi_word_summary(postings(spark, tables_dir), requests(spark, tables_dir))
 
 
+def search_log_hot_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most asked query words of each day and their share of the day's requests.
+
+    Sizes the skew handling of batch search: a word with a large share is
+    the key that salting spreads over several tasks.
+    """
+    return search.hot_words_per_day(requests(spark, tables_dir))
+
+
 def zero_result_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query texts (case-folded) that found nothing, with request and session counts."""
     reqs = requests(spark, tables_dir)

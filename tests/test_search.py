@@ -106,3 +106,25 @@ def test_hot_words_are_salted_without_changing_results(spark, postings, monkeypa
         assert "xxhash64" in salted._jdf.queryExecution().executedPlan().toString()
         assert rows_of(salted) == rows_of(plain)
     assert rows_of(search.search_batch(postings, requests, rows_per_task=3)) == expected
+
+
+def test_hot_words_per_day_match_a_brute_force_count(spark, monkeypatch):
+    import random
+    from collections import Counter
+    from datetime import datetime, timedelta, timezone
+
+    monkeypatch.setattr(search, "TOP_K_BUCKETS", 3)
+    rnd = random.Random(5)
+    start = datetime(2026, 3, 1, 22, 0, tzinfo=timezone.utc)
+    words = ["Lantern", "lantern", "moth", "Moth ", "ember", "ash", "", None]
+    rows = [(i, rnd.choice(words), start + timedelta(minutes=rnd.randint(0, 60 * 30))) for i in range(300)]
+    requests = spark.createDataFrame(rows, "request_id bigint, query string, issued_at timestamp")
+    got = sorted((str(r.day), r.rank, r.word, r.n_requests, round(r.share, 9))
+                 for r in search.hot_words_per_day(requests, k=2).collect())
+    expected = []
+    for day in sorted({t.date() for _, _, t in rows}):
+        todays = [q for _, q, t in rows if t.date() == day]
+        counts = Counter(q.lower() for q in todays if q)
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+        expected += [(str(day), i + 1, w, n, round(n / len(todays), 9)) for i, (w, n) in enumerate(top)]
+    assert got == sorted(expected)
