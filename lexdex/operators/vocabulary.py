@@ -61,9 +61,48 @@ class Vocabulary:
 
     def stop_words(self, percent: int = 1) -> DataFrame:
         """(rank, word, freq) of the stop list at ``percent``."""
-        k = stop_count(self.vocab_size, percent)
-        top = first_rows(self.word_counts, frequency_order(), k, self.vocab_size, TOP_K_LIMIT)
-        return top.select("rank", "word", "freq")
+        return most_frequent(self.word_counts, stop_count(self.vocab_size, percent), self.vocab_size)
+
+
+def most_frequent(word_counts: DataFrame, k: int, vocab_size: int) -> DataFrame:
+    """(rank, word, freq) of the first ``k`` words in frequency order.
+
+    Up to ``TOP_K_LIMIT`` words a top-k is cheapest.  Beyond it, the frequency
+    histogram gives the boundary frequency, the largest f such that at least
+    ``k`` words occur f times or more; only the words at or above it (the
+    first ``k`` and the ties at the boundary) are ranked, by the distributed
+    ranking, instead of the whole vocabulary.
+    """
+    if k <= TOP_K_LIMIT:
+        return first_rows(word_counts, frequency_order(), k, vocab_size, TOP_K_LIMIT).select("rank", "word", "freq")
+    boundary = boundary_frequency(word_counts, k)
+    if boundary is None:
+        candidates, n_candidates = word_counts, vocab_size
+    else:
+        (freq, n_candidates) = boundary
+        candidates = word_counts.where(F.col("freq") >= freq)
+    ranked = with_global_rank(candidates, frequency_order(), n_candidates).where(F.col("rank") <= k)
+    return ranked.select("rank", "word", "freq")
+
+
+def boundary_frequency(word_counts: DataFrame, k: int) -> tuple[int, int] | None:
+    """(f, number of words with freq >= f) for the largest f reached by ``k`` words; None if none is.
+
+    The histogram has one row per distinct frequency.  Distinct frequencies
+    f_1 < ... < f_m each belong to at least one word, so they sum to at most
+    the token count N, which bounds m by sqrt(2 N): summing them in order in
+    one task is safe.
+    """
+    hist = word_counts.groupBy("freq").agg(F.count(F.lit(1)).alias("n"))
+    at_least = Window.orderBy(F.col("freq").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    row = (
+        hist.withColumn("n_at_least", F.sum("n").over(at_least))
+        .where(F.col("n_at_least") >= k)
+        .orderBy(F.col("freq").desc())
+        .select("freq", "n_at_least")
+        .first()
+    )
+    return None if row is None else (int(row["freq"]), int(row["n_at_least"]))
 
 
 def sort_by_frequency(vocab: Vocabulary) -> DataFrame:

@@ -14,16 +14,9 @@ from ..functions.text import has_text, lines_of, unsafe_name_reason
 from ..operators import approx
 from ..operators.index import inverted_index as nest_postings
 from ..operators.index import posting_list_sizes
-from ..operators.ranking import first_rows
 from ..operators.text import corpus_token_positions, number_lines as split_lines, token_positions as locate_tokens
 from ..operators.text import tokenize as cut_tokens
-from ..operators.vocabulary import (
-    frequency_order,
-    TOP_K_LIMIT,
-    Vocabulary,
-    stop_count,
-    word_count,
-)
+from ..operators.vocabulary import Vocabulary, most_frequent, word_count
 from ..operators import vocabulary as vocab_ops
 from ..plans.build import build_index as store_index
 from ..plans.build import index_parts
@@ -148,7 +141,7 @@ def corpus_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).first()
     parts = index_parts(docs.select("doc", "text"), 1)
     vocab, k = parts.vocab, parts.stop_count
-    head = first_rows(vocab.word_counts, frequency_order(), k + 1, vocab.vocab_size, TOP_K_LIMIT + 1)
+    head = most_frequent(vocab.word_counts, k + 1, vocab.vocab_size)
     by_rank = {r["rank"]: r for r in head.where(F.col("rank").isin(1, k, k + 1)).collect()}
     top = by_rank.get(1)
     row = (

@@ -14,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.postings import postings_text
 from ..functions.text import tokens_of, unsafe_name_reason
 from ..operators import index as index_ops
 from ..operators import search
 from ..operators import stored
-from ..operators.ranking import first_rows
 from ..operators.text import corpus_token_positions, token_positions, tokenize
-from ..operators.vocabulary import frequency_order, TOP_K_LIMIT, Vocabulary, stop_count, word_count
+from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
 from ..session import work_dir
 from ..sources import tables
 from ..sources.text_folders import clear_folder, read_stored_lines, read_text_folder, read_text_folder_lines, write_lines
@@ -187,7 +185,7 @@ def stop_words_from_entries(entries: DataFrame, percent: int = 1) -> DataFrame:
     """(rank, word, freq) of the first floor(V * percent / 100) stored count entries."""
     vocab = Vocabulary.of(entries.select("word", "freq"))
     k = stop_count(vocab.vocab_size, percent)
-    return first_rows(vocab.word_counts, frequency_order(), k, vocab.vocab_size, TOP_K_LIMIT).select("rank", "word", "freq")
+    return most_frequent(vocab.word_counts, k, vocab.vocab_size)
 
 
 def stop_words_job(spark: SparkSession, tables_dir: str, percent: int = 1, out_dir: str | None = None) -> DataFrame:

@@ -64,3 +64,22 @@ def test_vocabulary_totals(spark):
     assert (vocab.vocab_size, vocab.n_tokens) == (2, 4)
     assert [tuple(r) for r in vocab.ranked().orderBy("rank").collect()] == [(1, "a", 3), (2, "b", 1)]
     assert vocab.ranked().where(F.col("rank") > 2).count() == 0
+
+
+def test_large_stop_lists_rank_only_the_words_at_or_above_the_boundary(spark, monkeypatch):
+    from lexdex.operators import vocabulary
+
+    rnd = random.Random(13)
+    rows = [(f"w{i:04d}", rnd.choice([1, 1, 1, 2, 2, 3, 5, 8, 13])) for i in range(800)]
+    df = spark.createDataFrame(rows, "word string, freq bigint").repartition(4)
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    vocab = Vocabulary.of(df)
+    monkeypatch.setattr(vocabulary, "TOP_K_LIMIT", 5)
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 40)
+    for percent in (1, 7, 50, 100):
+        k = 800 * percent // 100
+        got = sorted((r.rank, r.word, r.freq) for r in vocab.stop_words(percent).collect())
+        assert got == [(i + 1, w, f) for i, (w, f) in enumerate(expected[:k])]
+    freq, n = vocabulary.boundary_frequency(df, 100)
+    assert n >= 100 > sum(1 for _, f in rows if f > freq) and n == sum(1 for _, f in rows if f >= freq)
+    assert vocabulary.boundary_frequency(df, 801) is None

@@ -1,7 +1,5 @@
 """Round trips through real folders: corpus files, stored text outputs, the stored index."""
 
-import os
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
