@@ -140,10 +140,14 @@ def stop_list_boundary(vocab: Vocabulary, percent: int = 1) -> DataFrame:
 def stop_rate_sweep(vocab: Vocabulary) -> DataFrame:
     """Stop-list size, stopped tokens, index size and longest list for percent 0..100.
 
-    Each ranked word is assigned the smallest percent whose stop list holds it
-    (``ceil(100 * rank / V)``), so one aggregation over the vocabulary gives
-    the stopped tokens per percent; a cumulative sum over the 101 rows and a
-    lookup of the word ranked just after each cutoff finish the table.
+    Words tied in frequency are interchangeable for these sums, so the
+    frequency histogram is enough and the vocabulary is never ranked.  Going
+    down the frequencies, each group of equally frequent words holds the ranks
+    ``before + 1 .. before + n``.  The cutoff k of a percent lands in one group
+    (stopped tokens = the tokens of all earlier groups plus ``k - before``
+    times the group's frequency), and rank k + 1, the longest remaining list,
+    in one group too.  Each group lists the percents whose cutoff it holds, so
+    the 101 rows come from an explode and equi-joins on percent.
     """
     spark = vocab.word_counts.sparkSession
     v = vocab.vocab_size
@@ -153,28 +157,45 @@ def stop_rate_sweep(vocab: Vocabulary) -> DataFrame:
             "percent", "stop_count", F.lit(0).cast("bigint").alias("stopped_tokens"),
             F.lit(0).cast("bigint").alias("n_postings"), F.lit(0).cast("bigint").alias("longest_list"),
         )
-    ranked = vocab.ranked()
-    first_percent = F.expr(f"cast((rank * 100 + {v - 1}) div {v} as int)")
-    per_rate = ranked.groupBy(first_percent.alias("percent")).agg(F.sum("freq").alias("added"))
-    # 101 rows: a single-partition running sum is bounded.
-    running = Window.orderBy("percent").rowsBetween(Window.unboundedPreceding, 0)
-    sweep = (
-        rates.join(per_rate, "percent", "left")
-        .withColumn("stopped_tokens", F.sum(F.coalesce("added", F.lit(0))).over(running).cast("bigint"))
+    hist = vocab.word_counts.groupBy("freq").agg(F.count(F.lit(1)).alias("n"))
+    # One row per distinct frequency: at most sqrt(2 * n_tokens) rows (see boundary_frequency).
+    earlier = Window.orderBy(F.col("freq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    groups = hist.select(
+        "freq",
+        "n",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.col("freq") * F.col("n")).over(earlier), F.lit(0)).alias("tokens_before"),
+    ).checkpoint(eager=True)
+
+    def ceil_div(numerator: str):
+        """ceil(numerator / v) in integer arithmetic, for an SQL expression over the group's columns."""
+        return F.expr(f"({numerator} + {v - 1}) div {v}")
+
+    def percents(lo, hi):
+        lo_c, hi_c = F.greatest(lo, F.lit(0)).cast("int"), F.least(hi, F.lit(100)).cast("int")
+        return F.explode(F.when(lo_c <= hi_c, F.sequence(lo_c, hi_c)).otherwise(F.array().cast("array<int>")))
+
+    # Percent p stops k = floor(v p / 100) words; k is in this group when before < k <= before + n.
+    stopped = groups.select(
+        percents(ceil_div("100 * (before + 1)"), ceil_div("100 * (before + n + 1)") - 1).alias("percent"),
+        "freq", "before", "tokens_before",
     )
-    # The longest remaining list is the frequency of the word ranked just after the cutoff.
-    longest = (
-        F.broadcast(rates)
-        .join(ranked, F.col("rank") == F.col("stop_count") + 1)
-        .select("percent", F.col("freq").alias("longest_list"))
+    # Rank k + 1 is in this group when before <= k <= before + n - 1.
+    longest = groups.select(
+        percents(ceil_div("100 * before"), ceil_div("100 * (before + n)") - 1).alias("percent"),
+        F.col("freq").alias("longest_list"),
     )
+    stopped_tokens = F.coalesce(
+        F.col("tokens_before") + (F.col("stop_count") - F.col("before")) * F.col("freq"), F.lit(0)
+    ).cast("bigint")
     return (
-        sweep.join(longest, "percent", "left")
+        rates.join(stopped, "percent", "left")
+        .join(longest, "percent", "left")
         .select(
             "percent",
             "stop_count",
-            "stopped_tokens",
-            (F.lit(vocab.n_tokens) - F.col("stopped_tokens")).cast("bigint").alias("n_postings"),
+            stopped_tokens.alias("stopped_tokens"),
+            (F.lit(vocab.n_tokens) - stopped_tokens).cast("bigint").alias("n_postings"),
             F.coalesce("longest_list", F.lit(0)).cast("bigint").alias("longest_list"),
         )
     )

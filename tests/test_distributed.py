@@ -83,3 +83,21 @@ def test_large_stop_lists_rank_only_the_words_at_or_above_the_boundary(spark, mo
     freq, n = vocabulary.boundary_frequency(df, 100)
     assert n >= 100 > sum(1 for _, f in rows if f > freq) and n == sum(1 for _, f in rows if f >= freq)
     assert vocabulary.boundary_frequency(df, 801) is None
+
+
+def test_stop_rate_sweep_matches_a_brute_force_ranking(spark):
+    from lexdex.operators.vocabulary import stop_rate_sweep
+
+    rnd = random.Random(17)
+    for n_words in (1, 7, 99, 100, 257):
+        rows = [(f"w{i:04d}", rnd.choice([1, 1, 2, 3, 3, 9, 40])) for i in range(n_words)]
+        ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+        total = sum(f for _, f in rows)
+        expected = []
+        for p in range(101):
+            k = n_words * p // 100
+            stopped = sum(f for _, f in ranked[:k])
+            longest = ranked[k][1] if k < n_words else 0
+            expected.append((p, k, stopped, total - stopped, longest))
+        vocab = Vocabulary.of(spark.createDataFrame(rows, "word string, freq bigint"))
+        assert sorted(tuple(r) for r in stop_rate_sweep(vocab).collect()) == expected
