@@ -79,14 +79,16 @@ def most_frequent(word_counts: DataFrame, k: int, vocab_size: int) -> DataFrame:
     if boundary is None:
         candidates, n_candidates = word_counts, vocab_size
     else:
-        (freq, n_candidates) = boundary
+        freq, n_candidates, _ = boundary
         candidates = word_counts.where(F.col("freq") >= freq)
     ranked = with_global_rank(candidates, frequency_order(), n_candidates).where(F.col("rank") <= k)
     return ranked.select("rank", "word", "freq")
 
 
-def boundary_frequency(word_counts: DataFrame, k: int) -> tuple[int, int] | None:
-    """(f, number of words with freq >= f) for the largest f reached by ``k`` words; None if none is.
+def boundary_frequency(word_counts: DataFrame, k: int) -> tuple[int, int, int] | None:
+    """(f, words with freq >= f, words with freq == f) for the largest f reached by ``k`` words.
+
+    None when fewer than ``k`` words exist.
 
     The histogram has one row per distinct frequency.  Distinct frequencies
     f_1 < ... < f_m each belong to at least one word, so they sum to at most
@@ -99,10 +101,10 @@ def boundary_frequency(word_counts: DataFrame, k: int) -> tuple[int, int] | None
         hist.withColumn("n_at_least", F.sum("n").over(at_least))
         .where(F.col("n_at_least") >= k)
         .orderBy(F.col("freq").desc())
-        .select("freq", "n_at_least")
+        .select("freq", "n_at_least", "n")
         .first()
     )
-    return None if row is None else (int(row["freq"]), int(row["n_at_least"]))
+    return None if row is None else (int(row["freq"]), int(row["n_at_least"]), int(row["n"]))
 
 
 def sort_by_frequency(vocab: Vocabulary) -> DataFrame:
@@ -124,17 +126,20 @@ def stop_words_at_percent(vocab: Vocabulary, percent: int = 1) -> DataFrame:
 
 
 def stop_list_boundary(vocab: Vocabulary, percent: int = 1) -> DataFrame:
-    """Cutoff frequency and how many equally frequent words fall on each side."""
+    """Cutoff frequency and how many equally frequent words fall on each side.
+
+    The word ranked k has the boundary frequency f; all words more frequent
+    are stopped, so the tied words stopped are k minus those.  The frequency
+    histogram gives all three numbers without ranking any word.
+    """
     spark = vocab.word_counts.sparkSession
     k = stop_count(vocab.vocab_size, percent)
     schema = "stop_count bigint, boundary_freq bigint, tied_stopped bigint, tied_indexed bigint"
     if k == 0:
         return spark.createDataFrame([(0, None, 0, 0)], schema)
-    stop = vocab.stop_words(percent)
-    boundary_freq = int(stop.where(F.col("rank") == k).first()["freq"])
-    tied_stopped = stop.where(F.col("freq") == boundary_freq).count()
-    tied_all = vocab.word_counts.where(F.col("freq") == boundary_freq).count()
-    return spark.createDataFrame([(k, boundary_freq, tied_stopped, tied_all - tied_stopped)], schema)
+    freq, n_at_least, n_tied = boundary_frequency(vocab.word_counts, k)
+    tied_stopped = k - (n_at_least - n_tied)
+    return spark.createDataFrame([(k, freq, tied_stopped, n_tied - tied_stopped)], schema)
 
 
 def stop_rate_sweep(vocab: Vocabulary) -> DataFrame:

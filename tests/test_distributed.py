@@ -80,8 +80,9 @@ def test_large_stop_lists_rank_only_the_words_at_or_above_the_boundary(spark, mo
         k = 800 * percent // 100
         got = sorted((r.rank, r.word, r.freq) for r in vocab.stop_words(percent).collect())
         assert got == [(i + 1, w, f) for i, (w, f) in enumerate(expected[:k])]
-    freq, n = vocabulary.boundary_frequency(df, 100)
+    freq, n, tied = vocabulary.boundary_frequency(df, 100)
     assert n >= 100 > sum(1 for _, f in rows if f > freq) and n == sum(1 for _, f in rows if f >= freq)
+    assert tied == sum(1 for _, f in rows if f == freq)
     assert vocabulary.boundary_frequency(df, 801) is None
 
 
