@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import has_text, lines_of, unsafe_name_reason
 from ..operators import approx
 from ..operators.index import inverted_index as nest_postings
-from ..operators.index import posting_list_sizes
+from ..operators.index import MAX_BROADCAST_STOP_WORDS, posting_list_sizes
 from ..operators.text import corpus_token_positions, number_lines as split_lines, token_positions as locate_tokens
 from ..operators.text import tokenize as cut_tokens
 from ..operators.vocabulary import Vocabulary, most_frequent, word_count
@@ -168,17 +168,20 @@ def index_build_audit(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "index_build_audit")
     docs = corpus(spark, tables_dir, name_by="path").select("doc", "text")
     built = store_index(docs, out, 1)
-    stop = F.broadcast(built.stop_words.select("word")) if built.stop_count <= 1_000_000 else built.stop_words.select("word")
+    # The stop list is the set of hottest words: broadcast while its size allows.
+    stop = built.stop_words.select("word", F.lit(1).alias("stopped"))
+    stop = F.broadcast(stop) if built.stop_count <= MAX_BROADCAST_STOP_WORDS else stop
     tokens = corpus_token_positions(docs, keep=("doc",))
-    token_row = tokens.agg(
-        F.count(F.lit(1)).alias("n_tokens"),
+    token_row = tokens.join(stop, "word", "left").agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.count("stopped").alias("stopped")
+    ).first()
+    posting_row = built.postings.join(stop, "word", "left").agg(
+        F.count(F.lit(1)).alias("n_postings"), F.count("stopped").alias("stop_indexed")
     ).first()
-    stopped = tokens.join(stop, "word", "left_semi").count()
-    n_postings = built.postings.count()
-    stop_indexed = built.postings.join(stop, "word", "left_semi").count()
     distinct_coords = built.postings.select("doc", "line_no", "pos").distinct().count()
     sum_freq = int(built.word_counts.agg(F.sum("freq")).first()[0] or 0)
-    n_tokens = int(token_row["n_tokens"])
+    n_tokens, stopped = int(token_row["n_tokens"]), int(token_row["stopped"])
+    n_postings, stop_indexed = int(posting_row["n_postings"]), int(posting_row["stop_indexed"])
     dup = n_postings - distinct_coords
     ok = sum_freq == n_tokens and n_postings + stopped == n_tokens and stop_indexed == 0 and dup == 0
     schema = (
