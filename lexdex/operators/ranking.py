@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, default_parallelism
+from ..session import checkpointed, default_parallelism
 
 #: Rows per range partition aimed for when numbering a large table.
 ROWS_PER_PARTITION = 2_000_000
@@ -26,7 +26,6 @@ def with_global_rank(df: DataFrame, order: list[Column], n_rows: int, rank_col:
     partitioning.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_parts = max(default_parallelism(spark), -(-n_rows // ROWS_PER_PARTITION))
     local = (
         df.repartitionByRange(n_parts, *order)
@@ -34,7 +33,7 @@ def with_global_rank(df: DataFrame, order: list[Column], n_rows: int, rank_col:
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id())
     )
-    local = local.checkpoint(eager=True)
+    local = checkpointed(local)
     offsets = (
         local.groupBy("__part")
         .agg(F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first"))
@@ -59,12 +58,10 @@ def first_rows(df: DataFrame, order: list[Column], k: int, n_rows: int, limit_bo
     most ``k`` rows per task) is cheapest; beyond it the exact distributed
     ranking is used and filtered.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     if k <= 0:
         return with_rank_schema(df.limit(0), rank_col)
     if k <= limit_bound:
-        top = df.orderBy(*order).limit(k).checkpoint(eager=True)
+        top = checkpointed(df.orderBy(*order).limit(k))
         # k is bounded by limit_bound, so numbering these rows in one task is safe.
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return with_global_rank(df, order, n_rows, rank_col).where(F.col(rank_col) <= k)

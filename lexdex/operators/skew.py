@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 #: Probing rows per key above which the key is split over several tasks.
 ROWS_PER_TASK = 1_000_000
 
@@ -57,7 +59,7 @@ def count_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> Key
     """Rows per non-null key of ``df`` (a partial aggregate), checkpointed and summarized in one pass."""
     rows_per_task = rows_per_task or ROWS_PER_TASK
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(_ROWS))
-    counts = counts.checkpoint(eager=True)
+    counts = checkpointed(counts)
     row = counts.agg(F.count(F.lit(1)), F.count_if(F.col(_ROWS) > rows_per_task)).first()
     return KeyCounts(key, counts, int(row[0]), int(row[1]), rows_per_task)
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .ranking import first_rows, with_global_rank
 
 #: Largest stop list chosen with a plain top-k; larger ones use exact ranking.
@@ -47,7 +48,7 @@ class Vocabulary:
     @classmethod
     def of(cls, word_counts: DataFrame) -> "Vocabulary":
         """Checkpoint the counts (they feed several jobs) and read V and N in one pass."""
-        return cls.of_stored(word_counts.checkpoint(eager=True))
+        return cls.of_stored(checkpointed(word_counts))
 
     @classmethod
     def of_stored(cls, stored: DataFrame) -> "Vocabulary":
@@ -170,7 +171,8 @@ def stop_rate_sweep(vocab: Vocabulary) -> DataFrame:
         "n",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
         F.coalesce(F.sum(F.col("freq") * F.col("n")).over(earlier), F.lit(0)).alias("tokens_before"),
-    ).checkpoint(eager=True)
+    )
+    groups = checkpointed(groups)
 
     def ceil_div(numerator: str):
         """ceil(numerator / v) in integer arithmetic, for an SQL expression over the group's columns."""

@@ -35,7 +35,7 @@ from ..operators import changes as change_ops
 from ..operators.index import POSTING_COLUMNS, remove_stop_words
 from ..operators.text import corpus_token_positions
 from ..operators.vocabulary import Vocabulary, stop_count
-from ..session import scratch_dir, work_dir
+from ..session import checkpointed, scratch_dir, work_dir
 from ..sources import tables
 from .build import build_index as store_index
 
@@ -110,7 +110,7 @@ class InboxIndex:
         cur = current.select(*[F.col(c).alias(f"cur_{c}") for c in current.columns])
         joined = candidates.join(cur, candidates["path"] == cur["cur_path"], "left")
         newer = F.col("cur_path").isNull() | (change_ops.version_key() > change_ops.version_key("cur_"))
-        winners = joined.where(newer).checkpoint(eager=True)
+        winners = checkpointed(joined.where(newer))
 
         new_tokens = corpus_token_positions(
             winners.where(F.col("op") == "put").select(F.col("path").alias("doc"), "text", "change_id"),

@@ -20,7 +20,7 @@ from ..operators import search
 from ..operators import stored
 from ..operators.text import corpus_token_positions, token_positions, tokenize
 from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
-from ..session import work_dir
+from ..session import checkpointed, work_dir
 from ..sources import tables
 from ..sources.text_folders import clear_folder, read_stored_lines, read_text_folder, read_text_folder_lines, write_lines
 from .build import index_parts, index_parts_of
@@ -219,7 +219,7 @@ def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     text form only and reported in ``withheld/``.
     """
     out = out_dir or work_dir(spark, "index_job")
-    stop = read_stop_words(spark, tables_dir).select("word").distinct().checkpoint(eager=True)
+    stop = checkpointed(read_stop_words(spark, tables_dir).select("word").distinct())
     docs = corpus(spark, tables_dir).select("doc", "text")
     postings = index_ops.remove_words(corpus_token_positions(docs, keep=("doc",)), stop, stop.count()).select(
         *index_ops.POSTING_COLUMNS

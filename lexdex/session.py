@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -55,6 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` under the session's checkpoint folder, cutting its lineage.
+
+    The data is written to the shared folder, so it survives the loss of the
+    executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for a job's stored tables, under the checkpoint folder."""
     return "/".join([checkpoint_root(spark).rstrip("/"), "lexdex", *parts])
