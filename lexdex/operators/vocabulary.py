@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from .ranking import first_rows, with_global_rank
 
-#: Largest stop list chosen with a plain top-k; larger ones use exact ranking.
+#: Most candidate words ranked with a plain top-k; more use exact ranking.
 TOP_K_LIMIT = 200_000
 
 
@@ -68,22 +68,23 @@ class Vocabulary:
 def most_frequent(word_counts: DataFrame, k: int, vocab_size: int) -> DataFrame:
     """(rank, word, freq) of the first ``k`` words in frequency order.
 
-    Up to ``TOP_K_LIMIT`` words a top-k is cheapest.  Beyond it, the frequency
-    histogram gives the boundary frequency, the largest f such that at least
-    ``k`` words occur f times or more; only the words at or above it (the
-    first ``k`` and the ties at the boundary) are ranked, by the distributed
-    ranking, instead of the whole vocabulary.
+    The frequency histogram gives the boundary frequency, the largest f such
+    that at least ``k`` words occur f times or more.  Only the words at or
+    above it (the first ``k`` and the ties at the boundary) are candidates,
+    and they are filtered map-side.  Up to ``TOP_K_LIMIT`` candidates a top-k
+    ranks them, whose final merge then sees only the candidates; more are
+    ranked by the distributed ranking.  The vocabulary itself is never sorted.
     """
-    if k <= TOP_K_LIMIT:
-        return first_rows(word_counts, frequency_order(), k, vocab_size, TOP_K_LIMIT).select("rank", "word", "freq")
+    if k <= 0:
+        return first_rows(word_counts, frequency_order(), 0, vocab_size, TOP_K_LIMIT).select("rank", "word", "freq")
     boundary = boundary_frequency(word_counts, k)
     if boundary is None:
         candidates, n_candidates = word_counts, vocab_size
     else:
         freq, n_candidates, _ = boundary
         candidates = word_counts.where(F.col("freq") >= freq)
-    ranked = with_global_rank(candidates, frequency_order(), n_candidates).where(F.col("rank") <= k)
-    return ranked.select("rank", "word", "freq")
+    top = first_rows(candidates, frequency_order(), min(k, n_candidates), n_candidates, TOP_K_LIMIT)
+    return top.select("rank", "word", "freq")
 
 
 def boundary_frequency(word_counts: DataFrame, k: int) -> tuple[int, int, int] | None:
