@@ -3,13 +3,14 @@
 Each job reads an input table as a stream of files, keeps its progress and
 state in a streaming checkpoint, and publishes after every micro-batch.
 
-Publishing is append-only and idempotent: ``foreachBatch`` writes the rows
-the batch changed to ``published/batch_id=N`` (overwriting that one folder,
-so a replayed batch rewrites the same data), and a reader takes the row of
-the latest batch for every key.  No batch rewrites the whole table, and a
-restart from the checkpoint neither loses nor double-counts input: state and
-offsets are committed together by the engine, and a re-run batch replaces
-its own output.
+Publishing is append-only and idempotent (:mod:`lexdex.streaming.published`):
+``foreachBatch`` writes the rows the batch changed under its batch id
+(overwriting that one folder, so a replayed batch rewrites the same data),
+every few batches the table is compacted, and a reader combines the last
+compaction with the batches after it.  No batch rewrites the whole table,
+and a restart from the checkpoint neither loses nor double-counts input:
+state and offsets are committed together by the engine, and a re-run batch
+replaces its own output.
 
 Repeated deliveries (a file listed twice, a block or a request sent again in
 a later batch) are removed by streaming ``dropDuplicates`` on the natural
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from ..operators import search, skew
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
+from .published import PublishedTable
 
 #: State store used when the session does not name one: RocksDB keeps large
 #: state (every seen key, every word) on local disk instead of the JVM heap.
@@ -60,15 +63,6 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def publish(path: str):
-    """A foreachBatch function that stores each batch's changed rows under its batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 def run_to_end(df: DataFrame, state_dir: str, output_mode: str, sink) -> None:
     """Run a streaming query over everything available now, then stop."""
     query = (
@@ -83,16 +77,6 @@ def run_to_end(df: DataFrame, state_dir: str, output_mode: str, sink) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def latest_published(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """Current rows of a published log: per key, the values of its latest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 # ---------------------------------------------------------------- word counts
 
 
@@ -106,8 +90,9 @@ def stream_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | No
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    run_to_end(counts, state, "update", publish(f"{state}/published"))
-    return latest_published(spark, f"{state}/published", ["word"], ["freq"], "word string, freq bigint")
+    table = PublishedTable(spark, f"{state}/published", ["word"], ["freq"], "latest", "word string, freq bigint")
+    run_to_end(counts, state, "update", table.write_batch)
+    return table.current()
 
 
 def stream_archive_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -125,11 +110,11 @@ def stream_archive_word_counts(spark: SparkSession, tables_dir: str, state_dir:
         .groupBy("word", "file_path")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    run_to_end(per_file, state, "update", publish(f"{state}/published"))
-    current = latest_published(
-        spark, f"{state}/published", ["word", "file_path"], ["freq"], "word string, file_path string, freq bigint"
+    table = PublishedTable(
+        spark, f"{state}/published", ["word", "file_path"], ["freq"], "latest", "word string, file_path string, freq bigint"
     )
-    return current.groupBy("word").agg(
+    run_to_end(per_file, state, "update", table.write_batch)
+    return table.current().groupBy("word").agg(
         F.sum("freq").cast("bigint").alias("freq"), F.count(F.lit(1)).cast("bigint").alias("n_files")
     )
 
@@ -147,14 +132,12 @@ def stream_corpus_snapshot(spark: SparkSession, tables_dir: str, state_dir: str
     state = state_dir or scratch_dir(spark, "stream-snapshot")
     changes = read_stream(spark, table_path(tables_dir, "file_changes"))
     deciding = changes.groupBy("path").agg(F.max(F.struct("changed_at", "change_id", "op", "text")).alias("c"))
-    run_to_end(deciding, state, "update", publish(f"{state}/published"))
-    try:
-        log = spark.read.parquet(f"{state}/published")
-    except Exception:
-        return spark.createDataFrame([], "path string, doc string, text string, changed_at timestamp, change_id bigint")
-    latest = log.groupBy("path").agg(F.max("c").alias("c")).select(
-        "path", "c.changed_at", "c.change_id", "c.op", "c.text"
+    table = PublishedTable(
+        spark, f"{state}/published", ["path"], ["c"], "max",
+        "path string, c struct<changed_at:timestamp,change_id:bigint,op:string,text:string>",
     )
+    run_to_end(deciding, state, "update", table.write_batch)
+    latest = table.current().select("path", "c.changed_at", "c.change_id", "c.op", "c.text")
     return snapshot_rows(latest)
 
 
@@ -198,7 +181,7 @@ def stream_search_log_hits(spark: SparkSession, tables_dir: str, state_dir: str
     run_to_end(requests, state, "append", answer)
     try:
         return spark.read.parquet(f"{state}/hits").drop("batch_id")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "request_id bigint, word string, doc string, line_no bigint, pos bigint")
 
 
@@ -219,6 +202,10 @@ def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir:
         f"{state}/words"
     )
     words = spark.read.parquet(f"{state}/words").withColumn("hit", F.lit(1))
+    table = PublishedTable(
+        spark, f"{state}/published", ["hour_start", "session_id"], ["n_requests", "n_found"], "sum",
+        "hour_start timestamp, session_id bigint, n_requests bigint, n_found bigint",
+    )
     hour = F.expr("timestamp_seconds((unix_seconds(issued_at) div 3600) * 3600)")
     word = lower_text("query")
     requests = unique_requests(spark, tables_dir).select(
@@ -234,21 +221,12 @@ def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir:
             counts = flagged.groupBy("hour_start", "session_id").agg(
                 F.count(F.lit(1)).alias("n_requests"), F.sum(F.coalesce("hit", F.lit(0))).cast("bigint").alias("n_found")
             )
-            counts.write.mode("overwrite").parquet(f"{state}/published/batch_id={batch_id}")
+            table.write_batch(counts, batch_id)
         finally:
             batch.unpersist()
 
     run_to_end(requests, state, "append", count_batch)
-    try:
-        log = spark.read.parquet(f"{state}/published")
-    except Exception:
-        return spark.createDataFrame(
-            [], "hour_start timestamp, n_requests bigint, n_found bigint, n_not_found bigint, n_sessions bigint"
-        )
-    per_session = log.groupBy("hour_start", "session_id").agg(
-        F.sum("n_requests").alias("n_requests"), F.sum("n_found").alias("n_found")
-    )
-    return per_session.groupBy("hour_start").agg(
+    return table.current().groupBy("hour_start").agg(
         F.sum("n_requests").cast("bigint").alias("n_requests"),
         F.sum("n_found").cast("bigint").alias("n_found"),
         (F.sum("n_requests") - F.sum("n_found")).cast("bigint").alias("n_not_found"),

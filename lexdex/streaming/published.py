@@ -1,0 +1,112 @@
+"""Tables that a stream publishes batch by batch, compacted every few batches.
+
+Each micro-batch writes the rows it changed to ``batches/batch_id=N``,
+overwriting that one folder, so a replayed batch rewrites the same data.
+Reading combines the rows of every key across batches: the latest batch's
+values (running counts), their maximum (the deciding change of a path) or
+their sum (counts that each batch adds to).
+
+Without compaction every read would scan every batch ever published.  Every
+``COMPACT_EVERY`` batches the current table is therefore written whole to
+``compacted/upto=N`` and N is then appended to ``commits``.  The commit is
+written last, so a compaction that stops half way is never read.  A reader
+takes the last committed compaction and only the batches after it (pruned
+by the batch_id partition), so a read costs the table plus at most
+``COMPACT_EVERY`` batches however long the stream has run.  Older folders
+are left in place: they are never read again and can be removed by whoever
+owns the storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Batches between two compactions of a published table.
+COMPACT_EVERY = 16
+
+#: How the rows of one key combine across batches.
+COMBINE_MODES = ("latest", "max", "sum")
+
+
+class PublishedTable:
+    """A table under ``path`` with key columns ``keys`` and value columns ``values``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], values: list[str], combine: str, schema: str):
+        if combine not in COMBINE_MODES:
+            raise ValueError(f"combine must be one of {COMBINE_MODES}")
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+        self.values = values
+        self.combine = combine
+        self.schema = schema  # keys and values, for an empty table
+
+    # ------------------------------------------------------------ writing
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """A foreachBatch function: store the batch's rows, then compact when due."""
+        batch.select(*self.keys, *self.values).write.mode("overwrite").parquet(
+            f"{self.path}/batches/batch_id={batch_id}"
+        )
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Write the table as of batch ``upto`` whole, then commit it."""
+        current = self._combined(self._rows(upto), keep_batch=True)
+        current.write.mode("overwrite").parquet(f"{self.path}/compacted/upto={upto}")
+        self.spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(f"{self.path}/commits")
+
+    # ------------------------------------------------------------ reading
+
+    def last_compaction(self, before: int | None = None) -> int:
+        """Batch id of the last committed compaction (below ``before`` if given), -1 when there is none."""
+        try:
+            commits = self.spark.read.parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return -1
+        if before is not None:
+            commits = commits.where(F.col("upto") < before)
+        row = commits.agg(F.max("upto")).first()
+        return -1 if row[0] is None else int(row[0])
+
+    def current(self) -> DataFrame:
+        """The table now: one row per key, ``keys`` then ``values``."""
+        return self._combined(self._rows(), keep_batch=False)
+
+    def _rows(self, upto: int | None = None) -> DataFrame:
+        """(keys, values, batch_id) of the last compaction and the batches after it, up to ``upto``.
+
+        A compaction up to ``upto`` starts from an earlier one, never from
+        its own folder, which it is about to replace (a replayed batch).
+        """
+        base = self.last_compaction(before=upto)
+        parts = []
+        if base >= 0:
+            parts.append(self.spark.read.parquet(f"{self.path}/compacted/upto={base}"))
+        try:
+            later = self.spark.read.parquet(f"{self.path}/batches").where(F.col("batch_id") > base)
+            if upto is not None:
+                later = later.where(F.col("batch_id") <= upto)
+            parts.append(later.select(*self.keys, *self.values, F.col("batch_id").cast("bigint")))
+        except AnalysisException:
+            pass
+        if not parts:
+            return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return rows
+
+    def _combined(self, rows: DataFrame, keep_batch: bool) -> DataFrame:
+        grouped = rows.groupBy(*self.keys)
+        if self.combine == "latest":
+            agg = grouped.agg(F.max_by(F.struct(*self.values), "batch_id").alias("__v"), F.max("batch_id").alias("batch_id"))
+            out = agg.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in self.values], "batch_id")
+        elif self.combine == "max":
+            out = grouped.agg(*[F.max(c).alias(c) for c in self.values], F.max("batch_id").alias("batch_id"))
+        else:
+            out = grouped.agg(*[F.sum(c).cast("bigint").alias(c) for c in self.values], F.max("batch_id").alias("batch_id"))
+        return out if keep_batch else out.drop("batch_id")

@@ -126,3 +126,39 @@ def test_streamed_search_and_hourly_volume_restart_without_double_counting(spark
                      (4, "", None, 8, at(10, 40), at(11, 6))], log_schema, log, "l1", scratch)
     assert volume() == [("09:00", 1, 1, 0, 1), ("10:00", 3, 1, 2, 2)]
     assert hits() == [(1, 0), (1, 2), (3, 0), (3, 2)]
+
+
+def test_published_tables_compact_without_changing_results(spark, tmp_path, monkeypatch):
+    from lexdex.streaming import published
+
+    monkeypatch.setattr(published, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(stream_jobs, "FILES_PER_TRIGGER", 1)
+    schema = "file_id bigint, path string, file_name string, text string, size_bytes bigint"
+    table = str(tmp_path / "t" / "text_files.parquet")
+    scratch, state = str(tmp_path / "scratch"), str(tmp_path / "state")
+    texts = ["x y y", "y z", "x y y", "z z w", "w"]
+    for i, text in enumerate(texts[:3]):
+        add_file(spark, [(i % 2, f"/{i % 2}", f"{i % 2}", text, 1)], schema, table, f"p{i}", scratch)
+    first = {r.word: r.freq for r in stream_jobs.stream_word_counts(spark, str(tmp_path / "t"), state).collect()}
+    assert first == {"x": 1, "y": 3, "z": 1}
+    for i, text in enumerate(texts[3:], start=3):
+        add_file(spark, [(i, f"/{i}", f"{i}", text, 1)], schema, table, f"p{i}", scratch)
+    second = {r.word: r.freq for r in stream_jobs.stream_word_counts(spark, str(tmp_path / "t"), state).collect()}
+    assert second == {"w": 2, "x": 1, "y": 3, "z": 3}
+    # Five batches with compaction every two: the last committed compaction is after batch 3.
+    counts = published.PublishedTable(spark, f"{state}/published", ["word"], ["freq"], "latest", "word string, freq bigint")
+    assert counts.last_compaction() == 3
+    assert counts.last_compaction(before=3) == 1
+
+
+def test_compaction_of_a_summed_table_is_idempotent(spark, tmp_path):
+    from lexdex.streaming.published import PublishedTable
+
+    table = PublishedTable(spark, str(tmp_path / "p"), ["k"], ["n"], "sum", "k string, n bigint")
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), i)
+    table.compact(1)
+    table.compact(1)  # a replayed batch compacts again from the earlier state
+    table.compact(2)
+    assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5), ("b", 2), ("c", 1)]
