@@ -19,6 +19,11 @@ from .ranking import first_rows, with_global_rank
 #: Most candidate words ranked with a plain top-k; more use exact ranking.
 TOP_K_LIMIT = 200_000
 
+#: Vocabulary size from which a stop list is found through the frequency
+#: histogram.  Below it a top-k over the whole vocabulary is cheaper, and its
+#: final merge holds at most this many rows.
+HISTOGRAM_FROM = 2_000_000
+
 
 def frequency_order():
     """freq descending, then word ascending (code-point order)."""
@@ -74,9 +79,11 @@ def most_frequent(word_counts: DataFrame, k: int, vocab_size: int) -> DataFrame:
     and they are filtered map-side.  Up to ``TOP_K_LIMIT`` candidates a top-k
     ranks them, whose final merge then sees only the candidates; more are
     ranked by the distributed ranking.  The vocabulary itself is never sorted.
+    A vocabulary smaller than ``HISTOGRAM_FROM`` words goes straight to the
+    top-k.
     """
-    if k <= 0:
-        return first_rows(word_counts, frequency_order(), 0, vocab_size, TOP_K_LIMIT).select("rank", "word", "freq")
+    if k <= 0 or (vocab_size < HISTOGRAM_FROM and k <= TOP_K_LIMIT):
+        return first_rows(word_counts, frequency_order(), k, vocab_size, TOP_K_LIMIT).select("rank", "word", "freq")
     boundary = boundary_frequency(word_counts, k)
     if boundary is None:
         candidates, n_candidates = word_counts, vocab_size

@@ -74,12 +74,14 @@ def test_large_stop_lists_rank_only_the_words_at_or_above_the_boundary(spark, mo
     df = spark.createDataFrame(rows, "word string, freq bigint").repartition(4)
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     vocab = Vocabulary.of(df)
-    monkeypatch.setattr(vocabulary, "TOP_K_LIMIT", 5)
+    monkeypatch.setattr(vocabulary, "HISTOGRAM_FROM", 0)
     monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 40)
-    for percent in (1, 7, 50, 100):
-        k = 800 * percent // 100
-        got = sorted((r.rank, r.word, r.freq) for r in vocab.stop_words(percent).collect())
-        assert got == [(i + 1, w, f) for i, (w, f) in enumerate(expected[:k])]
+    for limit in (5, 1000):
+        monkeypatch.setattr(vocabulary, "TOP_K_LIMIT", limit)
+        for percent in (1, 7, 50, 100):
+            k = 800 * percent // 100
+            got = sorted((r.rank, r.word, r.freq) for r in vocab.stop_words(percent).collect())
+            assert got == [(i + 1, w, f) for i, (w, f) in enumerate(expected[:k])]
     freq, n, tied = vocabulary.boundary_frequency(df, 100)
     assert n >= 100 > sum(1 for _, f in rows if f > freq) and n == sum(1 for _, f in rows if f >= freq)
     assert tied == sum(1 for _, f in rows if f == freq)
