@@ -9,9 +9,12 @@ Stored layout (all Parquet, replaced on every run):
 
 * ``word_counts/``  (word, freq)
 * ``stop_words/``   (rank, word, freq)
-* ``postings/``     (word, doc, line_no, pos), hash-partitioned on word and
-  sorted inside each file, so a lookup of one word reads only the row groups
-  whose min/max bounds hold it.  A word with more postings than one file
+* ``postings/``     (word, doc, line_no, pos) in folders ``bucket=b``, where
+  b is a hash of the word modulo a bucket count that grows with the index
+  (recorded in ``postings/_layout``).  A lookup of one word lists and reads
+  only its bucket's folder, however many files the whole index has, and
+  inside it only the row groups whose min/max bounds hold the word, since
+  every file is sorted by word.  A word with more postings than one file
   holds is spread over several files; the stored word counts say which words
   those are, so no sampling pass over the postings (which would tokenize the
   whole corpus a second time) is needed.
@@ -21,7 +24,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.index import POSTING_COLUMNS, remove_stop_words
@@ -32,6 +36,9 @@ from ..session import default_parallelism
 #: Postings per stored file aimed for (about 50 MB of Parquet).
 POSTINGS_PER_FILE = 5_000_000
 
+#: Postings per bucket folder aimed for (about 40 files).
+POSTINGS_PER_BUCKET = 200_000_000
+
 #: Most words spread over several files through a broadcast table of them.
 #: Only words with more than POSTINGS_PER_FILE postings qualify, so there are
 #: at most n_tokens / POSTINGS_PER_FILE of them.
@@ -85,18 +92,32 @@ def index_parts_of(
     return IndexParts(vocab, stop, k, postings, percent)
 
 
+def bucket_of(word, n_buckets: int):
+    """The bucket folder of a word: a hash of it modulo ``n_buckets``."""
+    return F.pmod(F.xxhash64(word), F.lit(n_buckets))
+
+
 def write_postings(
-    postings: DataFrame, path: str, n_rows: int, word_counts: DataFrame, per_file: int = POSTINGS_PER_FILE
+    postings: DataFrame,
+    path: str,
+    n_rows: int,
+    word_counts: DataFrame,
+    per_file: int = POSTINGS_PER_FILE,
+    per_bucket: int | None = None,
 ) -> DataFrame:
-    """Store postings hash-partitioned on word and sorted; return the stored table.
+    """Store postings in word-hash bucket folders, each file sorted by word; return the stored table.
 
     ``word_counts`` (word, freq) bounds each word's number of postings.  A word
     with more than ``per_file`` of them gets ``ceil(freq / per_file)`` files,
     chosen by a hash of (doc, line_no), so no file holds much more than its
-    share however skewed the words are.
+    share however skewed the words are.  With several buckets, rows are
+    partitioned on (bucket, file within the bucket), so a task writes the
+    files of about one bucket.
     """
     spark = postings.sparkSession
     n_files = max(default_parallelism(spark), -(-n_rows // per_file))
+    n_buckets = postings_buckets(n_rows, per_bucket)
+    files_per_bucket = max(1, -(-n_files // n_buckets))
     spread = word_counts.where(F.col("freq") > per_file).select(
         "word", F.ceil(F.col("freq") / F.lit(per_file)).cast("int").alias("__files")
     )
@@ -107,25 +128,72 @@ def write_postings(
         spread = F.broadcast(spread) if n_spread <= MAX_SPREAD_WORDS else spread
         postings = postings.join(spread, "word", "left")
         part = F.coalesce(F.pmod(F.xxhash64("doc", "line_no"), F.col("__files")), F.lit(0))
+    if n_buckets == 1:
+        task_key = [F.col("word"), F.col("__part")]
+    else:
+        # Hash-assigned (bucket, file) keys keep each task to about one bucket's files.
+        task_key = [F.col("bucket"), F.pmod(F.xxhash64("word", "__part"), F.lit(files_per_bucket))]
     (
         postings.withColumn("__part", part)
-        .repartition(n_files, "word", "__part")
-        .sortWithinPartitions(*POSTING_COLUMNS)
-        .select(*POSTING_COLUMNS)
+        .withColumn("bucket", bucket_of(F.col("word"), n_buckets))
+        .repartition(n_files, *task_key)
+        .sortWithinPartitions("bucket", *POSTING_COLUMNS)
+        .select(*POSTING_COLUMNS, "bucket")
         .write.mode("overwrite")
+        .partitionBy("bucket")
         .parquet(path)
     )
-    return spark.read.parquet(path)
+    spark.createDataFrame([(n_buckets,)], "n_buckets bigint").write.mode("overwrite").parquet(f"{path}/_layout")
+    return spark.read.parquet(path).select(*POSTING_COLUMNS)
+
+
+def postings_buckets(n_rows: int, per_bucket: int | None = None) -> int:
+    """Number of bucket folders for ``n_rows`` postings."""
+    return max(1, -(-n_rows // (per_bucket or POSTINGS_PER_BUCKET)))
+
+
+def bucketed_lookup(table: DataFrame, n_buckets: int, term: str) -> DataFrame:
+    """Every posting of ``lower(term)`` in a listed bucketed postings table (with its bucket column).
+
+    The bucket of the folded literal is itself a constant, so Spark prunes
+    the scan to that one folder before reading anything.
+    """
+    word = F.lower(F.lit(term))
+    return table.where((F.col("bucket") == bucket_of(word, n_buckets)) & (F.col("word") == word)).select(
+        *POSTING_COLUMNS
+    )
+
+
+def lookup(spark: SparkSession, path: str, term: str) -> DataFrame:
+    """Every posting of ``lower(term)`` in postings stored by :func:`write_postings`.
+
+    For a one-off lookup: only the folder of the word's bucket is listed and
+    read, however many folders the index has.
+    """
+    n_buckets = int(spark.read.parquet(f"{path}/_layout").first()["n_buckets"])
+    asked = spark.createDataFrame([(term,)], "term string").select(F.lower("term").alias("word"))
+    row = asked.select("word", bucket_of(F.col("word"), n_buckets).alias("b")).first()
+    try:
+        stored_bucket = spark.read.parquet(f"{path}/bucket={row['b']}")
+    except AnalysisException:
+        return spark.createDataFrame([], "word string, doc string, line_no bigint, pos bigint")
+    return stored_bucket.where(F.col("word") == F.lit(row["word"])).select(*POSTING_COLUMNS)
 
 
 @dataclass
 class StoredIndex:
     word_counts: DataFrame
     stop_words: DataFrame
-    postings: DataFrame
+    postings: DataFrame  # word, doc, line_no, pos
     vocab_size: int
     n_tokens: int
     stop_count: int
+    postings_table: DataFrame  # the stored folders as listed once: postings and their bucket
+    n_buckets: int
+
+    def lookup(self, term: str) -> DataFrame:
+        """Every posting of one word, ignoring its case, read from its bucket folder only."""
+        return bucketed_lookup(self.postings_table, self.n_buckets, term)
 
 
 def build_index(corpus: DataFrame, out_dir: str, percent: int = 1) -> StoredIndex:
@@ -146,7 +214,15 @@ def store_parts(compute, out_dir: str) -> StoredIndex:
     parts.stop_words.write.mode("overwrite").parquet(f"{out_dir}/stop_words")
     stop = spark.read.parquet(f"{out_dir}/stop_words")
     n_postings = parts.vocab.n_tokens - parts.n_stopped_tokens
-    postings = write_postings(parts.postings, f"{out_dir}/postings", n_postings, parts.vocab.word_counts)
+    write_postings(parts.postings, f"{out_dir}/postings", n_postings, parts.vocab.word_counts)
+    table = spark.read.parquet(f"{out_dir}/postings")
     return StoredIndex(
-        parts.vocab.word_counts, stop, postings, parts.vocab.vocab_size, parts.vocab.n_tokens, parts.stop_count
+        parts.vocab.word_counts,
+        stop,
+        table.select(*POSTING_COLUMNS),
+        parts.vocab.vocab_size,
+        parts.vocab.n_tokens,
+        parts.stop_count,
+        table,
+        postings_buckets(n_postings),
     )

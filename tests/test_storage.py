@@ -1,5 +1,7 @@
 """Round trips through real folders: corpus files, stored text outputs, the stored index."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -160,3 +162,38 @@ def test_command_line_build_and_search(spark, tmp_path, capsys):
     assert "About 4 results," in printed
     lines = read_stored_lines(spark, str(tmp_path / "out" / "stop_words")).collect()
     assert [r.line for r in lines] == ["5\tthe"]
+
+
+def test_lookup_reads_only_the_bucket_of_its_word(spark, tmp_path):
+    from lexdex.operators.search import search_term
+    from lexdex.plans.build import lookup, write_postings
+
+    rows = [(f"w{i % 37}", f"d{i % 5}", i, 1 + i % 3) for i in range(400)] + [("Σ", "d0", 0, 1), ("ς", "d0", 0, 2)]
+    postings = spark.createDataFrame(rows, "word string, doc string, line_no bigint, pos bigint")
+    counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+    path = str(tmp_path / "p")
+    stored_df = write_postings(postings, path, len(rows), counts, per_file=20, per_bucket=100)
+    assert sorted(tuple(r) for r in stored_df.collect()) == sorted(rows)
+    buckets = [d for d in os.listdir(path) if d.startswith("bucket=")]
+    assert len(buckets) > 1
+    for term in ("W7", "w36", "absent", "", "ς"):
+        found = lookup(spark, path, term)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(tuple(r) for r in search_term(stored_df, term).collect())
+        files = found.inputFiles()
+        assert len({f.split("/bucket=")[1].split("/")[0] for f in files}) <= 1
+
+
+def test_stored_index_lookup_prunes_to_one_bucket(spark, tmp_path, small_corpus, monkeypatch):
+    from lexdex.operators.search import search_term
+    from lexdex.plans import build
+
+    monkeypatch.setattr(build, "POSTINGS_PER_BUCKET", 3)
+    stored_index = build.build_index(small_corpus, str(tmp_path / "b"), 0)
+    assert stored_index.n_buckets > 1
+    for term in ("DESTINY", "the", "flap", "unicorn"):
+        found = stored_index.lookup(term)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(
+            tuple(r) for r in search_term(stored_index.postings, term).collect()
+        )
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word," in plan
