@@ -4,7 +4,8 @@
     python -m lexdex search <index_folder> <word>
 
 ``build`` writes word_counts/, stop_words/ and index/ as text (and withheld/
-for documents whose names the text form cannot hold); ``--line-mode`` reads
+for documents whose names the text form cannot hold) into an output folder
+that does not hold them yet; existing outputs are never replaced; ``--line-mode`` reads
 files line by line in splits, for files too large to hold whole.  ``search`` prints the
 result text for one word from an index/ folder.
 """

@@ -5,7 +5,7 @@ pass that tokenizes whole texts for the word counts, and a second pass that
 numbers lines and positions for the postings.  Tokens are never cached: they
 are an order of magnitude larger than the text they come from.
 
-Stored layout (all Parquet, replaced on every run):
+Stored layout (all Parquet, written once into a new output folder):
 
 * ``word_counts/``  (word, freq)
 * ``stop_words/``   (rank, word, freq)
@@ -84,7 +84,7 @@ def index_parts_of(
     if word_counts_path is None:
         vocab = Vocabulary.of(counts)
     else:
-        counts.write.mode("overwrite").parquet(word_counts_path)
+        counts.write.parquet(word_counts_path)
         vocab = Vocabulary.of_stored(counts.sparkSession.read.parquet(word_counts_path))
     k = stop_count(vocab.vocab_size, percent)
     stop = vocab.stop_words(percent)
@@ -139,11 +139,10 @@ def write_postings(
         .repartition(n_files, *task_key)
         .sortWithinPartitions("bucket", *POSTING_COLUMNS)
         .select(*POSTING_COLUMNS, "bucket")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
+        .write.partitionBy("bucket")
         .parquet(path)
     )
-    spark.createDataFrame([(n_buckets,)], "n_buckets bigint").write.mode("overwrite").parquet(f"{path}/_layout")
+    spark.createDataFrame([(n_buckets,)], "n_buckets bigint").write.parquet(f"{path}/_layout")
     return spark.read.parquet(path).select(*POSTING_COLUMNS)
 
 
@@ -199,8 +198,9 @@ class StoredIndex:
 def build_index(corpus: DataFrame, out_dir: str, percent: int = 1) -> StoredIndex:
     """Build and store word counts, the stop list and the postings of a corpus (doc, text).
 
-    Every table is overwritten, so a rerun (also after a failed run) leaves
-    complete tables identical to a clean run's.  A failing step raises.
+    ``out_dir`` must not hold a build yet: tables are never replaced, so an
+    earlier build stays intact and a rerun goes to a new folder, where it
+    gives tables identical to the first run's.  A failing step raises.
     """
     return store_parts(
         lambda path: index_parts(corpus, percent, word_counts_path=path), out_dir
@@ -211,7 +211,7 @@ def store_parts(compute, out_dir: str) -> StoredIndex:
     """Run ``compute(word_counts_path)`` and store its stop list and postings beside the counts."""
     parts = compute(f"{out_dir}/word_counts")
     spark = parts.postings.sparkSession
-    parts.stop_words.write.mode("overwrite").parquet(f"{out_dir}/stop_words")
+    parts.stop_words.write.parquet(f"{out_dir}/stop_words")
     stop = spark.read.parquet(f"{out_dir}/stop_words")
     n_postings = parts.vocab.n_tokens - parts.n_stopped_tokens
     write_postings(parts.postings, f"{out_dir}/postings", n_postings, parts.vocab.word_counts)

@@ -210,7 +210,7 @@ def validate_text_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
     found = files.select("file_id", "path", problem.alias("problem")).where(F.col("problem").isNotNull())
     out = out_dir or work_dir(spark, "validate_text_files")
-    found.write.mode("overwrite").parquet(f"{out}/quarantine")
+    found.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

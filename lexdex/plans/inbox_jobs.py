@@ -2,27 +2,30 @@
 
 :class:`InboxIndex` keeps an index current as batches of changes arrive and
 ends exactly where a full rebuild over the current files would.  Its stored
-state is append-only, one partition per applied batch:
+state is append-only and never overwritten: every attempt at batch N writes
+folders of its own, ``.../batch=N/attempt=A``:
 
-* ``versions/batch=N``  (path, changed_at, change_id, op): paths whose
+* ``versions``  (path, changed_at, change_id, op): paths whose
   deciding change moved in batch N; a path's current version is its greatest
   (changed_at, change_id) over all batches, so deletes stay as tombstones and
   a late, older change never wins;
-* ``tokens/batch=N``    (word, doc, line_no, pos, change_id): every token of
+* ``tokens``    (word, doc, line_no, pos, change_id): every token of
   the files put in batch N, stop words included;
-* ``deltas/batch=N``    (word, delta): word-count changes of batch N (new
+* ``deltas``    (word, delta): word-count changes of batch N (new
   texts counted up, replaced or deleted texts counted down);
-* ``applied/batch=N``   (change_id): the changes batch N consumed.  It is
-  written last, so it commits the batch.
+* ``applied``   (change_id): the changes batch N consumed.  It is
+  written last, so it commits the batch and names its attempt;
+* ``stop_words`` (rank, word, freq): the stop list after batch N.
 
 Current word counts are the summed deltas; the stop list is recomputed from
 them (a change can move a word into or out of it, which changes postings of
 untouched files); the postings are the tokens of current versions minus the
 stop words.  Only files that changed are ever tokenized again.
 
-A stopped run resumes cleanly: every read ignores batches after the last
-committed one, a batch is rewritten whole under its number, and changes
-already applied are skipped.
+A stopped run resumes cleanly: every read takes only committed attempts, so
+the folders of an attempt that stopped half way are never read, the batch
+is written again under a new attempt, and changes already applied are
+skipped.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from ..operators import changes as change_ops
 from ..operators.index import POSTING_COLUMNS, remove_stop_words
 from ..operators.text import corpus_token_positions
 from ..operators.vocabulary import Vocabulary, stop_count
-from ..session import checkpointed, scratch_dir, work_dir
+from ..session import checkpointed, new_attempt, scratch_dir, work_dir
 from ..sources import tables
 from .build import build_index as store_index
 
@@ -53,7 +56,7 @@ def corpus_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The inbox folder's current files; stored as a snapshot table keyed by path."""
     out = out_dir or work_dir(spark, "corpus_snapshot")
     snapshot = change_ops.corpus_snapshot(change_feed(spark, tables_dir))
-    snapshot.write.mode("overwrite").parquet(f"{out}/snapshot")
+    snapshot.write.parquet(f"{out}/snapshot")
     return spark.read.parquet(f"{out}/snapshot")
 
 
@@ -75,21 +78,30 @@ class InboxIndex:
 
     # -------------------------------------------------------------- state
 
+    def _committed(self) -> DataFrame | None:
+        """(batch, attempt) of every committed batch: one small row per batch."""
+        try:
+            applied = self.spark.read.parquet(f"{self.state_dir}/applied")
+        except AnalysisException:
+            return None
+        return applied.select("batch", "attempt").distinct()
+
     def _read(self, part: str, schema: str) -> DataFrame:
-        last = self.last_batch()
+        committed = self._committed()
+        if committed is None:
+            return self.spark.createDataFrame([], schema)
         try:
             df = self.spark.read.parquet(f"{self.state_dir}/{part}")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch") <= last).drop("batch")
+        return df.join(F.broadcast(committed), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def last_batch(self) -> int:
         """Number of the last committed batch, -1 before the first."""
-        try:
-            applied = self.spark.read.parquet(f"{self.state_dir}/applied")
-        except AnalysisException:
+        committed = self._committed()
+        if committed is None:
             return -1
-        row = applied.agg(F.max("batch")).first()
+        row = committed.agg(F.max("batch")).first()
         return -1 if row[0] is None else int(row[0])
 
     def applied_changes(self) -> DataFrame:
@@ -129,14 +141,13 @@ class InboxIndex:
             .agg(F.sum("d").cast("bigint").alias("delta"))
             .where(F.col("delta") != 0)
         )
-        root = self.state_dir
-        new_tokens.select(*POSTING_COLUMNS, "change_id").write.mode("overwrite").parquet(f"{root}/tokens/batch={batch}")
-        winners.select("path", "changed_at", "change_id", "op").write.mode("overwrite").parquet(
-            f"{root}/versions/batch={batch}"
-        )
-        deltas.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch}")
-        fresh.select("change_id").distinct().write.mode("overwrite").parquet(f"{root}/applied/batch={batch}")
-        self._store_stop_list()
+        root, attempt = self.state_dir, new_attempt()
+        where = f"batch={batch}/attempt={attempt}"
+        new_tokens.select(*POSTING_COLUMNS, "change_id").write.parquet(f"{root}/tokens/{where}")
+        winners.select("path", "changed_at", "change_id", "op").write.parquet(f"{root}/versions/{where}")
+        deltas.write.parquet(f"{root}/deltas/{where}")
+        fresh.select("change_id").distinct().write.parquet(f"{root}/applied/{where}")
+        self._store_stop_list(where)
         return winners.count()
 
     # -------------------------------------------------------------- read
@@ -150,9 +161,10 @@ class InboxIndex:
         )
         return Vocabulary.of(counts)
 
-    def _store_stop_list(self) -> None:
+    def _store_stop_list(self, where: str) -> None:
+        """Store the stop list after a committed batch beside that batch's other state."""
         vocab = self.vocabulary()
-        vocab.stop_words(self.percent).write.mode("overwrite").parquet(f"{self.state_dir}/stop_words")
+        vocab.stop_words(self.percent).write.parquet(f"{self.state_dir}/stop_words/{where}")
 
     def postings(self) -> DataFrame:
         """(word, doc, line_no, pos) of the current files, stop words removed."""

@@ -31,7 +31,7 @@ def search_log_hits(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Every posting matching each logged one-word request; stored as a table."""
     hits = search.search_batch(postings(spark, tables_dir), requests(spark, tables_dir))
     out = out_dir or work_dir(spark, "search_log_hits")
-    hits.write.mode("overwrite").parquet(f"{out}/hits")
+    hits.write.parquet(f"{out}/hits")
     return spark.read.parquet(f"{out}/hits")
 
 

@@ -22,7 +22,7 @@ from ..operators.text import corpus_token_positions, token_positions, tokenize
 from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
 from ..session import checkpointed, work_dir
 from ..sources import tables
-from ..sources.text_folders import clear_folder, read_stored_lines, read_text_folder, read_text_folder_lines, write_lines
+from ..sources.text_folders import read_stored_lines, read_text_folder, read_text_folder_lines, write_lines
 from .build import index_parts, index_parts_of
 from .corpus_jobs import corpus
 from .search_jobs import requests
@@ -97,8 +97,8 @@ def load_text_index(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Typed, de-duplicated postings of a stored text index; rejects stored beside them."""
     lines = index_lines(spark, tables_dir)
     out = out_dir or work_dir(spark, "load_text_index")
-    index_ops.index_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    index_ops.decode_postings(lines).write.mode("overwrite").parquet(f"{out}/postings")
+    index_ops.index_rejects(lines).write.parquet(f"{out}/rejects")
+    index_ops.decode_postings(lines).write.parquet(f"{out}/postings")
     return spark.read.parquet(f"{out}/postings")
 
 
@@ -118,7 +118,7 @@ def compact_text_index(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "compact_text_index")
     compact = index_ops.compact_text_index(index_ops.decode_postings(lines))
     write_lines(compact, F.concat_ws("\t", "word", "postings_text"), f"{out}/index", [F.col("word")])
-    index_ops.index_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
+    index_ops.index_rejects(lines).write.parquet(f"{out}/rejects")
     stored_index = read_stored_lines(spark, f"{out}/index")
     return stored_index.select(
         F.substring_index("line", "\t", 1).alias("word"),
@@ -224,27 +224,27 @@ def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     postings = index_ops.remove_words(corpus_token_positions(docs, keep=("doc",)), stop, stop.count()).select(
         *index_ops.POSTING_COLUMNS
     )
-    postings.write.mode("overwrite").parquet(f"{out}/postings")
+    postings.write.parquet(f"{out}/postings")
     stored_postings_ = spark.read.parquet(f"{out}/postings")
-    write_text_index(stored_postings_, f"{out}/index").write.mode("overwrite").parquet(f"{out}/withheld")
+    write_text_index(stored_postings_, f"{out}/index").write.parquet(f"{out}/withheld")
     return stored_postings_
 
 
 def full_text_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """End to end: clear earlier outputs, then store counts, stop list and text index.
+    """End to end: store counts, stop list and text index in a new output folder.
 
-    Returns (word, postings_text, n_postings) as exported; documents with unsafe
+    Each run writes a folder of its own (or ``out_dir``, which must not hold
+    outputs yet), so no earlier output is mixed in or removed.  Returns
+    (word, postings_text, n_postings) as exported; documents with unsafe
     names are left out of the text and reported in ``withheld/``.
     """
     out = out_dir or work_dir(spark, "full_text_run")
-    for part in ("word_counts", "stop_words", "index"):
-        clear_folder(spark, f"{out}/{part}")
     docs = corpus(spark, tables_dir).select("doc", "text")
     parts = index_parts(docs, 1)
     write_word_counts(parts.vocab.word_counts, f"{out}/word_counts")
     write_stop_words(parts.stop_words, f"{out}/stop_words")
     withheld = write_text_index(parts.postings, f"{out}/index")
-    withheld.write.mode("overwrite").parquet(f"{out}/withheld")
+    withheld.write.parquet(f"{out}/withheld")
     lines = read_stored_lines(spark, f"{out}/index")
     return lines.select(
         F.substring_index("line", "\t", 1).alias("word"),
@@ -259,13 +259,12 @@ def full_text_run_folder(
 
     Writes ``word_counts/`` (word<TAB>count), ``stop_words/`` (count<TAB>word),
     ``index/`` (word<TAB>postings) and ``withheld/`` (documents left out of the
-    text for unsafe names), after clearing earlier outputs.  Returns the
-    withheld documents.  With ``line_mode`` the files are read line by line in
-    splits instead of whole, for files too large to hold in one row; the
-    results are the same.
+    text for unsafe names).  An output that already exists is never replaced:
+    the job fails before writing it, so earlier results stay as they were.
+    Returns the withheld documents.  With ``line_mode`` the files are read
+    line by line in splits instead of whole, for files too large to hold in
+    one row; the results are the same.
     """
-    for part in ("word_counts", "stop_words", "index"):
-        clear_folder(spark, f"{out_dir}/{part}")
     if line_mode:
         lines = read_text_folder_lines(spark, input_folder)
         count_tokens = lines.select(F.explode(tokens_of("line")).alias("word"))
@@ -277,5 +276,5 @@ def full_text_run_folder(
     write_word_counts(parts.vocab.word_counts, f"{out_dir}/word_counts")
     write_stop_words(parts.stop_words, f"{out_dir}/stop_words")
     withheld = write_text_index(parts.postings, f"{out_dir}/index")
-    withheld.write.mode("overwrite").parquet(f"{out_dir}/withheld")
+    withheld.write.parquet(f"{out_dir}/withheld")
     return spark.read.parquet(f"{out_dir}/withheld")

@@ -65,14 +65,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for a job's stored tables, under the checkpoint folder."""
+def _under_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), "lexdex", *parts])
 
 
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job's stored tables, under the checkpoint folder.
+
+    Every run writes to a folder of its own, so no run ever removes or
+    replaces the output of another; the newest run's folder is the current
+    output.
+    """
+    return _under_root(spark, job, f"run-{uuid.uuid4().hex}")
+
+
+def new_attempt() -> str:
+    """A fresh id for one attempt at writing a batch; the letter keeps partition discovery from reading it as a number."""
+    return f"a{uuid.uuid4().hex}"
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint folder."""
-    return work_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    return _under_root(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
 
 
 def default_parallelism(spark: SparkSession) -> int:

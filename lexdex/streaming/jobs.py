@@ -20,8 +20,8 @@ key, whose state keeps only the keys.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ from ..operators import search, skew
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
-from .published import PublishedTable
+from .published import CommittedBatches, PublishedTable
 
 #: State store used when the session does not name one: RocksDB keeps large
 #: state (every seen key, every word) on local disk instead of the JVM heap.
@@ -145,10 +145,11 @@ def stream_corpus_snapshot(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def stored_index_postings(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
-    """Postings of the stored text index, decoded once and kept as a table for the stream."""
+    """Postings of the stored text index, decoded once per run and kept as a table for the stream."""
     lines = tables.stored_lines(spark, tables_dir, "index_lines")
-    index_ops.decode_postings(lines).write.mode("overwrite").parquet(f"{state_dir}/postings")
-    return spark.read.parquet(f"{state_dir}/postings")
+    path = f"{state_dir}/postings/run-{uuid.uuid4().hex}"
+    index_ops.decode_postings(lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def unique_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,21 +169,23 @@ def stream_search_log_hits(spark: SparkSession, tables_dir: str, state_dir: str
     postings = stored_index_postings(spark, tables_dir, state)
     requests = unique_requests(spark, tables_dir).select("request_id", "query")
 
+    hits_table = CommittedBatches(
+        spark, f"{state}/hits", "request_id bigint, word string, doc string, line_no bigint, pos bigint"
+    )
+
     def answer(batch: DataFrame, batch_id: int) -> None:
+        if hits_table.is_committed(batch_id):
+            return
         # The batch is used by several jobs (counting, joining); keep it so the
         # stream's de-duplication runs once per batch.
         batch = batch.persist()
         try:
-            hits = search.search_batch(postings, batch)
-            hits.write.mode("overwrite").parquet(f"{state}/hits/batch_id={batch_id}")
+            hits_table.write(search.search_batch(postings, batch), batch_id)
         finally:
             batch.unpersist()
 
     run_to_end(requests, state, "append", answer)
-    try:
-        return spark.read.parquet(f"{state}/hits").drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], "request_id bigint, word string, doc string, line_no bigint, pos bigint")
+    return hits_table.rows().drop("batch_id")
 
 
 def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -198,10 +201,9 @@ def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir:
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-volume")
-    stored_index_postings(spark, tables_dir, state).select("word").distinct().write.mode("overwrite").parquet(
-        f"{state}/words"
-    )
-    words = spark.read.parquet(f"{state}/words").withColumn("hit", F.lit(1))
+    words_path = f"{state}/words/run-{uuid.uuid4().hex}"
+    stored_index_postings(spark, tables_dir, state).select("word").distinct().write.parquet(words_path)
+    words = spark.read.parquet(words_path).withColumn("hit", F.lit(1))
     table = PublishedTable(
         spark, f"{state}/published", ["hour_start", "session_id"], ["n_requests", "n_found"], "sum",
         "hour_start timestamp, session_id bigint, n_requests bigint, n_found bigint",

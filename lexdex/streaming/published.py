@@ -1,20 +1,24 @@
 """Tables that a stream publishes batch by batch, compacted every few batches.
 
-Each micro-batch writes the rows it changed to ``batches/batch_id=N``,
-overwriting that one folder, so a replayed batch rewrites the same data.
+Nothing here is ever overwritten or removed.  Each micro-batch writes the
+rows it changed to a folder of its own attempt,
+``batches/batch_id=N/attempt=A``, and then appends (N, A) to ``commits``.
+Readers use committed attempts only, so an attempt that stopped half way is
+never read, and a replayed batch that was already committed is skipped: the
+engine replays a batch with the same input, so its rows would be the same.
+
 Reading combines the rows of every key across batches: the latest batch's
 values (running counts), their maximum (the deciding change of a path) or
 their sum (counts that each batch adds to).
 
 Without compaction every read would scan every batch ever published.  Every
 ``COMPACT_EVERY`` batches the current table is therefore written whole to
-``compacted/upto=N`` and N is then appended to ``commits``.  The commit is
-written last, so a compaction that stops half way is never read.  A reader
-takes the last committed compaction and only the batches after it (pruned
-by the batch_id partition), so a read costs the table plus at most
-``COMPACT_EVERY`` batches however long the stream has run.  Older folders
-are left in place: they are never read again and can be removed by whoever
-owns the storage.
+``compacted/upto=N/attempt=A`` and (N, A) is then appended to
+``compactions``.  A reader takes the last committed compaction and only the
+committed batches after it (pruned by the batch_id partition), so a read
+costs the table plus at most ``COMPACT_EVERY`` batches however long the
+stream has run.  Older folders stay in place: they are never read again and
+can be removed by whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_attempt
+
 #: Batches between two compactions of a published table.
 COMPACT_EVERY = 16
 
@@ -30,6 +36,52 @@ COMPACT_EVERY = 16
 COMBINE_MODES = ("latest", "max", "sum")
 
 
+class CommittedBatches:
+    """Batch outputs under ``path``: one folder per attempt, committed by an appended row."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema  # the rows' columns, for an empty table
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store and commit a batch's rows; False when the batch was committed before."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = new_attempt()
+        rows.write.parquet(f"{self.path}/batches/batch_id={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode(
+            "append"
+        ).parquet(f"{self.path}/commits")
+        return True
+
+    def rows(self, after: int = -1, upto: int | None = None) -> DataFrame:
+        """Committed rows of batches ``after < batch_id <= upto``, with their batch_id."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
+        wanted = commits.where(F.col("batch_id") > after)
+        stored = self.spark.read.parquet(f"{self.path}/batches").where(F.col("batch_id") > after)
+        if upto is not None:
+            wanted = wanted.where(F.col("batch_id") <= upto)
+            stored = stored.where(F.col("batch_id") <= upto)
+        # One commit row per batch: a small table.
+        committed = stored.withColumn("batch_id", F.col("batch_id").cast("bigint")).join(
+            F.broadcast(wanted.select("batch_id", "attempt").distinct()), ["batch_id", "attempt"], "left_semi"
+        )
+        return committed.drop("attempt")
+
+
 class PublishedTable:
     """A table under ``path`` with key columns ``keys`` and value columns ``values``."""
 
@@ -42,63 +94,52 @@ class PublishedTable:
         self.values = values
         self.combine = combine
         self.schema = schema  # keys and values, for an empty table
+        self.batches = CommittedBatches(spark, path, schema)
 
     # ------------------------------------------------------------ writing
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """A foreachBatch function: store the batch's rows, then compact when due."""
-        batch.select(*self.keys, *self.values).write.mode("overwrite").parquet(
-            f"{self.path}/batches/batch_id={batch_id}"
-        )
-        if (batch_id + 1) % COMPACT_EVERY == 0:
+        """A foreachBatch function: store and commit the batch's rows, then compact when due."""
+        if self.batches.write(batch.select(*self.keys, *self.values), batch_id) and (batch_id + 1) % COMPACT_EVERY == 0:
             self.compact(batch_id)
 
     def compact(self, upto: int) -> None:
         """Write the table as of batch ``upto`` whole, then commit it."""
         current = self._combined(self._rows(upto), keep_batch=True)
-        current.write.mode("overwrite").parquet(f"{self.path}/compacted/upto={upto}")
-        self.spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(f"{self.path}/commits")
+        attempt = new_attempt()
+        current.write.parquet(f"{self.path}/compacted/upto={upto}/attempt={attempt}")
+        self.spark.createDataFrame([(upto, attempt)], "upto bigint, attempt string").write.mode("append").parquet(
+            f"{self.path}/compactions"
+        )
 
     # ------------------------------------------------------------ reading
 
-    def last_compaction(self, before: int | None = None) -> int:
-        """Batch id of the last committed compaction (below ``before`` if given), -1 when there is none."""
+    def last_compaction(self, before: int | None = None) -> tuple[int, str | None]:
+        """(batch id, attempt) of the last committed compaction (below ``before`` if given); (-1, None) if none."""
         try:
-            commits = self.spark.read.parquet(f"{self.path}/commits")
+            done = self.spark.read.parquet(f"{self.path}/compactions")
         except AnalysisException:
-            return -1
+            return -1, None
         if before is not None:
-            commits = commits.where(F.col("upto") < before)
-        row = commits.agg(F.max("upto")).first()
-        return -1 if row[0] is None else int(row[0])
+            done = done.where(F.col("upto") < before)
+        row = done.orderBy(F.col("upto").desc(), F.col("attempt")).limit(1).first()
+        return (-1, None) if row is None else (int(row["upto"]), row["attempt"])
 
     def current(self) -> DataFrame:
         """The table now: one row per key, ``keys`` then ``values``."""
         return self._combined(self._rows(), keep_batch=False)
 
     def _rows(self, upto: int | None = None) -> DataFrame:
-        """(keys, values, batch_id) of the last compaction and the batches after it, up to ``upto``.
+        """(keys, values, batch_id) of the last compaction and the committed batches after it, up to ``upto``.
 
-        A compaction up to ``upto`` starts from an earlier one, never from
-        its own folder, which it is about to replace (a replayed batch).
+        A compaction up to ``upto`` starts from an earlier one.
         """
-        base = self.last_compaction(before=upto)
-        parts = []
-        if base >= 0:
-            parts.append(self.spark.read.parquet(f"{self.path}/compacted/upto={base}"))
-        try:
-            later = self.spark.read.parquet(f"{self.path}/batches").where(F.col("batch_id") > base)
-            if upto is not None:
-                later = later.where(F.col("batch_id") <= upto)
-            parts.append(later.select(*self.keys, *self.values, F.col("batch_id").cast("bigint")))
-        except AnalysisException:
-            pass
-        if not parts:
-            return self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return rows
+        base, attempt = self.last_compaction(before=upto)
+        later = self.batches.rows(after=base, upto=upto).select(*self.keys, *self.values, "batch_id")
+        if base < 0:
+            return later
+        compacted = self.spark.read.parquet(f"{self.path}/compacted/upto={base}/attempt={attempt}")
+        return compacted.select(*self.keys, *self.values, F.col("batch_id").cast("bigint")).unionByName(later)
 
     def _combined(self, rows: DataFrame, keep_batch: bool) -> DataFrame:
         grouped = rows.groupBy(*self.keys)

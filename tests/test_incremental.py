@@ -147,8 +147,8 @@ def test_published_tables_compact_without_changing_results(spark, tmp_path, monk
     assert second == {"w": 2, "x": 1, "y": 3, "z": 3}
     # Five batches with compaction every two: the last committed compaction is after batch 3.
     counts = published.PublishedTable(spark, f"{state}/published", ["word"], ["freq"], "latest", "word string, freq bigint")
-    assert counts.last_compaction() == 3
-    assert counts.last_compaction(before=3) == 1
+    assert counts.last_compaction()[0] == 3
+    assert counts.last_compaction(before=3)[0] == 1
 
 
 def test_compaction_of_a_summed_table_is_idempotent(spark, tmp_path):
@@ -159,6 +159,9 @@ def test_compaction_of_a_summed_table_is_idempotent(spark, tmp_path):
     for i, rows in enumerate(batches):
         table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), i)
     table.compact(1)
-    table.compact(1)  # a replayed batch compacts again from the earlier state
+    table.compact(1)  # compacting again adds an equal compaction and removes nothing
     table.compact(2)
     assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5), ("b", 2), ("c", 1)]
+    # A replayed batch that was committed before is skipped.
+    table.write_batch(spark.createDataFrame([("a", 100)], "k string, n bigint"), 2)
+    assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5), ("b", 2), ("c", 1)]

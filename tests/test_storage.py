@@ -107,14 +107,16 @@ def test_text_index_round_trip_and_withheld_names(spark, tmp_path, small_corpus)
     assert report.report == "Results for Flap:\n\nB, Part 1.txt,0,4\n\nAbout 1 results,"
 
 
-def test_build_is_replaced_and_repeatable(spark, tmp_path, small_corpus):
+def test_build_never_replaces_an_earlier_build_and_is_repeatable(spark, tmp_path, small_corpus):
     out = str(tmp_path / "build")
     first = build_index(small_corpus, out, 20)
     rows1 = sorted(tuple(r) for r in first.postings.collect())
-    second = build_index(small_corpus, out, 50)
-    assert second.postings.count() == 4
-    third = build_index(small_corpus, out, 20)
-    assert sorted(tuple(r) for r in third.postings.collect()) == rows1
+    with pytest.raises(PySparkException):
+        build_index(small_corpus, out, 50)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/postings").select(*first.postings.columns).collect()) == rows1
+    assert build_index(small_corpus, str(tmp_path / "other"), 50).postings.count() == 4
+    again = build_index(small_corpus, str(tmp_path / "again"), 20)
+    assert sorted(tuple(r) for r in again.postings.collect()) == rows1
     assert sorted(r.word for r in spark.read.parquet(f"{out}/stop_words").collect()) == ["the"]
 
 
