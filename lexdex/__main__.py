@@ -15,6 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
+
 from .plans.stored_jobs import full_text_run_folder, search_word_in_folder
 from .session import build_session
 
@@ -36,9 +38,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     if args.command == "build":
-        withheld = full_text_run_folder(
-            spark, args.input_folder, args.output_folder, args.percent, line_mode=args.line_mode
-        )
+        try:
+            withheld = full_text_run_folder(
+                spark, args.input_folder, args.output_folder, args.percent, line_mode=args.line_mode
+            )
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            print(f"{args.output_folder} already holds outputs; choose a new output folder", file=sys.stderr)
+            return 1
         for row in withheld.collect():
             print(f"withheld {row.doc!r}: name holds a {row.reason}", file=sys.stderr)
     else:

@@ -159,6 +159,7 @@ def test_command_line_build_and_search(spark, tmp_path, capsys):
     (folder / "B, Part 1.txt").write_bytes(b"Destiny: the cat-flap\r\n...\r\nthe destiny destiny")
     assert main(["build", str(folder), str(tmp_path / "out"), "--percent", "20"]) == 0
     assert main(["search", str(tmp_path / "out" / "index"), "DESTINY"]) == 0
+    assert main(["build", str(folder), str(tmp_path / "out")]) == 1  # existing outputs stay as they are
     printed = capsys.readouterr().out
     assert printed.startswith("Results for DESTINY:\n\nA Night's Dream.txt,2,4\nB, Part 1.txt,0,1\n")
     assert "About 4 results," in printed
