@@ -105,7 +105,9 @@ def write_postings(
     per_file: int = POSTINGS_PER_FILE,
     per_bucket: int | None = None,
 ) -> DataFrame:
-    """Store postings in word-hash bucket folders, each file sorted by word; return the stored table.
+    """Store postings in word-hash bucket folders, each file sorted by word.
+
+    Returns the stored table: the postings columns and their bucket.
 
     ``word_counts`` (word, freq) bounds each word's number of postings.  A word
     with more than ``per_file`` of them gets ``ceil(freq / per_file)`` files,
@@ -121,7 +123,8 @@ def write_postings(
     spread = word_counts.where(F.col("freq") > per_file).select(
         "word", F.ceil(F.col("freq") / F.lit(per_file)).cast("int").alias("__files")
     )
-    n_spread = spread.count()
+    # With no more postings than one file holds, no word can need several files.
+    n_spread = 0 if n_rows <= per_file else spread.count()
     if n_spread == 0:
         part = F.lit(0)
     else:
@@ -143,7 +146,7 @@ def write_postings(
         .parquet(path)
     )
     spark.createDataFrame([(n_buckets,)], "n_buckets bigint").write.parquet(f"{path}/_layout")
-    return spark.read.parquet(path).select(*POSTING_COLUMNS)
+    return spark.read.parquet(path)
 
 
 def postings_buckets(n_rows: int, per_bucket: int | None = None) -> int:
@@ -214,8 +217,7 @@ def store_parts(compute, out_dir: str) -> StoredIndex:
     parts.stop_words.write.parquet(f"{out_dir}/stop_words")
     stop = spark.read.parquet(f"{out_dir}/stop_words")
     n_postings = parts.vocab.n_tokens - parts.n_stopped_tokens
-    write_postings(parts.postings, f"{out_dir}/postings", n_postings, parts.vocab.word_counts)
-    table = spark.read.parquet(f"{out_dir}/postings")
+    table = write_postings(parts.postings, f"{out_dir}/postings", n_postings, parts.vocab.word_counts)
     return StoredIndex(
         parts.vocab.word_counts,
         stop,
