@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.postings import line_word
 from ..functions.text import tokens_of, unsafe_name_reason
 from ..operators import index as index_ops
 from ..operators import search
@@ -157,14 +158,26 @@ def search_word_in(postings: DataFrame, term: str) -> DataFrame:
     )
 
 
+def lines_of_word(lines: DataFrame, term: str) -> DataFrame:
+    """Stored index lines whose word is ``lower(term)``, before any line is decoded.
+
+    The prefix test is a constant string prefix, which a Parquet scan can use
+    to skip row groups; the exact test on the text before the first tab
+    follows.
+    """
+    word = F.lower(F.lit(term))
+    return lines.where(F.col("line").startswith(F.concat(word, F.lit("\t"))) & (line_word("line") == word))
+
+
 def search_word(spark: SparkSession, tables_dir: str, term: str = DEFAULT_WORD) -> DataFrame:
     """Command-line lookup of one word in the stored text index (index_lines)."""
-    return search_word_in(stored_postings(spark, tables_dir), term)
+    return search_word_in(index_ops.decode_postings(lines_of_word(index_lines(spark, tables_dir), term)), term)
 
 
 def search_word_in_folder(spark: SparkSession, index_folder: str, term: str) -> DataFrame:
     """Command-line lookup of one word in a stored text index folder; a missing folder raises."""
-    return search_word_in(index_ops.decode_postings(read_stored_lines(spark, index_folder)), term)
+    lines = lines_of_word(read_stored_lines(spark, index_folder), term)
+    return search_word_in(index_ops.decode_postings(lines), term)
 
 
 # ------------------------------------------------------------ stored jobs
