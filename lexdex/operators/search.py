@@ -17,6 +17,8 @@ formatting, counting) is done once per distinct word, never once per request.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,17 +40,24 @@ def one_word_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "query", F.when(word != F.lit(""), word).alias("word"))
 
 
-def asked_postings(postings: DataFrame, asked: DataFrame, rows_per_task: int | None) -> tuple[skew.KeyCounts, DataFrame]:
+#: Postings to search: a table, or a function giving the postings of the asked
+#: words (for a source that can cut them down before decoding them).
+PostingsSource = DataFrame | Callable[[skew.KeyCounts], DataFrame]
+
+
+def asked_postings(postings: PostingsSource, asked: DataFrame, rows_per_task: int | None) -> tuple[skew.KeyCounts, DataFrame]:
     """Requests per asked word, and the postings of the asked words only.
 
     Returns (keys, needed): ``keys`` counts the rows of ``asked`` per non-null
     word; ``needed`` holds the postings whose word was asked.
     """
     keys = skew.count_keys(asked, "word", rows_per_task)
+    if callable(postings):
+        return keys, postings(keys)
     return keys, skew.restrict_to_keys(postings, keys)
 
 
-def search_batch(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def search_batch(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """One row per request and matching posting: request_id, word, doc, line_no, pos."""
     asked = one_word_requests(requests).where(F.col("word").isNotNull()).select("request_id", "word")
     keys, needed = asked_postings(postings, asked, rows_per_task)
@@ -56,7 +65,7 @@ def search_batch(postings: DataFrame, requests: DataFrame, rows_per_task: int |
     return hits.select(*HIT_COLUMNS)
 
 
-def hit_summary(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def hit_summary(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, query, n_results, n_docs, found) for every request.
 
     A one-word request's hits are exactly its word's postings, so counts are
@@ -85,7 +94,7 @@ def report_text(query, n_results, block):
     return F.concat(heading, body)
 
 
-def search_reports(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def search_reports(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, n_results, report) for every request.
 
     Each asked word's sorted posting list is formatted once and shared by all
@@ -111,7 +120,7 @@ def multi_word_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", normalized_mode("mode").alias("mode_used"), words.alias("words"))
 
 
-def search_multi_word(postings: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def search_multi_word(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, mode_used, word, doc, line_no, pos) under each request's mode.
 
     The hits are computed once; a window over (request, document) counts the

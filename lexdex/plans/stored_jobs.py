@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.postings import line_word
 from ..functions.text import tokens_of, unsafe_name_reason
 from ..operators import index as index_ops
-from ..operators import search
+from ..operators import search, skew
 from ..operators import stored
 from ..operators.text import corpus_token_positions, token_positions, tokenize
 from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
@@ -130,23 +130,37 @@ def compact_text_index(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ------------------------------------------------------ stored-index search
 
 
-def stored_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return index_ops.decode_postings(index_lines(spark, tables_dir))
+def postings_of_asked_words(lines: DataFrame):
+    """A postings source for search: decodes only the stored lines of the asked words.
+
+    The lines are cut down by the word before their first tab (a broadcast
+    semi-join while the asked words are bounded), so the index is never
+    decoded whole to answer a log of requests.
+    """
+
+    def postings(keys: skew.KeyCounts) -> DataFrame:
+        keyed = lines.withColumn("word", line_word("line"))
+        return index_ops.decode_postings(skew.restrict_to_keys(keyed, keys).drop("word"))
+
+    return postings
 
 
 def search_log_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged one-word request answered from the stored text index."""
-    return search.search_batch(stored_postings(spark, tables_dir), requests(spark, tables_dir))
+    lines = index_lines(spark, tables_dir)
+    return search.search_batch(postings_of_asked_words(lines), requests(spark, tables_dir))
 
 
 def search_log_reports_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The result text of every logged request, answered from the stored index."""
-    return search.search_reports(stored_postings(spark, tables_dir), requests(spark, tables_dir))
+    lines = index_lines(spark, tables_dir)
+    return search.search_reports(postings_of_asked_words(lines), requests(spark, tables_dir))
 
 
 def search_log_multi_word_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-word requests answered from the stored text index under their mode."""
-    return search.search_multi_word(stored_postings(spark, tables_dir), requests(spark, tables_dir))
+    lines = index_lines(spark, tables_dir)
+    return search.search_multi_word(postings_of_asked_words(lines), requests(spark, tables_dir))
 
 
 def search_word_in(postings: DataFrame, term: str) -> DataFrame:
