@@ -22,6 +22,13 @@ them (a change can move a word into or out of it, which changes postings of
 untouched files); the postings are the tokens of current versions minus the
 stop words.  Only files that changed are ever tokenized again.
 
+Every ``COMPACT_EVERY`` batches the state is compacted into
+``compacted/upto=N/attempt=A``: the current version of every path, the
+tokens of current versions only, the summed word counts and the applied
+change ids; (N, A) is then appended to ``compactions``.  Reads take the last
+committed compaction and the committed batches after it, so tokens of
+replaced files stop being read and a read never scans the whole history.
+
 A stopped run resumes cleanly: every read takes only committed attempts, so
 the folders of an attempt that stopped half way are never read, the batch
 is written again under a new attempt, and changes already applied are
@@ -45,6 +52,9 @@ from .build import build_index as store_index
 #: Number of arrival-ordered batches the whole feed is replayed in.
 REPLAY_BATCHES = 4
 
+#: Batches between two compactions of the incremental index's state.
+COMPACT_EVERY = 16
+
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "file_changes").select(
@@ -75,34 +85,70 @@ class InboxIndex:
         self.spark = spark
         self.state_dir = state_dir
         self.percent = percent
+        self._snapshot_cache: tuple[int, str | None, list[tuple[int, str]]] | None = None
 
     # -------------------------------------------------------------- state
 
-    def _committed(self) -> DataFrame | None:
-        """(batch, attempt) of every committed batch: one small row per batch."""
+    def _snapshot(self) -> tuple[int, str | None, list[tuple[int, str]]]:
+        """(last compaction, its attempt, committed (batch, attempt) pairs), read once until the next commit.
+
+        The pairs are one small row per batch, read from the partition folders
+        of ``applied`` alone.
+        """
+        if self._snapshot_cache is None:
+            base, attempt = self.last_compaction()
+            try:
+                applied = self.spark.read.parquet(f"{self.state_dir}/applied")
+                pairs = [(int(r["batch"]), r["attempt"]) for r in applied.select("batch", "attempt").distinct().collect()]
+            except AnalysisException:
+                pairs = []
+            self._snapshot_cache = (base, attempt, pairs)
+        return self._snapshot_cache
+
+    def last_compaction(self) -> tuple[int, str | None]:
+        """(batch, attempt) of the last committed compaction; (-1, None) if none."""
         try:
-            applied = self.spark.read.parquet(f"{self.state_dir}/applied")
+            done = self.spark.read.parquet(f"{self.state_dir}/compactions")
         except AnalysisException:
-            return None
-        return applied.select("batch", "attempt").distinct()
+            return -1, None
+        row = done.orderBy(F.col("upto").desc(), F.col("attempt")).limit(1).first()
+        return (-1, None) if row is None else (int(row["upto"]), row["attempt"])
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        committed = self._committed()
-        if committed is None:
-            return self.spark.createDataFrame([], schema)
-        try:
+        """A part of the state: the last compaction's and the committed batches' after it."""
+        base, attempt, pairs = self._snapshot()
+        out = None
+        if base >= 0:
+            out = self.spark.read.parquet(f"{self.state_dir}/compacted/upto={base}/attempt={attempt}/{part}")
+        # Attempt ids are unique, and compaction keeps this list to a few batches:
+        # a partition filter on them reads only committed folders.
+        attempts = [a for b, a in pairs if b > base]
+        if attempts:
             df = self.spark.read.parquet(f"{self.state_dir}/{part}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.join(F.broadcast(committed), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+            later = df.where((F.col("batch") > base) & F.col("attempt").isin(attempts)).drop("batch", "attempt")
+            out = later if out is None else out.unionByName(later)
+        return self.spark.createDataFrame([], schema) if out is None else out
+
+    def compact(self, upto: int) -> None:
+        """Write the state as of committed batch ``upto`` in compact form, then commit it."""
+        root, attempt = self.state_dir, new_attempt()
+        where = f"{root}/compacted/upto={upto}/attempt={attempt}"
+        versions = self.current_versions()
+        live = versions.where(F.col("op") == "put").select(F.col("path").alias("doc"), "change_id")
+        tokens = self._read("tokens", "word string, doc string, line_no bigint, pos bigint, change_id bigint")
+        versions.write.parquet(f"{where}/versions")
+        tokens.join(live, ["doc", "change_id"], "left_semi").write.parquet(f"{where}/tokens")
+        self._word_deltas().write.parquet(f"{where}/deltas")
+        self.applied_changes().distinct().write.parquet(f"{where}/applied")
+        self.spark.createDataFrame([(upto, attempt)], "upto bigint, attempt string").write.mode("append").parquet(
+            f"{root}/compactions"
+        )
+        self._snapshot_cache = None
 
     def last_batch(self) -> int:
         """Number of the last committed batch, -1 before the first."""
-        committed = self._committed()
-        if committed is None:
-            return -1
-        row = committed.agg(F.max("batch")).first()
-        return -1 if row[0] is None else int(row[0])
+        pairs = self._snapshot()[2]
+        return max((b for b, _ in pairs), default=-1)
 
     def applied_changes(self) -> DataFrame:
         return self._read("applied", "change_id bigint")
@@ -147,18 +193,25 @@ class InboxIndex:
         winners.select("path", "changed_at", "change_id", "op").write.parquet(f"{root}/versions/{where}")
         deltas.write.parquet(f"{root}/deltas/{where}")
         fresh.select("change_id").distinct().write.parquet(f"{root}/applied/{where}")
+        self._snapshot_cache = None
         self._store_stop_list(where)
+        if (batch + 1) % COMPACT_EVERY == 0:
+            self.compact(batch)
         return winners.count()
 
     # -------------------------------------------------------------- read
 
-    def vocabulary(self) -> Vocabulary:
-        counts = (
+    def _word_deltas(self) -> DataFrame:
+        """(word, delta): the summed count changes of all committed batches, nonzero only."""
+        return (
             self._read("deltas", "word string, delta bigint")
             .groupBy("word")
-            .agg(F.sum("delta").alias("freq"))
-            .where(F.col("freq") > 0)
+            .agg(F.sum("delta").cast("bigint").alias("delta"))
+            .where(F.col("delta") != 0)
         )
+
+    def vocabulary(self) -> Vocabulary:
+        counts = self._word_deltas().where(F.col("delta") > 0).select("word", F.col("delta").alias("freq"))
         return Vocabulary.of(counts)
 
     def _store_stop_list(self, where: str) -> None:

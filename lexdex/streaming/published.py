@@ -32,6 +32,9 @@ from ..session import new_attempt
 #: Batches between two compactions of a published table.
 COMPACT_EVERY = 16
 
+#: Most committed attempts named in a partition filter; beyond it they are joined.
+MAX_LISTED_ATTEMPTS = 1_000
+
 #: How the rows of one key combine across batches.
 COMBINE_MODES = ("latest", "max", "sum")
 
@@ -75,11 +78,14 @@ class CommittedBatches:
         if upto is not None:
             wanted = wanted.where(F.col("batch_id") <= upto)
             stored = stored.where(F.col("batch_id") <= upto)
-        # One commit row per batch: a small table.
-        committed = stored.withColumn("batch_id", F.col("batch_id").cast("bigint")).join(
-            F.broadcast(wanted.select("batch_id", "attempt").distinct()), ["batch_id", "attempt"], "left_semi"
-        )
-        return committed.drop("attempt")
+        attempts = [r["attempt"] for r in wanted.select("attempt").distinct().collect()]
+        if len(attempts) <= MAX_LISTED_ATTEMPTS:
+            # Attempt ids are unique: a partition filter reads only committed folders.
+            committed = stored.where(F.col("attempt").isin(attempts))
+        else:
+            # One commit row per batch: a small table, broadcast.
+            committed = stored.join(F.broadcast(wanted.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
+        return committed.withColumn("batch_id", F.col("batch_id").cast("bigint")).drop("attempt")
 
 
 class PublishedTable:

@@ -165,3 +165,18 @@ def test_compaction_of_a_summed_table_is_idempotent(spark, tmp_path):
     # A replayed batch that was committed before is skipped.
     table.write_batch(spark.createDataFrame([("a", 100)], "k string, n bigint"), 2)
     assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5), ("b", 2), ("c", 1)]
+
+
+def test_compacted_incremental_index_equals_rebuild(spark, tmp_path, monkeypatch):
+    from lexdex.plans import inbox_jobs
+
+    monkeypatch.setattr(inbox_jobs, "COMPACT_EVERY", 2)
+    index = InboxIndex(spark, str(tmp_path / "state"))
+    seen = []
+    for batch in BATCHES + BATCHES[:1]:
+        seen += batch
+        index.apply(spark.createDataFrame(batch, SCHEMA))
+        got = sorted(tuple(r) for r in index.postings().collect())
+        assert got == full_rebuild(spark, spark.createDataFrame(seen, SCHEMA))
+    # Five batches (0 to 4) with compaction every two: the last one follows batch 3.
+    assert index.last_compaction()[0] == 3
