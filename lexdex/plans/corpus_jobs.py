@@ -19,7 +19,7 @@ from ..operators.text import tokenize as cut_tokens
 from ..operators.vocabulary import Vocabulary, most_frequent, word_count
 from ..operators import vocabulary as vocab_ops
 from ..plans.build import build_index as store_index
-from ..plans.build import index_parts
+from ..plans.build import index_parts, index_parts_of
 from ..session import work_dir
 from ..sources import tables
 
@@ -115,6 +115,21 @@ def postings(spark: SparkSession, tables_dir: str, percent: int = 1, name_by: st
     return index_parts(corpus(spark, tables_dir, name_by).select("doc", "text"), percent).postings
 
 
+def postings_of_term(spark: SparkSession, tables_dir: str, term: str, percent: int = 1) -> DataFrame:
+    """Postings of the listing that can hold ``lower(term)``, as a plan.
+
+    Word counts and the stop list still come from every document.  The
+    positions pass only splits and tokenizes documents whose lower-cased text
+    contains the word: a token is a piece of its lower-cased line, and a line
+    lower-cases the same alone as inside its text, because line ends are not
+    letters.
+    """
+    docs = corpus(spark, tables_dir).select("doc", "text")
+    word = F.lower(F.lit(term))
+    holding = docs.where((word != F.lit("")) & (F.instr(F.lower("text"), word) > 0))
+    return index_parts_of(cut_tokens(docs, keep=()), corpus_token_positions(holding, keep=("doc",)), percent).postings
+
+
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per indexed word with its sorted posting list: word, postings, n_postings."""
     return nest_postings(postings(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import search
 from ..session import work_dir
 from ..sources import tables
-from .corpus_jobs import postings
+from .corpus_jobs import postings, postings_of_term
 
 #: Term looked up by :func:`search_term` when none is given.
 DEFAULT_TERM = "Graisfourn"
@@ -24,7 +24,7 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_term(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Every location of one word in the index of the text files, ignoring the word's case."""
-    return search.search_term(postings(spark, tables_dir), term)
+    return search.search_term(postings_of_term(spark, tables_dir, term), term)
 
 
 def search_log_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

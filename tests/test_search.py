@@ -128,3 +128,18 @@ def test_hot_words_per_day_match_a_brute_force_count(spark, monkeypatch):
         top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
         expected += [(str(day), i + 1, w, n, round(n / len(todays), 9)) for i, (w, n) in enumerate(top)]
     assert got == sorted(expected)
+
+
+def test_term_search_on_documents_holding_it_equals_search_on_all_postings(spark):
+    from compare import data_dir
+    from pyspark.sql import functions as F
+
+    from lexdex.plans import corpus_jobs, search_jobs
+
+    tables_dir = data_dir("odd")
+    everything = corpus_jobs.postings(spark, tables_dir)
+    words = [r.word for r in everything.select("word").distinct().orderBy(F.length("word").desc(), "word").limit(3).collect()]
+    words += [r.word for r in everything.where(~F.col("word").rlike("^[a-z0-9]+$")).select("word").distinct().limit(3).collect()]
+    for term in words + [w.upper() for w in words] + ["", " " + words[0], "ΟΔΟΣ", "İ"]:
+        got = sorted(tuple(r) for r in search_jobs.search_term(spark, tables_dir, term).collect())
+        assert got == sorted(tuple(r) for r in search.search_term(everything, term).collect()), term
