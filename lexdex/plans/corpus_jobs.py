@@ -7,7 +7,7 @@ session's shared work folder (see :mod:`lexdex.session`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import has_text, lines_of, unsafe_name_reason
@@ -136,14 +136,28 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def largest_posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 longest posting lists: rank, word, n_postings, n_docs."""
-    sizes = posting_list_sizes(postings(spark, tables_dir))
-    order = [F.col("n_postings").desc(), F.col("word").asc()]
-    top = sizes.orderBy(*order).limit(LARGEST_LISTS)
-    # At most 100 rows: numbering them in one task is bounded.
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "word",
-        F.col("n_postings").cast("bigint"), F.col("n_docs").cast("bigint"),
+    """The 100 longest posting lists: rank, word, n_postings, n_docs.
+
+    Stop words are removed whole, so an indexed word's posting count is its
+    frequency, and the longest lists are the words ranked just after the stop
+    list.  They come from the word counts; only their own postings are read
+    again, to count their documents, so no table of all posting lists is built.
+    """
+    docs = corpus(spark, tables_dir).select("doc", "text")
+    parts = index_parts(docs, 1)
+    k = parts.stop_count
+    top = most_frequent(parts.vocab.word_counts, k + LARGEST_LISTS, parts.vocab.vocab_size).where(F.col("rank") > k)
+    # At most LARGEST_LISTS words: both sides of these joins are bounded.
+    n_docs = (
+        parts.postings.join(F.broadcast(top.select("word")), "word", "left_semi")
+        .groupBy("word")
+        .agg(F.countDistinct("doc").alias("n_docs"))
+    )
+    return top.join(F.broadcast(n_docs), "word").select(
+        (F.col("rank") - F.lit(k)).cast("bigint").alias("rank"),
+        "word",
+        F.col("freq").cast("bigint").alias("n_postings"),
+        F.col("n_docs").cast("bigint"),
     )
 
 
