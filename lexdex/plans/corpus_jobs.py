@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from ..functions.text import has_text, lines_of, unsafe_name_reason
 from ..operators import approx
 from ..operators.index import inverted_index as nest_postings
-from ..operators.index import MAX_BROADCAST_STOP_WORDS, posting_list_sizes
+from ..operators.index import MAX_BROADCAST_STOP_WORDS, remove_words
 from ..operators.text import corpus_token_positions, number_lines as split_lines, token_positions as locate_tokens
 from ..operators.text import tokenize as cut_tokens
-from ..operators.vocabulary import Vocabulary, most_frequent, word_count
+from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
 from ..operators import vocabulary as vocab_ops
 from ..plans.build import build_index as store_index
 from ..plans.build import index_parts, index_parts_of
@@ -278,5 +278,13 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_posting_list_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate quantiles of posting-list length (exact maximum)."""
-    return approx.length_quantiles(posting_list_sizes(postings(spark, tables_dir)).select("n_postings"))
+    """Approximate quantiles of posting-list length (exact maximum).
+
+    Stop words are removed whole, so an indexed word's posting-list length is
+    its frequency: the lengths are the word counts without the stop list, and
+    no posting is built or counted.
+    """
+    vocab = vocabulary(spark, tables_dir)
+    k = stop_count(vocab.vocab_size, 1)
+    lengths = remove_words(vocab.word_counts, vocab.stop_words(1), k)
+    return approx.length_quantiles(lengths.select(F.col("freq").alias("n_postings")))
