@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.text import has_text, lines_of, unsafe_name_reason
 from ..operators import approx
 from ..operators.index import inverted_index as nest_postings
-from ..operators.index import MAX_BROADCAST_STOP_WORDS, remove_words
+from ..operators import skew
+from ..operators.index import MAX_BROADCAST_STOP_WORDS, remove_stop_words, remove_words
 from ..operators.text import corpus_token_positions, number_lines as split_lines, token_positions as locate_tokens
 from ..operators.text import tokenize as cut_tokens
 from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
@@ -115,6 +116,26 @@ def postings(spark: SparkSession, tables_dir: str, percent: int = 1, name_by: st
     return index_parts(corpus(spark, tables_dir, name_by).select("doc", "text"), percent).postings
 
 
+def occurrences_of_asked_words(spark: SparkSession, tables_dir: str, percent: int = 1):
+    """A postings source for hit counts: (word, doc) of every indexed occurrence of the asked words.
+
+    Counting hits and documents needs neither line numbers nor positions, so
+    the occurrences come from the whole-text tokenizer (the word-count pass),
+    cut down to the asked words map-side and stripped of stop words; no text
+    is split into lines.
+    """
+    docs = corpus(spark, tables_dir).select("doc", "text")
+    vocab = Vocabulary.of(word_count(cut_tokens(docs, keep=())))
+    k = stop_count(vocab.vocab_size, percent)
+    stop = vocab.stop_words(percent)
+
+    def occurrences(keys: skew.KeyCounts) -> DataFrame:
+        asked = skew.restrict_to_keys(cut_tokens(docs, keep=("doc",)), keys)
+        return remove_stop_words(asked, stop, k)
+
+    return occurrences
+
+
 def postings_of_term(spark: SparkSession, tables_dir: str, term: str, percent: int = 1) -> DataFrame:
     """Postings of the listing that can hold ``lower(term)``, as a plan.
 

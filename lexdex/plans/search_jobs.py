@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import search
 from ..session import work_dir
 from ..sources import tables
-from .corpus_jobs import postings, postings_of_term
+from .corpus_jobs import occurrences_of_asked_words, postings, postings_of_term
 
 #: Term looked up by :func:`search_term` when none is given.
 DEFAULT_TERM = "Graisfourn"
@@ -37,7 +37,7 @@ def search_log_hits(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def search_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: hits, documents hit and whether anything was found."""
-    return search.hit_summary(postings(spark, tables_dir), requests(spark, tables_dir))
+    return search.hit_summary(occurrences_of_asked_words(spark, tables_dir), requests(spark, tables_dir))
 
 
 def search_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,5 +67,5 @@ def search_log_hot_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zero_result_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query texts (case-folded) that found nothing, with request and session counts."""
     reqs = requests(spark, tables_dir)
-    summary = search.hit_summary(postings(spark, tables_dir), reqs)
+    summary = search.hit_summary(occurrences_of_asked_words(spark, tables_dir), reqs)
     return search.zero_result_queries(summary, reqs)
