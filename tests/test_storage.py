@@ -200,3 +200,16 @@ def test_stored_index_lookup_prunes_to_one_bucket(spark, tmp_path, small_corpus,
         )
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word," in plan
+
+
+def test_folder_readers_keep_file_names_exactly(spark, tmp_path):
+    from lexdex.sources.text_folders import read_text_folder_lines
+
+    names = ["a b.txt", "c+d.txt", "e%41f.txt", "ü ñ.txt", "x;y,z.txt", "q'uote #1.txt"]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text("hello world\nline two\n")
+    assert sorted(r.doc for r in read_text_folder(spark, str(folder)).collect()) == sorted(names)
+    assert sorted({r.doc for r in read_text_folder_lines(spark, str(folder)).collect()}) == sorted(names)
+    assert sorted({r.part_file for r in read_stored_lines(spark, str(folder)).collect()}) == sorted(names)
