@@ -49,6 +49,17 @@ def lines_of(text) -> Column:
     return F.split(trimmed, LINE_END_PATTERN, -1)
 
 
+def line_count(text) -> Column:
+    """Number of lines of a text, without building them: 0 for null or empty text.
+
+    Each line end closes a line, and a last line without one counts too.
+    """
+    c = col_(text)
+    ends = F.regexp_count(c, F.lit(LINE_END_PATTERN))
+    open_last = F.when(c.rlike(FINAL_LINE_END_PATTERN), F.lit(0)).otherwise(F.lit(1))
+    return F.when(has_text(c), ends + open_last).otherwise(F.lit(0)).cast("bigint")
+
+
 def has_text(text) -> Column:
     """True for a text that has at least one line (not null, not empty)."""
     return col_(text).isNotNull() & (col_(text) != F.lit(""))

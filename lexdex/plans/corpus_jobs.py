@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import has_text, lines_of, unsafe_name_reason
+from ..functions.text import line_count, unsafe_name_reason
 from ..operators import approx
 from ..operators.index import inverted_index as nest_postings
 from ..operators import skew
@@ -187,7 +187,7 @@ def corpus_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus(spark, tables_dir)
     totals = docs.agg(
         F.count(F.lit(1)).alias("n_documents"),
-        F.sum(F.when(has_text("text"), F.size(lines_of("text"))).otherwise(0)).alias("n_lines"),
+        F.sum(line_count("text")).alias("n_lines"),
     ).first()
     parts = index_parts(docs.select("doc", "text"), 1)
     vocab, k = parts.vocab, parts.stop_count

@@ -95,3 +95,16 @@ def test_stop_count_is_integer_arithmetic():
     assert stop_count(7, 100) == 7
     with pytest.raises(ValueError):
         stop_count(10, 101)
+
+
+def test_line_count_equals_numbered_lines(spark):
+    from lexdex.functions.text import line_count
+    from lexdex.operators.text import number_lines
+
+    texts = ["", None, "a", "a\n", "a\n\n", "\r\n", "a\r\r\n", "a\rb\nc\r\n", "\n\n\n", "x\r", "last line open"]
+    docs = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "doc string, text string")
+    counted = {r.doc: r.n for r in docs.select("doc", line_count("text").alias("n")).collect()}
+    numbered = {}
+    for r in number_lines(docs, keep=("doc",)).collect():
+        numbered[r.doc] = numbered.get(r.doc, 0) + 1
+    assert counted == {f"d{i}": numbered.get(f"d{i}", 0) for i in range(len(texts))}
