@@ -135,11 +135,17 @@ def search_multi_word(postings: PostingsSource, requests: DataFrame, rows_per_ta
     in_doc = Window.partitionBy("request_id", "doc")
     found = hits.withColumn("n_found", F.size(F.collect_set("word").over(in_doc)))
     kept = found.where((F.col("mode_used") == "any") | (F.col("n_found") == F.col("n_words")))
-    return kept.select("request_id", "mode_used", "word", "doc", "line_no", "pos")
+    # A source of bare occurrences (word, doc) gives hits without coordinates.
+    coordinates = [c for c in ("line_no", "pos") if c in hits.columns]
+    return kept.select("request_id", "mode_used", "word", "doc", *coordinates)
 
 
-def multi_word_summary(postings: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, mode_used, n_words, n_results, n_docs, found) for every request."""
+def multi_word_summary(postings: PostingsSource, requests: DataFrame) -> DataFrame:
+    """(request_id, mode_used, n_words, n_results, n_docs, found) for every request.
+
+    Only hits and documents are counted, so ``postings`` may be a source of
+    bare occurrences (word, doc).
+    """
     base = multi_word_requests(requests).select("request_id", "mode_used", F.size("words").cast("bigint").alias("n_words"))
     counts = (
         search_multi_word(postings, requests)

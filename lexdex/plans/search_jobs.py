@@ -52,7 +52,7 @@ def search_log_multi_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_log_multi_word_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: query words, multi-word hits, documents hit, found."""
-    return search.multi_word_summary(postings(spark, tables_dir), requests(spark, tables_dir))
+    return search.multi_word_summary(occurrences_of_asked_words(spark, tables_dir), requests(spark, tables_dir))
 
 
 def search_log_hot_words(spark: SparkSession, tables_dir: str) -> DataFrame:
