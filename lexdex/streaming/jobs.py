@@ -4,13 +4,13 @@ Each job reads an input table as a stream of files, keeps its progress and
 state in a streaming checkpoint, and publishes after every micro-batch.
 
 Publishing is append-only and idempotent (:mod:`lexdex.streaming.published`):
-``foreachBatch`` writes the rows the batch changed under its batch id
-(overwriting that one folder, so a replayed batch rewrites the same data),
-every few batches the table is compacted, and a reader combines the last
-compaction with the batches after it.  No batch rewrites the whole table,
-and a restart from the checkpoint neither loses nor double-counts input:
-state and offsets are committed together by the engine, and a re-run batch
-replaces its own output.
+``foreachBatch`` writes the rows the batch changed into a folder of its own
+attempt and commits it with an appended row, every few batches the table is
+compacted, and a reader combines the last compaction with the committed
+batches after it.  Nothing is overwritten or removed, and a restart from
+the checkpoint neither loses nor double-counts input: state and offsets are
+committed together by the engine, and a replay of a batch whose output was
+already committed is skipped.
 
 Repeated deliveries (a file listed twice, a block or a request sent again in
 a later batch) are removed by streaming ``dropDuplicates`` on the natural
