@@ -180,3 +180,16 @@ def test_compacted_incremental_index_equals_rebuild(spark, tmp_path, monkeypatch
         assert got == full_rebuild(spark, spark.createDataFrame(seen, SCHEMA))
     # Five batches (0 to 4) with compaction every two: the last one follows batch 3.
     assert index.last_compaction()[0] == 3
+
+
+def test_committed_batches_joined_when_too_many_to_list(spark, tmp_path, monkeypatch):
+    from lexdex.streaming import published
+
+    table = published.PublishedTable(spark, str(tmp_path / "p"), ["k"], ["n"], "sum", "k string, n bigint")
+    for i in range(4):
+        table.write_batch(spark.createDataFrame([("a", i), (f"b{i}", 1)], "k string, n bigint"), i)
+    listed = sorted(tuple(r) for r in table.current().collect())
+    monkeypatch.setattr(published, "MAX_LISTED_ATTEMPTS", 0)
+    assert sorted(tuple(r) for r in table.current().collect()) == listed == [
+        ("a", 6), ("b0", 1), ("b1", 1), ("b2", 1), ("b3", 1)
+    ]
