@@ -85,25 +85,28 @@ class InboxIndex:
         self.spark = spark
         self.state_dir = state_dir
         self.percent = percent
-        self._snapshot_cache: tuple[int, str | None, list[tuple[int, str]]] | None = None
+        self._snapshot_cache: tuple[int, str | None, list[tuple[int, str]], int] | None = None
 
     # -------------------------------------------------------------- state
 
     def _snapshot(self) -> tuple[int, str | None, list[tuple[int, str]]]:
-        """(last compaction, its attempt, committed (batch, attempt) pairs), read once until the next commit.
+        """(last compaction, its attempt, committed (batch, attempt) pairs after it), read once until the next commit.
 
         The pairs are one small row per batch, read from the partition folders
-        of ``applied`` alone.
+        of ``applied`` alone; the number of the last committed batch is kept
+        beside them.
         """
         if self._snapshot_cache is None:
             base, attempt = self.last_compaction()
             try:
-                applied = self.spark.read.parquet(f"{self.state_dir}/applied")
-                pairs = [(int(r["batch"]), r["attempt"]) for r in applied.select("batch", "attempt").distinct().collect()]
+                applied = self.spark.read.parquet(f"{self.state_dir}/applied").select("batch", "attempt")
+                last = applied.agg(F.max("batch")).first()[0]
+                # Only batches after the last compaction are read: at most COMPACT_EVERY of them.
+                pairs = [(int(r["batch"]), r["attempt"]) for r in applied.where(F.col("batch") > base).distinct().collect()]
             except AnalysisException:
-                pairs = []
-            self._snapshot_cache = (base, attempt, pairs)
-        return self._snapshot_cache
+                last, pairs = None, []
+            self._snapshot_cache = (base, attempt, pairs, -1 if last is None else int(last))
+        return self._snapshot_cache[:3]
 
     def last_compaction(self) -> tuple[int, str | None]:
         """(batch, attempt) of the last committed compaction; (-1, None) if none."""
@@ -147,8 +150,8 @@ class InboxIndex:
 
     def last_batch(self) -> int:
         """Number of the last committed batch, -1 before the first."""
-        pairs = self._snapshot()[2]
-        return max((b for b, _ in pairs), default=-1)
+        self._snapshot()
+        return self._snapshot_cache[3]
 
     def applied_changes(self) -> DataFrame:
         return self._read("applied", "change_id bigint")

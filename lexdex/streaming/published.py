@@ -78,7 +78,8 @@ class CommittedBatches:
         if upto is not None:
             wanted = wanted.where(F.col("batch_id") <= upto)
             stored = stored.where(F.col("batch_id") <= upto)
-        attempts = [r["attempt"] for r in wanted.select("attempt").distinct().collect()]
+        # At most MAX_LISTED_ATTEMPTS + 1 ids reach the driver.
+        attempts = [r["attempt"] for r in wanted.select("attempt").distinct().limit(MAX_LISTED_ATTEMPTS + 1).collect()]
         if len(attempts) <= MAX_LISTED_ATTEMPTS:
             # Attempt ids are unique: a partition filter reads only committed folders.
             committed = stored.where(F.col("attempt").isin(attempts))
