@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
                 raise
             print(f"{args.output_folder} already holds outputs; choose a new output folder", file=sys.stderr)
             return 1
-        for row in withheld.collect():
+        for row in withheld.toLocalIterator():
             print(f"withheld {row.doc!r}: name holds a {row.reason}", file=sys.stderr)
     else:
         print(search_word_in_folder(spark, args.index_folder, args.word).first()["report"])
