@@ -40,3 +40,19 @@ def test_word_counts_aggregate_before_the_shuffle(spark):
 def test_corpus_scan_reads_only_needed_columns(spark):
     plan = plan_of(corpus_jobs.corpus(spark, data_dir("sf0.001")).select("doc", "text"))
     assert "modified_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_hit_counts_never_split_texts_into_lines(spark):
+    d = data_dir("sf0.001")
+    for df in [search_jobs.search_log_summary(spark, d), search_jobs.search_log_multi_word_summary(spark, d)]:
+        plan = plan_of(df)
+        assert "posexplode" not in plan and "LeftSemi" in plan, plan
+
+
+def test_stored_postings_lookup_reads_one_bucket(spark, tmp_path):
+    from lexdex.plans.build import build_index
+
+    docs = corpus_jobs.corpus(spark, data_dir("sf0.001")).select("doc", "text")
+    stored_index = build_index(docs, str(tmp_path / "b"), 1)
+    plan = plan_of(stored_index.lookup("Apache"))
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word,apache)" in plan
