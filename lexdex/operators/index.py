@@ -87,10 +87,9 @@ def exportable(postings: DataFrame) -> DataFrame:
 
 
 def _split_stored_index(lines: DataFrame) -> DataFrame:
-    """part_file, line_no, line, tabbed, word, value, pieces (distinct nonempty ';'-pieces)."""
+    """part_file, line_no (when ``lines`` has them), line, tabbed, word, value, pieces (distinct nonempty ';'-pieces)."""
     return lines.select(
-        "part_file",
-        "line_no",
+        *[c for c in ("part_file", "line_no") if c in lines.columns],
         "line",
         has_tab("line").alias("tabbed"),
         line_word("line").alias("word"),
@@ -101,7 +100,7 @@ def _split_stored_index(lines: DataFrame) -> DataFrame:
 
 
 def decode_postings(lines: DataFrame) -> DataFrame:
-    """Distinct typed postings of stored index lines (part_file, line_no, line).
+    """Distinct typed postings of stored index lines (a ``line`` column; numbers are not needed).
 
     Lines without a tab, lines without a nonempty piece and malformed pieces
     give no postings (see :func:`index_rejects`).  A word stored on several

@@ -23,7 +23,7 @@ from ..operators.text import corpus_token_positions, token_positions, tokenize
 from ..operators.vocabulary import Vocabulary, most_frequent, stop_count, word_count
 from ..session import checkpointed, work_dir
 from ..sources import tables
-from ..sources.text_folders import read_stored_lines, read_text_folder, read_text_folder_lines, write_lines
+from ..sources.text_folders import read_stored_lines, read_stored_text, read_text_folder, read_text_folder_lines, write_lines
 from .build import index_parts, index_parts_of
 from .corpus_jobs import corpus
 from .search_jobs import requests
@@ -120,7 +120,7 @@ def compact_text_index(spark: SparkSession, tables_dir: str, out_dir: str | None
     compact = index_ops.compact_text_index(index_ops.decode_postings(lines))
     write_lines(compact, F.concat_ws("\t", "word", "postings_text"), f"{out}/index", [F.col("word")])
     index_ops.index_rejects(lines).write.parquet(f"{out}/rejects")
-    stored_index = read_stored_lines(spark, f"{out}/index")
+    stored_index = read_stored_text(spark, f"{out}/index")
     return stored_index.select(
         F.substring_index("line", "\t", 1).alias("word"),
         F.substring_index("line", "\t", -1).alias("postings_text"),
@@ -190,7 +190,7 @@ def search_word(spark: SparkSession, tables_dir: str, term: str = DEFAULT_WORD)
 
 def search_word_in_folder(spark: SparkSession, index_folder: str, term: str) -> DataFrame:
     """Command-line lookup of one word in a stored text index folder; a missing folder raises."""
-    lines = lines_of_word(read_stored_lines(spark, index_folder), term)
+    lines = lines_of_word(read_stored_text(spark, index_folder), term)
     return search_word_in(index_ops.decode_postings(lines), term)
 
 
@@ -272,7 +272,7 @@ def full_text_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     write_stop_words(parts.stop_words, f"{out}/stop_words")
     withheld = write_text_index(parts.postings, f"{out}/index")
     withheld.write.parquet(f"{out}/withheld")
-    lines = read_stored_lines(spark, f"{out}/index")
+    lines = read_stored_text(spark, f"{out}/index")
     return lines.select(
         F.substring_index("line", "\t", 1).alias("word"),
         F.substring_index("line", "\t", -1).alias("postings_text"),
