@@ -28,7 +28,7 @@ from .words import mixed, word_hashes
 
 END = np.uint64(0x5DEECE66D1234567)
 #: Words a task counts or looks up at once (about 100 bytes each).
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 700_000
 #: Word pairs that share one file; more data makes more files, not larger ones.
 SHARD_WORDS = 3_000_000
 #: Texts looked at to find very frequent words, whose pairs are spread over all
