@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import with_global_rank
-from ..session import checkpointed
+from ..session import scratch_dir
 from ..sources.tables import read_table
 from .fingerprints import fingerprint_text, fingerprints, likeness
 from .hamming_search import nearest_codes, sign_code
@@ -101,25 +101,25 @@ def _with_next(docs: DataFrame) -> DataFrame:
     ids = with_global_rank(texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), [F.col("doc_id")], docs.count())
     after = ids.select(F.col("doc_id").alias("next_id"), (F.col("rank") - 1).alias("rank"))
     first = after.where("rank = 0").select("next_id", F.lit(ids.count()).cast("long").alias("rank"))
-    follows = ids.join(after.where("rank > 0").union(first), "rank").select("doc_id", "next_id", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
-    begins = texts.withColumnRenamed("doc_id", "next_id").join(follows, "next_id").select("doc_id", "next_id", "n_chars", "taken", F.substring("text", F.lit(1), F.col("taken")).alias("begin"))
+    follows = ids.join(after.where("rank > 0").union(first), "rank").select(F.col("doc_id").alias("id"), "next_id", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
+    begins = texts.join(follows, F.col("doc_id") == F.col("next_id")).select("id", "next_id", "n_chars", "taken", F.substring("text", F.lit(1), F.col("taken")).alias("begin"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.col("taken")).cast("int"))
-    return texts.join(begins, "doc_id").select("doc_id", "next_id", "n_chars", "text", F.concat(kept, "begin").alias("edited"))
+    return texts.join(begins, F.col("doc_id") == F.col("id")).select("doc_id", "next_id", "n_chars", "text", F.concat(kept, "begin").alias("edited"))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited version, and how alike it is to that and to the next document."""
-    edited = _with_next(_table(spark, tables_dir, "documents"))
-    versions = F.explode(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
-    found = fingerprints(edited.select("doc_id", versions.alias("v")).select("doc_id", "v.*"), ["doc_id", "version"])
-    both = checkpointed(found)
-    own = both.where("version = 0").select("doc_id", F.col("vector").alias("own"), F.col("n_pairs").alias("n_own"))
-    changed = both.where("version = 1").select("doc_id", F.col("vector").alias("changed"), F.col("n_pairs").alias("n_changed"))
+    edited = _with_next(_table(spark, tables_dir, "documents")).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+    versions = F.inline(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
+    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    path = scratch_dir(spark, "fingerprints")
+    fingerprints(edited.select(*keys, versions), [*keys, "version"]).write.parquet(path)
+    found = spark.read.parquet(path)
+    own = found.where("version = 0").select(*keys, F.col("vector").alias("own"), F.col("n_pairs").alias("n_own"))
+    changed = found.where("version = 1").select("doc_id", F.col("vector").alias("changed"), F.col("n_pairs").alias("n_changed"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"), F.col("n_own").alias("n_following"))
-    rows = edited.select("doc_id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
     return (
-        rows.join(own, "doc_id")
-        .join(changed, "doc_id")
+        own.join(changed, "doc_id")
         .join(following, "next_id")
         .select(
             "doc_id",
