@@ -36,7 +36,7 @@ SHARD_WORDS = 3_000_000
 SAMPLE_TEXTS = 1000
 
 _PAIR_FILE = ("<u8", "<u4")
-_WORD_FILE = ("<u8", "<i8", "<i8", "<i8", "<i8", "<i8")
+_WORD_FILE = ("<u8", "<i8", "<u4", "<u4", "<u4", "<u4")
 
 
 def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -225,6 +225,8 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "shard"):
+            files = group.filter(group.column("file").is_valid()).select(["shard", "file", "classes"])
+            yield from files.append_column("facts", pa.nulls(files.num_rows, pa.list_(pa.int64()))).to_batches()
             led = group.filter(group.column("counts").is_valid())
             after = group.filter(group.column("before").is_valid())
             one, two = _joined(led, "word", "<u8"), _joined(after, "word", "<u8")
@@ -234,18 +236,18 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
             words, sums, _ = _totals(np.append(one, two), columns)
             n, before = sums[0], sums[4]
             facts = [int(n.sum()), int(np.count_nonzero(n)), int(before.sum()), int(np.count_nonzero(before > 2)), *_classes(before)]
+            file = write_arrays(folder, [words, *[c.astype(kind) for c, kind in zip(sums, _WORD_FILE[1:])]])
             yield pa.record_batch(
-                {"shard": group.column("shard")[:1].combine_chunks(), "file": pa.array([write_arrays(folder, [words, *sums])]), "facts": pa.array([facts], pa.list_(pa.int64()))}
+                {"shard": group.column("shard")[:1].combine_chunks(), "file": pa.array([file]), "classes": pa.nulls(1, pa.list_(pa.int64())), "facts": pa.array([facts], pa.list_(pa.int64()))}
             )
 
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartition(shards, "shard").sortWithinPartitions("shard")
+
     counted = texts.mapInArrow(count, "shard bigint, first binary, second binary, n binary")
-    pairs = checkpointed(
-        counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(store_pairs, "shard bigint, word binary, counts binary, before binary, file string, classes array<bigint>")
-    )
-    stored = pairs.where("file IS NOT NULL").select("shard", "file", "classes").collect()
-    words = checkpointed(
-        pairs.where("file IS NULL").repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(store_words, "shard bigint, file string, facts array<bigint>")
-    ).collect()
+    pairs = by_shard(counted).mapInArrow(store_pairs, "shard bigint, word binary, counts binary, before binary, file string, classes array<bigint>")
+    files = checkpointed(by_shard(pairs).mapInArrow(store_words, "shard bigint, file string, classes array<bigint>, facts array<bigint>")).collect()
+    stored, words = [r for r in files if r["classes"] is not None], [r for r in files if r["facts"] is not None]
     pair_classes = [sum(r["classes"][k] for r in stored) for k in range(4)]
     tokens, vocabulary, followed, often, *word_classes = [sum(r["facts"][k] for r in words) for k in range(8)]
     word_discount = discounts(word_classes)
