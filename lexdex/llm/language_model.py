@@ -27,19 +27,19 @@ from .shared_files import mapped_arrays, write_arrays
 from .words import mixed, word_hashes
 
 END = np.uint64(0x5DEECE66D1234567)
-#: Words a task counts or looks up at once (about 100 bytes each).
-BLOCK_WORDS = 700_000
+#: Words a task looks up at once, and words it counts before it deals the counts out (about 100 bytes each).
+BLOCK_WORDS, COUNTED_WORDS = 700_000, 2_000_000
 #: Word pairs that share one file; more data makes more files, not larger ones.
 SHARD_WORDS = 3_000_000
 #: Texts looked at to find very frequent words, whose pairs are spread over all
 #: files, and to choose the number of files.  Counts don't depend on it.
-SAMPLE_TEXTS = 1000
+SAMPLE_TEXTS = 300
 
 _PAIR_FILE = ("<u8", "<u4")
 _WORD_FILE = ("<u8", "<i8", "<u4", "<u4", "<u4", "<u4")
 
 
-def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sequences(texts: pa.Array, block: int = BLOCK_WORDS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tokens of consecutive texts, each text with an end before and after it, and where each text begins; in blocks of bounded size."""
     held, starts, size = [], [], 0
     for words, bounds in word_hashes(texts):
@@ -48,7 +48,7 @@ def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         held.append(tokens)
         starts.append(bounds[:-1] + np.arange(n) + size)
         size += len(tokens)
-        if size >= BLOCK_WORDS:
+        if size >= block:
             yield np.append(np.concatenate(held), END), np.append(np.concatenate(starts), size)
             held, starts, size = [], [], 0
     if held:
@@ -200,7 +200,7 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, _ in _sequences(batch.column(0)):
+            for tokens, _ in _sequences(batch.column(0), COUNTED_WORDS):
                 a, b = tokens[:-1], tokens[1:]
                 _, (n,), rows = _totals(_pair_keys(a, b), [np.ones(len(a), np.uint32)])
                 rows, n = rows[order := np.argsort(a[rows])], n[order]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of one source whose sizes are added up by one task.
-ADDED_TOGETHER = 100_000
+ADDED_TOGETHER = 10_000
 #: Sum of the whole-number shares that weights are rounded to, if there are fewer than a tenth as many sources.
 SHARES = 1000
 

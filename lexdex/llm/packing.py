@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 
 #: Pieces of one length that are numbered by one task.
-NUMBERED_TOGETHER = 100_000
+NUMBERED_TOGETHER = 20_000
 
 
 def token_pieces(docs: DataFrame, size: int, ids: str = "ids") -> DataFrame:
