@@ -73,7 +73,8 @@ def corpus_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def index_inbox_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the index of the inbox's current files (doc = path)."""
     out = out_dir or work_dir(spark, "index_inbox_snapshot")
-    snapshot = change_ops.corpus_snapshot(change_feed(spark, tables_dir))
+    change_ops.corpus_snapshot(change_feed(spark, tables_dir)).write.parquet(f"{out}/snapshot")
+    snapshot = spark.read.parquet(f"{out}/snapshot")
     docs = tables.spread(snapshot.select(F.col("path").alias("doc"), "text"), "doc")
     return store_index(docs, out, 1).postings
 
@@ -164,8 +165,11 @@ class InboxIndex:
 
     def apply(self, changes: DataFrame) -> int:
         """Apply one batch of changes; return the number of paths whose file changed."""
-        batch = self.last_batch() + 1
         fresh = changes.join(self.applied_changes(), "change_id", "left_anti")
+        if fresh.select("change_id").isEmpty():
+            # A batch is committed by its rows in ``applied``, so one without new changes gets no number.
+            return 0
+        batch = self.last_batch() + 1
         candidates = change_ops.deciding_changes(fresh)
         current = self.current_versions()
         cur = current.select(*[F.col(c).alias(f"cur_{c}") for c in current.columns])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexdex.operators.changes import corpus_snapshot
 from lexdex.plans.build import index_parts
+from lexdex.plans import inbox_jobs
 from lexdex.plans.inbox_jobs import InboxIndex
 from lexdex.streaming import jobs as stream_jobs
 
@@ -57,6 +58,18 @@ def test_reapplying_a_batch_changes_nothing(spark, tmp_path):
     assert counts["beta"] == 5
 
 
+def test_empty_batches_and_compaction_lose_no_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox_jobs, "COMPACT_EVERY", 2)
+    index = InboxIndex(spark, str(tmp_path / "state"))
+    a, b, c = (change(k, f"/in/{k}.txt", "put", f"file {k}", k) for k in (1, 2, 3))
+    seen = []
+    for batch in ([a], [a], [b], [], [c], [c]):
+        seen += batch
+        index.apply(spark.createDataFrame(batch, SCHEMA))
+        got = sorted(tuple(r) for r in index.postings().collect())
+        assert got == full_rebuild(spark, spark.createDataFrame(seen, SCHEMA))
+
+
 def add_file(spark, rows, schema, table_folder, name, scratch):
     """Write rows as one Parquet file named ``name`` inside a table folder."""
     tmp = os.path.join(scratch, name)
