@@ -36,7 +36,7 @@ def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus(spark: SparkSession, tables_dir: str, name_by: str = "file_name") -> DataFrame:
     """(file_id, path, doc, text) with doc = base name (default) or full path."""
     files = listing(spark, tables_dir)
-    files = tables.spread(files, "file_id")
+    files = tables.spread(files, "file_id", scan=tables.read_table(spark, tables_dir, "text_files"))
     return files.select("file_id", "path", F.col(name_by).alias("doc"), "text")
 
 

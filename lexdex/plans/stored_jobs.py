@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.postings import line_word
+from ..functions.postings import line_value, line_word
 from ..functions.text import tokens_of, unsafe_name_reason
 from ..operators import index as index_ops
 from ..operators import search, skew
@@ -120,10 +120,11 @@ def compact_text_index(spark: SparkSession, tables_dir: str, out_dir: str | None
     compact = index_ops.compact_text_index(index_ops.decode_postings(lines))
     write_lines(compact, F.concat_ws("\t", "word", "postings_text"), f"{out}/index", [F.col("word")])
     index_ops.index_rejects(lines).write.parquet(f"{out}/rejects")
-    stored_index = read_stored_text(spark, f"{out}/index")
+    # Document names may hold a tab or a CR, so only LF ends a line and only the first tab ends the word.
+    stored_index = read_stored_text(spark, f"{out}/index", line_end="\n")
     return stored_index.select(
-        F.substring_index("line", "\t", 1).alias("word"),
-        F.substring_index("line", "\t", -1).alias("postings_text"),
+        line_word("line").alias("word"),
+        line_value("line").alias("postings_text"),
     ).withColumn("n_postings", (F.size(F.split("postings_text", ";", -1)) - 1).cast("bigint"))
 
 

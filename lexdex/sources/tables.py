@@ -64,15 +64,16 @@ def drop_copies(df: DataFrame, keys: list[str], max_broadcast: int = MAX_BROADCA
     return df.drop(_ROW_LOCATION).dropDuplicates(keys)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
     """Hash-spread a small input over the cores before heavy per-row work.
 
     A large input already arrives in many scan splits and is left alone; a
     small one (a single Parquet row group, say) would otherwise be tokenized
-    by one task.
+    by one task.  Splits are counted on ``scan``, a plain read of the data that
+    ``df`` comes from; counting them on a plan with shuffles would run it.
     """
     n = default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= n:
+    if (df if scan is None else scan).rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n, *keys)
 

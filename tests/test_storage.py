@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexdex.operators import index as index_ops
 from lexdex.operators import stored
+from lexdex.plans import stored_jobs
 from lexdex.plans.build import build_index, index_parts
 from lexdex.plans.stored_jobs import search_word_in_folder, write_stop_words, write_text_index, write_word_counts
 from lexdex.sources.text_folders import read_stored_lines, read_text_folder
@@ -213,3 +214,28 @@ def test_folder_readers_keep_file_names_exactly(spark, tmp_path):
     assert sorted(r.doc for r in read_text_folder(spark, str(folder)).collect()) == sorted(names)
     assert sorted({r.doc for r in read_text_folder_lines(spark, str(folder)).collect()}) == sorted(names)
     assert sorted({r.part_file for r in read_stored_lines(spark, str(folder)).collect()}) == sorted(names)
+
+
+def test_any_bytes_make_a_corpus_and_both_modes_agree(spark, tmp_path):
+    """Made-up files: Latin-1 text, a byte order mark, and plain text."""
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "latin.txt").write_bytes("caf\u00e9 noir\nbar".encode("latin-1"))
+    (folder / "mark.txt").write_bytes(b"\xef\xbb\xbfthe first word\n")
+    (folder / "plain.txt").write_bytes("the \u00e9clair".encode())
+    found = []
+    for line_mode in (False, True):
+        out = str(tmp_path / f"out{line_mode}")
+        stored_jobs.full_text_run_folder(spark, str(folder), out, line_mode=line_mode)
+        found.append(sorted(r[0] for r in spark.read.text(f"{out}/index").collect()))
+    assert found[0] == found[1]
+    assert "first\tmark.txt,0,2;" in found[0] and any(line.startswith("the\tmark.txt,0,1;") for line in found[0])
+
+
+def test_compacted_index_keeps_tabs_and_returns_in_names(spark, tmp_path):
+    """Made-up stored lines whose document names hold a tab or a carriage return."""
+    lines = [("part-0", 0, "w\ta\tb.txt,1,2;"), ("part-0", 1, "w\tc\rd.txt,3,4;")]
+    table = tmp_path / "index_lines.parquet"
+    spark.createDataFrame(lines, "part_file string, line_no bigint, line string").write.parquet(str(table))
+    rows = stored_jobs.compact_text_index(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in rows] == [("w", "a\tb.txt,1,2;c\rd.txt,3,4;", 2)]
