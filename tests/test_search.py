@@ -49,22 +49,22 @@ def test_search_term_ignores_case_only(postings):
     assert search.search_term(postings, "").count() == 0
 
 
-def test_published_example_report(spark):
-    # The published example's four hits, loaded as an index entry.
+def test_report_lists_hits_in_order(spark):
+    # Made-up titles and places.
     rows = [
-        ("destiny", "The Tragedy of Coriolanus.txt", 2438, 3),
-        ("destiny", "A Midsummer Night's Dream.txt", 562, 7),
-        ("destiny", "As You Like It.txt", 2696, 7),
-        ("destiny", "The Tragedie of Othello the Moore of Venice.txt", 2711, 2),
+        ("lantern", "The Tin Harbour.txt", 812, 3),
+        ("lantern", "A Winter Ferry.txt", 40, 7),
+        ("lantern", "Nine Maps.txt", 1205, 1),
+        ("lantern", "Nine Maps.txt", 96, 2),
     ]
     postings = spark.createDataFrame(rows, "word string, doc string, line_no bigint, pos bigint")
-    row = search_word_in(postings, "destiny").first()
+    row = search_word_in(postings, "lantern").first()
     assert row.report == (
-        "Results for destiny:\n\n"
-        "A Midsummer Night's Dream.txt,562,7\n"
-        "As You Like It.txt,2696,7\n"
-        "The Tragedie of Othello the Moore of Venice.txt,2711,2\n"
-        "The Tragedy of Coriolanus.txt,2438,3\n"
+        "Results for lantern:\n\n"
+        "A Winter Ferry.txt,40,7\n"
+        "Nine Maps.txt,96,2\n"
+        "Nine Maps.txt,1205,1\n"
+        "The Tin Harbour.txt,812,3\n"
         "\nAbout 4 results,"
     )
     assert row.n_results == 4
