@@ -13,7 +13,7 @@ from lexdex.llm.mixing import mix_sources, smoothed_weights
 from lexdex.llm.near_duplicates import without_near_duplicates
 from lexdex.llm.packing import pack, token_pieces
 from lexdex.llm.quality import train_quality
-from lexdex.llm.tokens import token_ids, vocabulary_path
+from lexdex.llm.tokens import vocabulary_path, with_token_ids
 from lexdex.llm.toxicity import train_toxicity
 from lexdex.llm.workers import import_from_here
 from lexdex.session import scratch_dir
@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     import_from_here(spark)
-    tokens = docs.select("doc_id", token_ids(F.col("text"), vocabulary_path(), END_ID).alias("ids"))
+    tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary_path(), END_ID)
     return pack(token_pieces(tokens, SEQUENCE_TOKENS).drop("ids"), SEQUENCE_TOKENS)
 
 

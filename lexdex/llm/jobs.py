@@ -16,7 +16,7 @@ from .mixing import mix_sources, smoothed_weights
 from .near_duplicates import near_duplicate_classes
 from .packing import pack, token_pieces
 from .quality import train_quality
-from .tokens import token_count, token_ids, vocabulary_path
+from .tokens import token_count, vocabulary_path, with_token_ids
 from .toxicity import train_toxicity
 from .url_filter import judge_urls
 from .workers import import_from_here
@@ -53,7 +53,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", token_ids(F.col("text"), vocabulary_path(), END_ID).alias("ids"))
+    docs = with_token_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary_path(), END_ID)
     pieces = token_pieces(docs, SEQUENCE_TOKENS).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, SEQUENCE_TOKENS)
 

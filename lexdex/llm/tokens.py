@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: How the vocabulary splits a text before merging bytes.
@@ -19,6 +21,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: White space in one run that tiktoken's pattern matcher has no stack for.
 LONG_BLANK = 50_000
+#: Texts whose ids are handed over together.
+TEXTS_AT_ONCE = 256
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -49,15 +53,25 @@ def encoded(text: str, path: str) -> list[int]:
     return encoding(path).encode_ordinary(text)
 
 
-def token_ids(text: Column, path: str, end_id: int | None = None) -> Column:
-    """Ids of each text as bytes, four to an id, little-endian, then ``end_id`` if given; null counts as an empty text."""
-    end = array("I", [] if end_id is None else [end_id]).tobytes()
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([array("I", encoded(t.as_py() or "", path)).tobytes() + end for t in texts], pa.binary())
+def with_token_ids(docs: DataFrame, path: str, end_id: int | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` in place of the text: four bytes to an id, little-endian, then ``end_id`` if given.
 
-    return encode(text)
+    A null text counts as empty; a column named ``ids`` is replaced.  Ids leave
+    the workers a few texts at a time, as they take more room than the texts.
+    """
+    end = array("I", [] if end_id is None else [end_id]).tobytes()
+    rest = docs.drop(text, "ids")
+    names = rest.columns
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                ids = [array("I", encoded(t.as_py() or "", path)).tobytes() + end for t in part.column(text)]
+                yield pa.record_batch([*[part.column(c) for c in names], pa.array(ids, pa.binary())], [*names, "ids"])
+
+    schema = StructType([*rest.schema.fields, StructField("ids", BinaryType())])
+    return docs.select(*names, text).mapInArrow(encode, schema)
 
 
 def token_count(text: Column, path: str) -> Column:

@@ -3,17 +3,16 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexdex.llm.length_histogram import length_histogram, length_quantile, tokens_within
 from lexdex.llm.packing import pack, plan_sequences, token_pieces
-from lexdex.llm.tokens import token_ids, vocabulary_path
+from lexdex.llm.tokens import vocabulary_path, with_token_ids
 
 
 def test_pieces_hold_the_ids_of_whole_texts(odd_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = odd_docs.withColumn("ids", token_ids(F.col("text"), vocabulary_path(), 0))
+    ids = with_token_ids(odd_docs, vocabulary_path(), 0)
     rows = pack(token_pieces(ids, 64), 64).collect()
     texts, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
