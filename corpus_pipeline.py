@@ -24,14 +24,14 @@ END_ID = 0
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that are toxic with a probability of one half or more; null texts stay."""
+    """Leave out documents that are toxic with a probability above one half; without labels, all stay."""
     import_from_here(spark)
     model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(model.score(F.col("text")) < 0.5)
+    return docs.where(model.score(F.col("text")) <= 0.5)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that are good with a probability below one half."""
+    """Leave out documents that are good with a probability below one half; without labels, all stay."""
     import_from_here(spark)
     model = train_quality(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= 0.5)
