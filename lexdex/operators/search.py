@@ -9,8 +9,8 @@ every query word.
 
 Every job first counts requests per asked word (a partial aggregate).  The
 postings are then cut down to the asked words map-side, before any shuffle,
-so the join never moves the postings of words nobody asked for.  A hot query
-word (one word asked in a large share of requests) is salted across several
+so the join never moves the postings of words nobody asked for.  A word whose
+requests and postings together make very many hits is split across several
 tasks (:mod:`lexdex.operators.skew`), and per-word work (posting-list
 formatting, counting) is done once per distinct word, never once per request.
 """
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.postings import posting, report_lines
-from . import skew
 from ..functions.text import lower_text, normalized_mode, tokens_of
+from ..session import checkpointed
+from . import skew
 
 HIT_COLUMNS = ["request_id", "word", "doc", "line_no", "pos"]
 
@@ -57,12 +58,20 @@ def asked_postings(postings: PostingsSource, asked: DataFrame, rows_per_task: in
     return keys, skew.restrict_to_keys(postings, keys)
 
 
+def _hits(asked: DataFrame, needed: DataFrame, keys: skew.KeyCounts, rows_per_task: int | None) -> DataFrame:
+    """Every row of ``asked`` with each posting of its word."""
+    return skew.product_join(asked, needed, "word", ["request_id"], [c for c in needed.columns if c != "word"], keys, rows_per_task)
+
+
 def search_batch(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
-    """One row per request and matching posting: request_id, word, doc, line_no, pos."""
+    """One row per request and matching posting: request_id, word, doc, line_no, pos.
+
+    The postings of the asked words are stored first; every one of them is in
+    the result at least once, so that is never more than the result itself.
+    """
     asked = one_word_requests(requests).where(F.col("word").isNotNull()).select("request_id", "word")
     keys, needed = asked_postings(postings, asked, rows_per_task)
-    hits = skew.skew_join(asked, needed, "word", "inner", F.col("request_id"), keys)
-    return hits.select(*HIT_COLUMNS)
+    return _hits(asked, checkpointed(needed), keys, rows_per_task).select(*HIT_COLUMNS)
 
 
 def hit_summary(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
@@ -123,20 +132,23 @@ def multi_word_requests(requests: DataFrame) -> DataFrame:
 def search_multi_word(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, mode_used, word, doc, line_no, pos) under each request's mode.
 
-    The hits are computed once; a window over (request, document) counts the
-    distinct query words found in the document (at most the query's own
-    words), which decides the hits of 'all' requests in the same pass.
+    Hits of 'any' requests, and of requests for one word, go straight to the
+    result.  For the others, the documents that hold every query word are found
+    from distinct (word, document) pairs, before any position is looked at.
     """
     terms = multi_word_requests(requests).select(
         "request_id", "mode_used", F.size("words").alias("n_words"), F.explode("words").alias("word")
     )
     keys, needed = asked_postings(postings, terms, rows_per_task)
-    hits = skew.skew_join(terms, needed, "word", "inner", F.col("request_id"), keys)
-    in_doc = Window.partitionBy("request_id", "doc")
-    found = hits.withColumn("n_found", F.size(F.collect_set("word").over(in_doc)))
-    kept = found.where((F.col("mode_used") == "any") | (F.col("n_found") == F.col("n_words")))
+    needed = checkpointed(needed)
+    every_word = (F.col("mode_used") == "all") & (F.col("n_words") > 1)
+    strict = terms.where(every_word)
+    pairs = _hits(strict.select("request_id", "word").distinct(), needed.select("word", "doc").distinct(), keys, rows_per_task)
+    complete = pairs.groupBy("request_id", "doc").agg(F.count(F.lit(1)).cast("int").alias("n_words"))
+    in_complete = _hits(strict, needed, keys, rows_per_task).join(complete, ["request_id", "doc", "n_words"], "left_semi")
+    kept = _hits(terms.where(~every_word), needed, keys, rows_per_task).unionByName(in_complete)
     # A source of bare occurrences (word, doc) gives hits without coordinates.
-    coordinates = [c for c in ("line_no", "pos") if c in hits.columns]
+    coordinates = [c for c in ("line_no", "pos") if c in needed.columns]
     return kept.select("request_id", "mode_used", "word", "doc", *coordinates)
 
 

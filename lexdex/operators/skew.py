@@ -16,6 +16,7 @@ their number is checked before the table of them is broadcast.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ from ..session import checkpointed
 #: Probing rows per key above which the key is split over several tasks.
 ROWS_PER_TASK = 1_000_000
 
+#: Rows that one task of a :func:`product_join` puts out for a key.
+OUTPUT_ROWS_PER_TASK = 20_000_000
+
 #: Most hot keys salted through a broadcast table of them; beyond it (only
 #: possible with more than MAX_HOT_KEYS * ROWS_PER_TASK probing rows) the
 #: plain join is left to adaptive execution's skew handling.
@@ -95,6 +99,41 @@ def skew_join(
     return salted_left.join(repeated_right, [key, _SALT], how).drop(_SALT)
 
 
+def product_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: list[str], right_id: list[str], keys: KeyCounts, rows_per_task: int | None = None
+) -> DataFrame:
+    """Inner join of two sides that may both hold a key many times.
+
+    A key's output is the product of its rows on either side, so few requests
+    for a word with very many postings are as heavy as the reverse.  A key that
+    puts out more than ``rows_per_task`` rows is cut into a grid: each side's
+    rows are dealt to parts by a hash of their id columns and repeated once per
+    part of the other side.  ``right`` is read three times, so it should be a
+    stored table.  ``keys`` is :func:`count_keys` of ``left``.
+    """
+    most = float(rows_per_task or OUTPUT_ROWS_PER_TASK)
+    matches = right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("__matches"))
+    rows, found = F.col(_ROWS).cast("double"), F.col("__matches")
+
+    def parts(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(math.sqrt(most)), F.lit(most) / other)).cast("int")
+
+    hot = keys.counts.join(matches, key).where(rows * found > most)
+    hot = checkpointed(hot.select(key, parts(rows, found).alias("__lefts"), parts(found, rows).alias("__rights")))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return left.join(right, key)
+    hot = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
+
+    def dealt(side: DataFrame, ids: list[str], own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(F.col(n), F.lit(1)) for n in (own, other))
+        part, repeated = F.pmod(F.xxhash64(*ids), n_own).cast("int"), F.explode(F.sequence(F.lit(0), n_other - 1))
+        return side.join(hot, key, "left").select(*side.columns, part.alias(f"{own}_part"), repeated.alias(f"{other}_part"))
+
+    cells = ["__lefts_part", "__rights_part"]
+    return dealt(left, left_id, "__lefts", "__rights").join(dealt(right, right_id, "__rights", "__lefts"), [key, *cells]).drop(*cells)
+
+
 def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str, salt: Column, keys: KeyCounts) -> DataFrame:
     """Join ``right`` (at most one row per key of ``keys``) to ``left``.
 

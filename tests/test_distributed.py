@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lexdex.operators import ranking
+from lexdex.operators import ranking, skew
 from lexdex.operators.line_mode import number_lines_line_mode
 from lexdex.operators.vocabulary import Vocabulary, frequency_order
 from lexdex.sources.tables import drop_copies, read_located
@@ -104,3 +104,20 @@ def test_stop_rate_sweep_matches_a_brute_force_ranking(spark):
             expected.append((p, k, stopped, total - stopped, longest))
         vocab = Vocabulary.of(spark.createDataFrame(rows, "word string, freq bigint"))
         assert sorted(tuple(r) for r in stop_rate_sweep(vocab).collect()) == expected
+
+
+def test_few_requests_for_a_long_posting_list_are_spread_over_tasks(spark):
+    left = spark.createDataFrame([(k, "long") for k in range(3)] + [(3, "short"), (4, None), (5, "unknown")], "id bigint, word string")
+    right = spark.createDataFrame([("long", k) for k in range(800)] + [("short", 1), ("other", 2)], "word string, pos bigint")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = skew.product_join(left, right, "word", ["id"], ["pos"], skew.count_keys(left, "word"), rows_per_task=100)
+        rows = joined.select("id", "word", "pos", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r[:3] for r in rows) == sorted([(i, "long", p) for i in range(3) for p in range(800)] + [(3, "short", 1)])
+    assert len({r["task"] for r in rows if r["word"] == "long"}) > 4
