@@ -14,8 +14,8 @@ Stored layout (all Parquet, written once into a new output folder):
   (recorded in ``postings/_layout``).  A lookup of one word lists and reads
   only its bucket's folder, however many files the whole index has, and
   inside it only the row groups whose min/max bounds hold the word, since
-  every file is sorted by word.  A word with more postings than one file
-  holds is spread over several files; the stored word counts say which words
+  every file is sorted by word.  A word with more postings than one task
+  writes is spread over several tasks; the stored word counts say which words
   those are, so no sampling pass over the postings (which would tokenize the
   whole corpus a second time) is needed.
 """
@@ -33,15 +33,19 @@ from ..operators.text import corpus_token_positions, tokenize
 from ..operators.vocabulary import Vocabulary, stop_count, word_count
 from ..session import default_parallelism
 
-#: Postings per stored file aimed for (about 50 MB of Parquet).
+#: Most postings in a stored file (about 50 MB of Parquet).
 POSTINGS_PER_FILE = 5_000_000
 
+#: Postings that one task sorts and writes, to several files: an index of 10^13
+#: postings takes 100,000 tasks, which one job can keep track of.
+POSTINGS_PER_TASK = 100_000_000
+
 #: Postings per bucket folder aimed for (about 40 files).
 POSTINGS_PER_BUCKET = 200_000_000
 
-#: Most words spread over several files through a broadcast table of them.
-#: Only words with more than POSTINGS_PER_FILE postings qualify, so there are
-#: at most n_tokens / POSTINGS_PER_FILE of them.
+#: Most words spread over several tasks through a broadcast table of them.
+#: Only words with more than POSTINGS_PER_TASK postings qualify, so there are
+#: at most n_tokens / POSTINGS_PER_TASK of them.
 MAX_SPREAD_WORDS = 1_000_000
 
 
@@ -102,7 +106,7 @@ def write_postings(
     path: str,
     n_rows: int,
     word_counts: DataFrame,
-    per_file: int = POSTINGS_PER_FILE,
+    per_task: int = POSTINGS_PER_TASK,
     per_bucket: int | None = None,
 ) -> DataFrame:
     """Store postings in word-hash bucket folders, each file sorted by word.
@@ -110,39 +114,40 @@ def write_postings(
     Returns the stored table: the postings columns and their bucket.
 
     ``word_counts`` (word, freq) bounds each word's number of postings.  A word
-    with more than ``per_file`` of them gets ``ceil(freq / per_file)`` files,
-    chosen by a hash of (doc, line_no), so no file holds much more than its
+    with more than ``per_task`` of them gets ``ceil(freq / per_task)`` tasks,
+    chosen by a hash of (doc, line_no), so no task writes much more than its
     share however skewed the words are.  With several buckets, rows are
-    partitioned on (bucket, file within the bucket), so a task writes the
+    partitioned on (bucket, task within the bucket), so a task writes the
     files of about one bucket.
     """
     spark = postings.sparkSession
-    n_files = max(default_parallelism(spark), -(-n_rows // per_file))
+    n_tasks = max(default_parallelism(spark), -(-n_rows // per_task))
     n_buckets = postings_buckets(n_rows, per_bucket)
-    files_per_bucket = max(1, -(-n_files // n_buckets))
-    spread = word_counts.where(F.col("freq") > per_file).select(
-        "word", F.ceil(F.col("freq") / F.lit(per_file)).cast("int").alias("__files")
+    tasks_per_bucket = max(1, -(-n_tasks // n_buckets))
+    spread = word_counts.where(F.col("freq") > per_task).select(
+        "word", F.ceil(F.col("freq") / F.lit(per_task)).cast("int").alias("__tasks")
     )
-    # With no more postings than one file holds, no word can need several files.
-    n_spread = 0 if n_rows <= per_file else spread.count()
+    # With no more postings than one task writes, no word can need several tasks.
+    n_spread = 0 if n_rows <= per_task else spread.count()
     if n_spread == 0:
         part = F.lit(0)
     else:
         spread = F.broadcast(spread) if n_spread <= MAX_SPREAD_WORDS else spread
         postings = postings.join(spread, "word", "left")
-        part = F.coalesce(F.pmod(F.xxhash64("doc", "line_no"), F.col("__files")), F.lit(0))
+        part = F.coalesce(F.pmod(F.xxhash64("doc", "line_no"), F.col("__tasks")), F.lit(0))
     if n_buckets == 1:
         task_key = [F.col("word"), F.col("__part")]
     else:
-        # Hash-assigned (bucket, file) keys keep each task to about one bucket's files.
-        task_key = [F.col("bucket"), F.pmod(F.xxhash64("word", "__part"), F.lit(files_per_bucket))]
+        # Hash-assigned (bucket, task) keys keep each task to about one bucket's files.
+        task_key = [F.col("bucket"), F.pmod(F.xxhash64("word", "__part"), F.lit(tasks_per_bucket))]
     (
         postings.withColumn("__part", part)
         .withColumn("bucket", bucket_of(F.col("word"), n_buckets))
-        .repartition(n_files, *task_key)
+        .repartition(n_tasks, *task_key)
         .sortWithinPartitions("bucket", *POSTING_COLUMNS)
         .select(*POSTING_COLUMNS, "bucket")
         .write.partitionBy("bucket")
+        .option("maxRecordsPerFile", POSTINGS_PER_FILE)
         .parquet(path)
     )
     spark.createDataFrame([(n_buckets,)], "n_buckets bigint").write.parquet(f"{path}/_layout")

@@ -135,7 +135,7 @@ def test_stored_postings_spread_a_frequent_word_and_stay_sorted(spark, tmp_path)
     rows = [("hot", f"d{i % 7}", i, 1) for i in range(300)] + [(f"w{i:03d}", "d0", i, 2) for i in range(40)]
     postings = spark.createDataFrame(rows, "word string, doc string, line_no bigint, pos bigint")
     counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
-    stored_df = write_postings(postings, str(tmp_path / "p"), len(rows), counts, per_file=50).drop("bucket")
+    stored_df = write_postings(postings, str(tmp_path / "p"), len(rows), counts, per_task=50).drop("bucket")
     assert sorted(tuple(r) for r in stored_df.collect()) == sorted(rows)
     files = {}
     for r in stored_df.select("word", "doc", "line_no", "pos", F.col("_metadata.file_name").alias("f")).collect():
@@ -176,7 +176,7 @@ def test_lookup_reads_only_the_bucket_of_its_word(spark, tmp_path):
     postings = spark.createDataFrame(rows, "word string, doc string, line_no bigint, pos bigint")
     counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     path = str(tmp_path / "p")
-    stored_df = write_postings(postings, path, len(rows), counts, per_file=20, per_bucket=100).drop("bucket")
+    stored_df = write_postings(postings, path, len(rows), counts, per_task=20, per_bucket=100).drop("bucket")
     assert sorted(tuple(r) for r in stored_df.collect()) == sorted(rows)
     buckets = [d for d in os.listdir(path) if d.startswith("bucket=")]
     assert len(buckets) > 1
