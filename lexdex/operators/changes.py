@@ -8,7 +8,8 @@ deciding 'put' makes its text the file's content.
 The decision is a max over a struct (changed_at, change_id, ...), which Spark
 aggregates partially on each task before the shuffle: a path that receives a
 large share of all changes (a shared ledger file) is reduced map-side
-instead of being gathered into one task.
+instead of being gathered into one task.  Texts have no part in the decision,
+so a snapshot fetches them afterwards, by the ids of the deciding changes.
 """
 
 from __future__ import annotations
@@ -35,13 +36,18 @@ def deciding_changes(changes: DataFrame, with_text: bool = True) -> DataFrame:
     return latest.select("path", *[F.col(f"c.{f}").alias(f) for f in fields])
 
 
-def snapshot_rows(deciding: DataFrame) -> DataFrame:
-    """(path, doc, text, changed_at, change_id) for every path whose deciding change is a put."""
-    return deciding.where(F.col("op") == "put").select(
+def snapshot_rows(deciding: DataFrame, changes: DataFrame) -> DataFrame:
+    """(path, doc, text, changed_at, change_id) for every path whose deciding change is a put.
+
+    ``deciding`` needs no texts; they come from ``changes``, which holds every
+    change once.
+    """
+    puts = deciding.where(F.col("op") == "put").select("path", "changed_at", "change_id")
+    return puts.join(changes.select("change_id", "text"), "change_id").select(
         "path", base_name("path").alias("doc"), "text", "changed_at", "change_id"
     )
 
 
 def corpus_snapshot(changes: DataFrame) -> DataFrame:
-    """The folder's current files after applying the whole feed."""
-    return snapshot_rows(deciding_changes(changes))
+    """The folder's current files after applying the whole feed, which may repeat changes."""
+    return snapshot_rows(deciding_changes(changes, with_text=False), changes.dropDuplicates(["change_id"]))

@@ -62,18 +62,23 @@ def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def current_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inbox folder's current files: path, doc, text, changed_at, change_id."""
+    deciding = change_ops.deciding_changes(change_feed(spark, tables_dir), with_text=False)
+    return change_ops.snapshot_rows(deciding, tables.file_changes(spark, tables_dir))
+
+
 def corpus_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The inbox folder's current files; stored as a snapshot table keyed by path."""
     out = out_dir or work_dir(spark, "corpus_snapshot")
-    snapshot = change_ops.corpus_snapshot(change_feed(spark, tables_dir))
-    snapshot.write.parquet(f"{out}/snapshot")
+    current_files(spark, tables_dir).write.parquet(f"{out}/snapshot")
     return spark.read.parquet(f"{out}/snapshot")
 
 
 def index_inbox_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the index of the inbox's current files (doc = path)."""
     out = out_dir or work_dir(spark, "index_inbox_snapshot")
-    change_ops.corpus_snapshot(change_feed(spark, tables_dir)).write.parquet(f"{out}/snapshot")
+    current_files(spark, tables_dir).write.parquet(f"{out}/snapshot")
     snapshot = spark.read.parquet(f"{out}/snapshot")
     docs = tables.spread(snapshot.select(F.col("path").alias("doc"), "text"), "doc")
     return store_index(docs, out, 1).postings

@@ -48,6 +48,12 @@ def _use_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, on whatever storage it lies."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
+
+
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table (a file or a folder of files) read as a stream.
 
@@ -56,7 +62,7 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
         path = os.path.join(folder, "{" + name + "}")
@@ -127,18 +133,20 @@ def stream_corpus_snapshot(spark: SparkSession, tables_dir: str, state_dir: str
 
     The state per path is its deciding change so far; a late, older change
     cannot replace it, and a repeated delivery leaves the maximum unchanged.
+    Neither the state nor the published table holds texts: readers fetch those
+    of the current files from the feed.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-snapshot")
     changes = read_stream(spark, table_path(tables_dir, "file_changes"))
-    deciding = changes.groupBy("path").agg(F.max(F.struct("changed_at", "change_id", "op", "text")).alias("c"))
+    deciding = changes.groupBy("path").agg(F.max(F.struct("changed_at", "change_id", "op")).alias("c"))
     table = PublishedTable(
         spark, f"{state}/published", ["path"], ["c"], "max",
-        "path string, c struct<changed_at:timestamp,change_id:bigint,op:string,text:string>",
+        "path string, c struct<changed_at:timestamp,change_id:bigint,op:string>",
     )
     run_to_end(deciding, state, "update", table.write_batch)
-    latest = table.current().select("path", "c.changed_at", "c.change_id", "c.op", "c.text")
-    return snapshot_rows(latest)
+    latest = table.current().select("path", "c.changed_at", "c.change_id", "c.op")
+    return snapshot_rows(latest, tables.file_changes(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ live search
