@@ -10,8 +10,9 @@ the other side's rows of that key are repeated once per salt.  Cold keys join
 as usual.  The salt is a hash, never a random number, so a recomputed task
 after an executor loss routes every row exactly as the first attempt did.
 
-Hot keys are few by construction (at most ``rows / rows_per_task``), and
-their number is checked before the table of them is broadcast.
+Hot keys are few by construction: at most ``rows / rows_per_task``, and where
+that would pass ``MAX_HOT_KEYS``, tasks get more rows instead.  So the table of
+them can always be broadcast.
 """
 
 from __future__ import annotations
@@ -30,9 +31,8 @@ ROWS_PER_TASK = 1_000_000
 #: Rows that one task of a :func:`product_join` puts out for a key.
 OUTPUT_ROWS_PER_TASK = 20_000_000
 
-#: Most hot keys salted through a broadcast table of them; beyond it (only
-#: possible with more than MAX_HOT_KEYS * ROWS_PER_TASK probing rows) the
-#: plain join is left to adaptive execution's skew handling.
+#: Most hot keys salted through a broadcast table of them.  Only keys with more
+#: than this part of all probing rows are hot, which keeps them below it.
 MAX_HOT_KEYS = 200_000
 
 #: Largest number of keys broadcast when one side has one row per key.
@@ -64,8 +64,11 @@ def count_keys(df: DataFrame, key: str, rows_per_task: int | None = None) -> Key
     rows_per_task = rows_per_task or ROWS_PER_TASK
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(_ROWS))
     counts = checkpointed(counts)
-    row = counts.agg(F.count(F.lit(1)), F.count_if(F.col(_ROWS) > rows_per_task)).first()
-    return KeyCounts(key, counts, int(row[0]), int(row[1]), rows_per_task)
+    n_keys, n_rows, n_hot = counts.agg(F.count(F.lit(1)), F.sum(_ROWS), F.count_if(F.col(_ROWS) > rows_per_task)).first()
+    if n_hot > MAX_HOT_KEYS:
+        rows_per_task = -(-n_rows // MAX_HOT_KEYS)
+        n_hot = counts.where(F.col(_ROWS) > rows_per_task).count()
+    return KeyCounts(key, counts, n_keys, n_hot, rows_per_task)
 
 
 def skew_join(
@@ -83,7 +86,7 @@ def skew_join(
     :func:`count_keys` of ``left``; it is computed when not given.
     """
     keys = count_keys(left, key) if keys is None else keys
-    if keys.n_hot == 0 or keys.n_hot > MAX_HOT_KEYS:
+    if keys.n_hot == 0:
         return left.join(right, key, how)
     hot = F.broadcast(keys.hot())
     salted_left = (

@@ -121,3 +121,13 @@ def test_few_requests_for_a_long_posting_list_are_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert sorted(r[:3] for r in rows) == sorted([(i, "long", p) for i in range(3) for p in range(800)] + [(3, "short", 1)])
     assert len({r["task"] for r in rows if r["word"] == "long"}) > 4
+
+
+def test_hot_keys_stay_few_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    asked = spark.createDataFrame([(i, f"w{i % 10}" if i < 100 else "w0") for i in range(200)], "id bigint, word string")
+    keys = skew.count_keys(asked, "word", rows_per_task=5)
+    assert keys.n_hot == keys.hot().count() == 1
+    found = spark.createDataFrame([(f"w{i}", i) for i in range(9)], "word string, n bigint")
+    salted = skew.skew_join(asked, found, "word", "left", F.col("id"), keys)
+    assert sorted(map(str, salted.select("id", "word", "n").collect())) == sorted(map(str, asked.join(found, "word", "left").select("id", "word", "n").collect()))
