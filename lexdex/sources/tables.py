@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import default_parallelism, table_path
+from ..session import checkpointed, default_parallelism, table_path
 
 #: Largest number of repeated keys that is broadcast to drop copies in place.
 MAX_BROADCAST_REPEATS = 2_000_000
@@ -45,14 +45,15 @@ def drop_copies(df: DataFrame, keys: list[str], max_broadcast: int = MAX_BROADCA
     """
     if _ROW_LOCATION not in df.columns:
         return df.dropDuplicates(keys)
-    repeated = (
+    # Both small tables are stored, as every pass over the result would compute them again.
+    repeated = checkpointed(
         df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies")).where(F.col("__copies") > 1).select(*keys)
     )
     n_repeated = repeated.count()
     if n_repeated == 0:
         return df.drop(_ROW_LOCATION)
     if n_repeated <= max_broadcast:
-        keep = (
+        keep = checkpointed(
             df.select(*keys, _ROW_LOCATION)
             .join(F.broadcast(repeated), keys, "left_semi")
             .groupBy(*keys)
