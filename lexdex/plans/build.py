@@ -22,6 +22,7 @@ Stored layout (all Parquet, written once into a new output folder):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.index import POSTING_COLUMNS, remove_stop_words
+from ..operators.skew import KeyCounts, restrict_to_keys
 from ..operators.text import corpus_token_positions, tokenize
 from ..operators.vocabulary import Vocabulary, stop_count, word_count
 from ..session import default_parallelism
@@ -187,6 +189,22 @@ def lookup(spark: SparkSession, path: str, term: str) -> DataFrame:
     return stored_bucket.where(F.col("word") == F.lit(row["word"])).select(*POSTING_COLUMNS)
 
 
+def postings_of_asked(spark: SparkSession, path: str) -> Callable[[KeyCounts], DataFrame]:
+    """A postings source for searches of postings stored by :func:`write_postings`.
+
+    Only the folders of the asked words' buckets are read; the driver gets their
+    numbers, at most one per folder.
+    """
+    n_buckets = int(spark.read.parquet(f"{path}/_layout").first()["n_buckets"])
+
+    def source(asked: KeyCounts) -> DataFrame:
+        buckets = asked.counts.select(bucket_of(F.col(asked.key), n_buckets).alias("bucket")).distinct().collect()
+        stored = spark.read.parquet(path).where(F.col("bucket").isin([r["bucket"] for r in buckets]))
+        return restrict_to_keys(stored.select(*POSTING_COLUMNS), asked)
+
+    return source
+
+
 @dataclass
 class StoredIndex:
     word_counts: DataFrame

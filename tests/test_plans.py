@@ -56,3 +56,24 @@ def test_stored_postings_lookup_reads_one_bucket(spark, tmp_path):
     stored_index = build_index(docs, str(tmp_path / "b"), 1)
     plan = plan_of(stored_index.lookup("Apache"))
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word,apache)" in plan
+
+
+def test_searches_of_a_stored_index_read_only_the_asked_buckets(spark, tmp_path, monkeypatch):
+    from lexdex.plans import build
+
+    monkeypatch.setattr(build, "POSTINGS_PER_BUCKET", 100)
+    d, index = data_dir("sf0.001"), str(tmp_path / "index")
+    corpus_jobs.build_index(spark, d, out_dir=index)
+    for job in (search_jobs.search_log_summary, search_jobs.search_log_multi_word, search_jobs.search_log_reports, search_jobs.zero_result_queries):
+        assert sorted(map(str, job(spark, d, index_dir=index).collect())) == sorted(map(str, job(spark, d).collect()))
+    plan = plan_of(search_jobs.search_log_summary(spark, d, index_dir=index))
+    assert "PartitionFilters: [bucket" in plan or "PartitionFilters: [cast(bucket" in plan, plan
+    assert "text_files" not in plan
+
+
+def test_latest_changes_are_decided_without_texts(spark):
+    from lexdex.plans import inbox_jobs
+
+    plan = plan_of(inbox_jobs.current_files(spark, data_dir("sf0.001")))
+    aggregates = [line for line in plan.split("\n") if "Aggregate" in line]
+    assert aggregates and not any("text" in line for line in aggregates)
