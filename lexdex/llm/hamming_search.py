@@ -92,18 +92,22 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     all are returned.
     """
     present = F.col("id").isNotNull() & F.col("code").isNotNull()
+    copies = codes.where(present).groupBy("code", "id").agg(F.count(F.lit(1)).alias("copies"))
     first = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-    listed = codes.where(present).select("id", "code").withColumn("n", first).where(F.col("n") <= k + 1)
-    listed = listed.groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    listed = copies.withColumn("n", first).where(F.col("n") <= k + 1)
+    listed = listed.groupBy("code").agg(F.collect_list(F.struct("id", "copies")).alias("ids"))
     queries = queries.where(present).select(F.col("id").alias("query_id"), "code").distinct()
-    asked = queries.select("code").distinct()
+    # An id takes one place for each of its codes, and a query's own places have to leave k for others.
+    several = copies.groupBy("id").agg(F.count(F.lit(1)).alias("own")).where("own > 1")
+    asked = queries.join(several, F.col("query_id") == F.col("id"), "left").groupBy("code").agg((F.coalesce(F.max("own"), F.lit(1)) + k).alias("wanted"))
     blocks, chunks = math.ceil(listed.count() / BLOCK_CODES) or 1, math.ceil(asked.count() / BLOCK_QUERIES) or 1
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     held = listed.select("code", F.size("ids").alias("weight"), F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"), every(chunks).alias("chunk"))
-    asked = asked.select("code", F.pmod(F.xxhash64("code"), F.lit(chunks)).alias("chunk"), every(blocks).alias("block"))
+    wanted = asked.select(F.col("code").alias("asked"), "wanted")
+    asked = asked.select(F.col("code").alias("code"), "wanted", F.pmod(F.xxhash64("code"), F.lit(chunks)).alias("chunk"), every(blocks).alias("block"))
 
     def search(held: pa.Table, asked: pa.Table) -> pa.Table:
         def matrix(t: pa.Table) -> np.ndarray:
@@ -113,17 +117,18 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         if held.num_rows and asked.num_rows:
             codes = matrix(held)
             index = SegmentIndex(codes, held.column("weight").to_numpy())
-            for query in matrix(asked):
-                rows, distances = index.nearest(query, k + 1)
+            for query, most in zip(matrix(asked), asked.column("wanted").to_pylist()):
+                rows, distances = index.nearest(query, most)
                 out += [(query.tobytes(), codes[r].tobytes(), int(d)) for r, d in zip(rows, distances)]
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))], ["asked", "code", "distance"])
 
     found = held.groupBy("block", "chunk").cogroup(asked.groupBy("block", "chunk")).applyInArrow(search, "asked binary, code binary, distance bigint")
-    found = found.join(listed, "code").select("asked", "distance", F.explode("ids").alias("id"))
+    found = found.join(listed, "code").select("asked", "distance", F.inline("ids"))
     order = Window.partitionBy("asked").orderBy("distance", "id")
-    best = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
-    best = best.groupBy("asked").agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("best"))
+    best = found.withColumn("n", F.row_number().over(order)).join(wanted, "asked").where(F.col("n") <= F.col("wanted"))
+    best = best.groupBy("asked").agg(F.array_sort(F.collect_list(F.struct("distance", "id", "copies"))).alias("best"))
     answers = queries.join(best, F.col("code") == F.col("asked"))
     others = F.slice(F.filter("best", lambda b: b["id"] != F.col("query_id")), 1, k)
+    others = F.slice(F.flatten(F.transform(others, lambda b: F.array_repeat(b, F.least(b["copies"], F.lit(k)).cast("int")))), 1, k)
     return answers.select("query_id", F.posexplode(others).alias("rank", "b")).select("query_id", (F.col("rank") + 1).alias("rank"), "b.id", "b.distance")

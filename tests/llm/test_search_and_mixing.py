@@ -22,6 +22,15 @@ def test_nearest_codes_equal_brute_force(spark):
     assert nearest_codes(table.limit(0), table, 5).count() == 0
 
 
+def test_repeated_rows_leave_room_for_neighbours(spark):
+    rows = [(1, 0)] * 9 + [(1, c) for c in (1, 2, 4, 8, 16, 32)] + [(2, 3)] * 2 + [(3, 7), (4, 15), (5, 31), (6, 0xFFFF)]
+    table = spark.createDataFrame([(i, c.to_bytes(2, "big")) for i, c in rows], "id bigint, code binary")
+    got = nearest_codes(table, table.where("id = 1 AND code = X'0000'"), 4).orderBy("rank").collect()
+    assert [(r["rank"], r["id"], r["distance"]) for r in got] == [(1, 2, 2), (2, 2, 2), (3, 3, 3), (4, 4, 4)]
+    got = nearest_codes(table, table.where("id = 6"), 4).orderBy("rank").collect()
+    assert [(r["id"], r["distance"]) for r in got] == [(5, 11), (4, 12), (3, 13), (2, 14)]
+
+
 def test_codes_of_odd_vectors(spark):
     vectors = [([0.5, -1.0] * 8,), (None,), ([1.0],), ([None] + [1.0] * 15,)]
     codes = [r[0] for r in spark.createDataFrame(vectors, "v array<float>").select(sign_code(F.col("v"), 16)).collect()]
