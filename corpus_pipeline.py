@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from lexdex.llm.mixing import mix_sources, smoothed_weights
 from lexdex.llm.near_duplicates import without_near_duplicates
-from lexdex.llm.packing import pack, token_pieces
+from lexdex.llm.packing import pack_in_order
 from lexdex.llm.quality import train_quality
-from lexdex.llm.tokens import vocabulary_path, with_token_ids
+from lexdex.llm.tokens import token_count, vocabulary_path
 from lexdex.llm.toxicity import train_toxicity
 from lexdex.llm.workers import import_from_here
 from lexdex.session import scratch_dir
 from lexdex.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-END_ID = 0
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,10 +50,13 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 2048 tokens."""
+    """Place of every piece of every document in sequences of 2048 tokens, which follow the documents' stored order.
+
+    An end mark is counted with every document.
+    """
     import_from_here(spark)
-    tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary_path(), END_ID)
-    return pack(token_pieces(tokens, SEQUENCE_TOKENS).drop("ids"), SEQUENCE_TOKENS)
+    tokens = docs.select("doc_id", (token_count(F.col("text"), vocabulary_path()) + 1).alias("n_tokens"))
+    return pack_in_order(tokens, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -8,6 +8,10 @@ lengths that still have pieces, and as many sequences as the availability of the
 combination allows are filled exactly.  Pieces that no combination completes go
 best-fit into the smallest gap that holds them.  Spark then numbers the pieces of
 each length and reads each one's place off the plan.
+
+Where the order of the documents matters, as it does once sources are mixed,
+stretches of it are packed on their own.  Pieces then share a sequence with others
+from nearby, and sequences follow the order of the documents.
 """
 
 from __future__ import annotations
@@ -17,13 +21,17 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import checkpointed
 
 #: Pieces of one length that are numbered by one task.
 NUMBERED_TOGETHER = 20_000
+#: Documents of one stretch; enough of them to fill sequences as well as all documents together would.
+STRETCH = 20_000
 
 
 def token_pieces(docs: DataFrame, size: int, ids: str = "ids") -> DataFrame:
@@ -165,3 +173,85 @@ def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     numbered = pieces.withColumn("number", number).join(parts_before, ["length", "part"])
     placed = numbered.select("row", place("length", F.col("before") + F.col("number")).alias("place"))
     return placed.select(*[F.col("row")[c].alias(c) for c in pieces.schema["row"].dataType.names if c not in ("sequence_id", "offset")], "place.*")
+
+
+def _in_stored_order(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``file`` and ``line``, which sort rows as they were written; rows from no Parquet file are taken as they come."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+        name, line = stored["file_path"], stored["row_index"]
+        docs.select(name, line)
+    except AnalysisException:
+        name, line = F.spark_partition_id().cast("string"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    # Part numbers get longer once they run out of digits.
+    return docs.withColumns({"file": F.struct(F.length(name).alias("length"), name.alias("name")), "line": line})
+
+
+def _match_in_order(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For pieces in order: the piece that begins each one's sequence, and the offset; pieces of a sequence are near each other."""
+    plan = plan_sequences(dict(Counter(lengths.tolist())), size)
+    wanted, sequence = [], 0
+    for k, (combination, times) in enumerate(plan):
+        offsets = np.cumsum((0, *combination[:-1])).tolist()
+        for i in range(times):
+            # Alike sequences are spread evenly, and single ones over the whole stretch.
+            at = (i + k * 0.618034 % 1) / times * len(lengths)
+            wanted += [(length, at, sequence, offset) for length, offset in zip(combination, offsets)]
+            sequence += 1
+    length, at, sequences, offsets = np.array(wanted, float).reshape(-1, 4).T
+    sequences, offsets = sequences.astype(np.int64), offsets.astype(np.int64)
+    pieces = np.argsort(lengths, kind="stable")
+    begins = np.zeros(sequence, np.int64)
+    for _ in range(4):
+        places = np.lexsort((at, length))
+        begins[sequences[places[offsets[places] == 0]]] = pieces[offsets[places] == 0]
+        at = begins[sequences]
+    begin, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    begin[pieces], offset[pieces] = begins[sequences[places]], offsets[places]
+    return begin, offset
+
+
+def pack_in_order(docs: DataFrame, size: int, tokens: str = "n_tokens") -> DataFrame:
+    """Pieces of ``docs`` as ``token_pieces`` cuts them, with ``sequence_id`` and ``offset``; sequences follow the order of ``docs``.
+
+    The order is that of the Parquet files ``docs`` is read from.  Columns other
+    than ``tokens`` stay.  Any stretch of sequences holds about what the same
+    stretch of documents does, so the weights of mixed sources carry over.
+    """
+    names = [c for c in docs.columns if c not in (tokens, "piece", "start", "length", "sequence_id", "offset")]
+    rows = docs.select(F.struct(*names).alias("row"), F.col(tokens).cast("long").alias("n"))
+    rows = checkpointed(_in_stored_order(rows)).where("n > 0")
+
+    def before(count: str, order: str) -> Column:
+        return F.coalesce(F.sum(count).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    files = rows.groupBy("file").agg((F.max("line") + 1).alias("lines"))
+    files = files.select("file", before("lines", "file").alias("first"), F.sum("lines").over(Window.partitionBy()).alias("total"))
+    stretches = F.ceil(F.col("total") / STRETCH)
+    position = F.col("first") + F.col("line")
+    rows = rows.join(F.broadcast(files), "file").select("row", "n", position.alias("position"), F.floor(position * stretches / F.col("total")).alias("stretch"))
+
+    def place(docs: pa.Table) -> pa.Table:
+        docs = docs.sort_by("position")
+        n = docs.column("n").to_numpy()
+        begin, offset = _match_in_order((n - 1) % size + 1, size)
+        begins, full = (offset == 0).astype(np.int64), (n - 1) // size
+        first = np.cumsum(begins + full) - begins - full
+        found = {"sequence": first[begin], "offset": offset, "next": first + begins, "used": np.full(len(n), (begins + full).sum())}
+        for name, values in found.items():
+            docs = docs.append_column(name, pa.array(values, pa.int64()))
+        return docs
+
+    kinds = [StructField(c, LongType()) for c in ("sequence", "offset", "next", "used")]
+    placed = checkpointed(rows.groupBy("stretch").applyInArrow(place, StructType([*rows.schema.fields, *kinds])))
+    starts = placed.groupBy("stretch").agg(F.max("used").alias("used")).select("stretch", before("used", "stretch").alias("base"))
+    pieces = placed.join(F.broadcast(starts), "stretch").withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / size))))
+    first, is_first = F.pmod(F.col("n") - 1, F.lit(size)) + 1, F.col("piece") == 0
+    return pieces.select(
+        *[F.col("row")[c].alias(c) for c in names],
+        "piece",
+        F.when(is_first, 0).otherwise(first + (F.col("piece") - 1) * size).cast("long").alias("start"),
+        F.when(is_first, first).otherwise(size).cast("long").alias("length"),
+        (F.col("base") + F.when(is_first, F.col("sequence")).otherwise(F.col("next") + F.col("piece") - 1)).alias("sequence_id"),
+        F.when(is_first, F.col("offset")).otherwise(0).cast("long").alias("offset"),
+    )

@@ -28,6 +28,24 @@ def test_packing_places_odd_rows(spark, odd_docs, no_labels):
     assert STAGES["packing"](spark, odd_docs.limit(0), no_labels).count() == 0
 
 
+def test_sequences_hold_the_mixed_weights(spark, no_labels):
+    """Made-up texts, a tenth from a rare source: while it lasts, a quarter of every stretch of sequences comes from it."""
+    rng = random.Random(5)
+    docs = [(i, "rare" if i % 10 == 0 else "hot", "word " * rng.randrange(200, 3000)) for i in range(6000)]
+    table = spark.createDataFrame(docs, "doc_id bigint, source string, text string")
+    STAGES["mixing"](spark, table, no_labels).write.parquet(f"{no_labels}/mixed")
+    pieces = STAGES["packing"](spark, spark.read.parquet(f"{no_labels}/mixed"), no_labels).collect()
+    stretches = max(r["sequence_id"] for r in pieces) // 200 + 1
+    total, rare = [0] * stretches, [0] * stretches
+    for r in pieces:
+        total[r["sequence_id"] // 200] += r["length"]
+        rare[r["sequence_id"] // 200] += r["length"] * (r["doc_id"] % 10 == 0)
+    shares = [a / b for a, b in zip(rare, total)]
+    lasting = int(0.35 * stretches)
+    assert all(0.2 < share < 0.3 for share in shares[:lasting]), shares
+    assert all(share < 0.05 for share in shares[stretches // 2 :]), shares
+
+
 def test_decisions_of_all_stages_take_effect(spark, tmp_path):
     """Made-up texts of random syllables: a quarter each is toxic, poor, good, and a copy of a good one."""
     rng = random.Random(4)
