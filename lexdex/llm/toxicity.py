@@ -5,8 +5,8 @@ texts, as whole words or word beginnings), threats, targets, negations and verbs
 of reported speech.  Small machines then read a clause's symbols.  They are
 composed into one, whose state knows whether the clause addresses somebody, has
 just negated something, or reports what another said.  An insult adds its weight
-times the factors of the state it is met in, and a threat counts once it reaches a
-target.  The sum over all clauses of the whole text becomes a probability by a
+times the factors of the state it is met in, and a threat counts once it has a
+target, before or after the verb.  The sum over all clauses of the whole text becomes a probability by a
 logistic curve fitted on labelled texts that had no part in learning the insults.
 """
 
@@ -36,12 +36,17 @@ INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target",
 #: Function words of English, German, French and Spanish by the symbol they are read as.
 WORDS = {
     THREAT: "kill hurt destroy beat shoot burn stab strangle töten umbringen schlagen tuer frapper détruire matar golpear destruir",
-    TARGET: "you your yourself du dich dir euch sie tu toi te vous tú te ti usted ustedes",
-    NEGATION: "not never no isn't aren't nicht kein keine nie ne pas jamais nunca jamás",
+    TARGET: "you your yourself du dich dir euch sie tu toi te vous tú te ti usted ustedes os t'",
+    NEGATION: "not never no isn't aren't nicht kein keine nie ne n' pas jamais nunca jamás",
     REPORT: "said says wrote quoted reported claimed called sagte schrieb dit écrit dijo escribió",
 }
 _SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+#: Targets that are the verb's object even before it, as in "te voy a matar"; "you" and "du" are its subject there.
+OBJECTS = frozenset("dich dir euch te ti os t'".split())
+#: Targets that are the object before the verb if the speaker is the subject, as in "je vais vous tuer".
+OBJECTS_OF_SPEAKER, SPEAKER = frozenset({"sie", "vous"}), frozenset({"ich", "wir", "je", "j'", "nous"})
+#: A word, or what French elides before one: "d'idiot" is two words, "isn't" is one.
+_WORD = re.compile(r"(?:[cdjlmnst]|(?:jus|lors|puis|quoi)?qu)'(?=[^\W\d_])|[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 
@@ -83,6 +88,11 @@ def compose(*machines: Machine) -> Machine:
 CLAUSE = compose(NEGATED, REPORTED, ADDRESSED)
 
 
+def words_of(text: str) -> list[str]:
+    """Words of a lower-cased text, with elided ones on their own."""
+    return _WORD.findall(text.replace("\u2019", "'"))
+
+
 def beginnings(word: str) -> list[str]:
     """What a word may be recognised by: its first 3 to 8 letters, or all of it (marked by a final blank)."""
     return [word[:n] for n in range(3, min(len(word), 8) + 1)] + [word + " "]
@@ -113,15 +123,22 @@ class ToxicityModel:
 
     def clause_score(self, clause: str) -> float:
         """Weight of one lower-cased clause."""
-        state, score, threat = CLAUSE.start, 0.0, 0
-        for word in _WORD.findall(clause):
+        state, score, threat, aimed, speaker = CLAUSE.start, 0.0, 0, 0, False
+        for word in words_of(clause):
             weight = self._insult_weight(word)
             symbol = INSULT if weight else _SYMBOLS.get(word, OTHER)
             if symbol == INSULT:
                 score += weight * CLAUSE.factors[state]
-            elif symbol == TARGET and threat:
+            elif (symbol == TARGET and threat) or (symbol == THREAT and aimed):
                 score += THREAT_WEIGHT * CLAUSE.factors[state]
-            threat = THREAT_REACH if symbol == THREAT else max(threat - 1, 0) if symbol != TARGET else 0
+            is_object = word in OBJECTS or (speaker and word in OBJECTS_OF_SPEAKER)
+            speaker = speaker or word in SPEAKER
+            if symbol == THREAT:
+                threat, aimed = 0 if aimed else THREAT_REACH, 0
+            elif symbol == TARGET:
+                threat, aimed = 0, THREAT_REACH if is_object and not threat else 0
+            else:
+                threat, aimed = max(threat - 1, 0), max(aimed - 1, 0)
             state = CLAUSE.step(state, symbol)
         return score
 
@@ -158,7 +175,7 @@ def _word_table(sample: DataFrame) -> DataFrame:
         for batch in batches:
             found = (Counter(), Counter())
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
-                found[label].update({b for word in set(_WORD.findall((text.as_py() or "").lower())) for b in beginnings(word)})
+                found[label].update({b for word in set(words_of((text.as_py() or "").lower())) for b in beginnings(word)})
             toxic = [found[1][b] for b in found[0]] + [n for b, n in found[1].items() if b not in found[0]]
             clean = list(found[0].values()) + [0] * (len(toxic) - len(found[0]))
             names = list(found[0]) + [b for b in found[1] if b not in found[0]]

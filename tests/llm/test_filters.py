@@ -36,6 +36,18 @@ def test_the_clause_decides():
     assert [s for *_, s in model.clause_scores("he said so. a zwarg! not here")] == [plain]
 
 
+def test_threats_and_elided_insults_in_four_languages():
+    """Made-up sentences."""
+    model = ToxicityModel({"idiot": 2.0})
+    threats = ["i will kill you", "ich werde dich töten", "ich werde sie töten", "je vais te tuer", "je vais vous tuer", "te voy a matar"]
+    for text in threats:
+        assert [s > 0 for *_, s in model.clause_scores(text)] == [True], text
+    for text in ["you can beat this level", "sie schlagen einen termin vor", "vous pouvez frapper", "don\u2019t kill time"]:
+        assert model.clause_score(text) == 0, text
+    for text in ["what an idiot", "so ein idiot", "tas d'idiots", "espèce d\u2019idiot", "l'idiot", "qué idiota"]:
+        assert [s for *_, s in model.clause_scores(text)] == [2.0], text
+
+
 def test_poor_passages_are_learned(spark, odd_docs):
     train, held = labelled(spark, lambda w, rng: [*w[:20], *[x + "%$#" for x in w[20:]]])
     model = train_quality(train, train.withColumn("good", 1 - F.col("bad")), "good")
