@@ -29,8 +29,6 @@ from .labelled import fit_logistic, labelled_sample
 
 #: Labelled texts that a model is fitted on, at most.
 SAMPLE_TEXTS = 12_000
-#: Learned insults kept, at most, the most certain first.
-MAX_INSULTS = 2_000
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
 #: Function words of English, German, French and Spanish by the symbol they are read as.
@@ -189,7 +187,8 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Word beginnings that are much more frequent in toxic texts, with the logarithm of how much.
 
     A likelihood ratio test has to rule out chance even among a million
-    beginnings.  Longer beginnings are left out where a shorter one says as much.
+    beginnings, and all that pass are kept.  Longer beginnings are left out where a
+    shorter one says as much.
     """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
@@ -201,7 +200,7 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
         return {}
     table = _word_table(sample).where("toxic > 0").select("part", ratio.alias("weight"), surprise.alias("surprise")).where("weight > 2 AND surprise > 30")
     insults: dict[str, float] = {}
-    for part, weight, _ in sorted(table.orderBy(F.desc("surprise"), "part").limit(MAX_INSULTS).collect(), key=lambda r: len(r["part"])):
+    for part, weight, _ in sorted(table.collect(), key=lambda r: (len(r["part"]), r["part"])):
         if all(insults.get(b, 0) < weight - 0.5 for b in beginnings(part.strip()) if b != part):
             insults[part] = weight
     return insults

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from lexdex.llm.quality import train_quality
-from lexdex.llm.toxicity import ToxicityModel, train_toxicity
+from lexdex.llm.toxicity import ToxicityModel, learn_insults, train_toxicity
 from lexdex.llm.url_filter import judge_urls
 
 
@@ -48,6 +48,15 @@ def test_threats_and_elided_insults_in_four_languages():
         assert [s for *_, s in model.clause_scores(text)] == [2.0], text
 
 
+def test_a_wide_vocabulary_of_insults_is_kept(spark):
+    """Made-up words of random letters, all of them in every toxic text."""
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(10)) for _ in range(900)]
+    rows = [(" ".join(words), 1)] * 40 + [("plain words", 0)] * 40
+    model = ToxicityModel(learn_insults(spark.createDataFrame(rows, "text string, label int")))
+    assert all(model.clause_score(word) > 0 for word in words)
+
+
 def test_poor_passages_are_learned(spark, odd_docs):
     train, held = labelled(spark, lambda w, rng: [*w[:20], *[x + "%$#" for x in w[20:]]])
     model = train_quality(train, train.withColumn("good", 1 - F.col("bad")), "good")
