@@ -1,7 +1,7 @@
 """Text quality by a small convolutional network over bytes.
 
 The network looks at chunks of 512 bytes that overlap by half and cover the whole
-text.  In each chunk, learned filters slide over eight bytes at a time, and each
+text.  In each chunk, learned filters slide byte by byte over eight at a time, and each
 filter's strongest response counts.  A chunk's responses give one value; the mean
 and the lowest value of all chunks make the probability, so a bad passage shows
 however long the text around it is.
@@ -39,22 +39,26 @@ class ByteNetwork:
     constant: float
 
     def responses(self, data: np.ndarray) -> np.ndarray:
-        """The strongest response of every filter in every half chunk; ``data`` has whole halves and WIDTH - 2 bytes more."""
-        pairs = self.codes[data].reshape(-1, 2 * DEPTH)
-        steps = WIDTH // 2
-        parts = pairs @ self.filters.reshape(steps, 2 * DEPTH, FILTERS).transpose(1, 0, 2).reshape(2 * DEPTH, -1)
-        n = len(pairs) - steps + 1
-        out = parts[:n, :FILTERS].copy()
-        for k in range(1, steps):
-            out += parts[k : n + k, k * FILTERS : (k + 1) * FILTERS]
-        return np.maximum(out.reshape(-1, HALF // 2, FILTERS).max(axis=1) + self.offsets, 0)
+        """The strongest response of every filter in every half chunk; ``data`` has whole halves and WIDTH - 1 bytes more."""
+        codes, steps = self.codes[data], WIDTH // 2
+        filters = self.filters.reshape(steps, 2 * DEPTH, FILTERS).transpose(1, 0, 2).reshape(2 * DEPTH, -1)
+        strongest = []
+        # Windows that begin at even places are made of pairs of bytes, and so are those at odd places.
+        for pairs in (codes[:-1].reshape(-1, 2 * DEPTH), codes[1:].reshape(-1, 2 * DEPTH)):
+            parts = pairs @ filters
+            n = len(pairs) - steps + 1
+            out = parts[:n, :FILTERS].copy()
+            for k in range(1, steps):
+                out += parts[k : n + k, k * FILTERS : (k + 1) * FILTERS]
+            strongest.append(out.reshape(-1, HALF // 2, FILTERS).max(axis=1))
+        return np.maximum(np.maximum(*strongest) + self.offsets, 0)
 
     def chunk_values(self, data: np.ndarray) -> np.ndarray:
         """The value of every chunk of one text; a short text is one chunk, filled up with blanks."""
         halves = max(2, -(-len(data) // HALF))
-        padded = np.full(halves * HALF + WIDTH - 2, 32, np.uint8)
+        padded = np.full(halves * HALF + WIDTH - 1, 32, np.uint8)
         padded[: len(data)] = data
-        found = np.concatenate([self.responses(padded[i : min(i + BLOCK, halves * HALF) + WIDTH - 2]) for i in range(0, halves * HALF, BLOCK)])
+        found = np.concatenate([self.responses(padded[i : min(i + BLOCK, halves * HALF) + WIDTH - 1]) for i in range(0, halves * HALF, BLOCK)])
         return np.maximum(found[1:], found[:-1]) @ self.weights + self.constant
 
 
@@ -64,7 +68,7 @@ def train_network(chunks: np.ndarray, labels: np.ndarray, rounds: int = 6, rate:
     shapes = [(256, DEPTH), (WIDTH * DEPTH, FILTERS), (FILTERS,), (FILTERS,), (1,)]
     values = [(random.standard_normal(s) * scale).astype(np.float32) for s, scale in zip(shapes, (0.5, 0.2, 0, 0.1, 0))]
     mean, spread = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    starts = np.arange(0, CHUNK - WIDTH + 1, 2)
+    starts = np.arange(CHUNK - WIDTH + 1)
     windows = starts[:, None] + np.arange(WIDTH)
     step = 0
     for _ in range(rounds):

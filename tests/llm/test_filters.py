@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from lexdex.llm.quality import train_quality
+from lexdex.llm.quality import DEPTH, FILTERS, WIDTH, ByteNetwork, train_quality
 from lexdex.llm.toxicity import ToxicityModel, learn_insults, train_toxicity
 from lexdex.llm.url_filter import judge_urls
 
@@ -57,6 +58,14 @@ def test_a_wide_vocabulary_of_insults_is_kept(spark):
     assert all(model.clause_score(word) > 0 for word in words)
 
 
+def test_filters_see_every_byte():
+    rng = np.random.default_rng(7)
+    network = ByteNetwork(*(rng.standard_normal(s) for s in ((256, DEPTH), (WIDTH * DEPTH, FILTERS), FILTERS, FILTERS)), 0.0)
+    text = rng.integers(97, 123, 300).astype(np.uint8)
+    padded = [np.concatenate([np.full(n, 32, np.uint8), text]) for n in (20, 21)]
+    assert np.allclose(network.chunk_values(padded[0])[0], network.chunk_values(padded[1])[0])
+
+
 def test_poor_passages_are_learned(spark, odd_docs):
     train, held = labelled(spark, lambda w, rng: [*w[:20], *[x + "%$#" for x in w[20:]]])
     model = train_quality(train, train.withColumn("good", 1 - F.col("bad")), "good")
