@@ -19,6 +19,7 @@ from .quality import train_quality
 from .tokens import token_count, vocabulary_path, with_token_ids
 from .toxicity import train_toxicity
 from .url_filter import judge_urls
+from .word_bpe import with_decoded, with_word_ids, word_vocabulary_path
 from .workers import import_from_here
 
 SEQUENCE_TOKENS = 2048
@@ -143,3 +144,15 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mixed order of all documents, with each source weighted by the square root of its number of documents."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs, smoothed_weights(docs)).drop("text").orderBy("slot", "place")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document, and checksums of its ids and of the text that they stand for."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = with_decoded(with_word_ids(docs, word_vocabulary_path()).drop("text"), word_vocabulary_path())
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

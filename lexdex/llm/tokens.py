@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Special token of the vocabulary; where it stands in a text, it gets its own id.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: White space in one run that tiktoken's pattern matcher has no stack for.
 LONG_BLANK = 50_000
 #: Texts whose ids are handed over together.
@@ -32,24 +34,24 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; strings of special tokens are ordinary text to it."""
+    """The tokenizer of a rank file."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: END_OF_TEXT_ID})
 
 
 @lru_cache(maxsize=2)
 def _patient_encoding(path: str) -> Tokenizer:
     """The same vocabulary in the slower library, which copes with white space of any length."""
-    tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
 
 
 def encoded(text: str, path: str) -> list[int]:
     """Ids of one text."""
     if len(text) > LONG_BLANK and regex.search(rf"\s{{{LONG_BLANK}}}", text):
         return _patient_encoding(path).encode(text, add_special_tokens=False).ids
+    if END_OF_TEXT in text:
+        return encoding(path).encode(text, allowed_special="all")
     return encoding(path).encode_ordinary(text)
 
 
