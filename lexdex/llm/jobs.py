@@ -19,6 +19,7 @@ from .quality import train_quality
 from .tokens import token_count, vocabulary_path, with_token_ids
 from .toxicity import train_toxicity
 from .url_filter import judge_urls
+from .whitening import finite, whiten
 from .word_bpe import with_decoded, with_word_ids, word_vocabulary_path
 from .workers import import_from_here
 
@@ -156,3 +157,23 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Whitened coordinates of every embedding, whose values are first turned into whole steps of 1/64."""
+    vectors = _table(spark, tables_dir, "embeddings").where(finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    found = whiten(vectors.select("vec_id", steps.alias("steps")), "steps", components)
+    sums, n = F.array(*[F.lit(s).cast("long") for s in found.sums]).cast("array<bigint>"), F.lit(found.n).cast("long")
+    gaps = F.zip_with("steps", sums, lambda x, s: (n * x - s) * (n * x - s))
+    rows = found.rows.select("vec_id", F.aggregate(gaps, F.lit(0).cast("long"), lambda a, g: a + g).alias("deviation"), F.posexplode("whitened"))
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(found.identity_error).cast("double").alias("identity_error"),
+    )
