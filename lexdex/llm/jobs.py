@@ -9,6 +9,7 @@ from ..operators.ranking import with_global_rank
 from ..session import scratch_dir
 from ..sources.tables import read_table
 from .fingerprints import fingerprint_text, fingerprints, likeness
+from .hard_negatives import hard_negatives
 from .hamming_search import nearest_codes, sign_code
 from .language_model import train_language_model
 from .length_histogram import length_histogram
@@ -19,7 +20,8 @@ from .quality import train_quality
 from .tokens import token_count, vocabulary_path, with_token_ids
 from .toxicity import train_toxicity
 from .url_filter import judge_urls
-from .whitening import finite, whiten
+from .vectors import finite
+from .whitening import whiten
 from .word_bpe import with_decoded, with_word_ids, word_vocabulary_path
 from .workers import import_from_here
 
@@ -159,6 +161,18 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every embedding whose id is divisible by 100, by values in whole steps of 1/256.
+
+    The labels of a seventh of the embeddings are changed first, so that some neighbours disagree.
+    """
+    vectors = _table(spark, tables_dir, "embeddings").where(finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    rows = vectors.select(F.col("vec_id").alias("id"), label.alias("label"), steps.alias("vector"))
+    return hard_negatives(rows, F.col("id") % 100 == 0)
+
+
 def whiten_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
     """Whitened coordinates of every embedding, whose values are first turned into whole steps of 1/64."""
     vectors = _table(spark, tables_dir, "embeddings").where(finite(F.col("embedding")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import mmap
+import pickle
 import re
 import tempfile
 import uuid
@@ -58,3 +59,15 @@ def mapped_arrays(folder: str, name: str, kinds: tuple[str, ...]) -> list[np.nda
         out.append(np.frombuffer(data, kind, rows, at))
         at += rows * np.dtype(kind).itemsize
     return out
+
+
+def write_object(folder: str, value: object) -> str:
+    """Store a Python object in a new file and return its name."""
+    return write_arrays(folder, [np.frombuffer(pickle.dumps(value), np.uint8)])
+
+
+def read_object(folder: str, name: str) -> object:
+    """The object stored in a file by :func:`write_object`."""
+    system, path = _located(f"{folder}/{name}")
+    with system.open_input_stream(path) as source:
+        return pickle.loads(source.read())

@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ..session import checkpointed
+from .vectors import common_width, finite
 
 #: Values in a block of rows (2 MB).
 BLOCK_VALUES = 1 << 18
@@ -42,11 +43,6 @@ class Whitening:
     rows: DataFrame  # the columns given and ``whitened``: a coordinate for each component
 
 
-def finite(vector: Column) -> Column:
-    """Whether a vector is there and all its entries are finite numbers."""
-    return F.coalesce(F.forall(vector, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))), F.lit(False))
-
-
 def _packed(vectors: DataFrame, vector: str, mean: list[float]) -> DataFrame:
     """Blocks of equally many centred rows (``values``), and their other columns (``rows``).
 
@@ -108,11 +104,10 @@ def whiten(vectors: DataFrame, vector: str, components: int) -> Whitening:
     are left out, so a single vector or equal vectors have no coordinates.
     """
     schema = StructType([*vectors.drop("whitened").schema.fields, StructField("whitened", ArrayType(DoubleType()))])
-    vectors = vectors.drop("whitened").where(finite(F.col(vector)) & (F.size(vector) > 0))
-    common = vectors.groupBy(F.size(vector).alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
-    if common is None:
+    vectors = vectors.drop("whitened").where(finite(F.col(vector)))
+    n, width = common_width(vectors, vector)
+    if n == 0:
         return Whitening(0, [], [], None, vectors.sparkSession.createDataFrame([], schema))
-    n, width = common["count"], common["width"]
     vectors = vectors.where(F.size(vector) == width)
     sums = list(vectors.agg(*[F.sum(F.col(vector)[i]).alias(str(i)) for i in range(width)]).first())
 
