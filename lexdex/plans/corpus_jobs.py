@@ -116,6 +116,17 @@ def postings(spark: SparkSession, tables_dir: str, percent: int = 1, name_by: st
     return index_parts(corpus(spark, tables_dir, name_by).select("doc", "text"), percent).postings
 
 
+def stop_list(docs: DataFrame, percent: int = 1) -> tuple[int, DataFrame]:
+    """Size of the stop list of a corpus, and its words with rank and frequency."""
+    vocab = Vocabulary.of(word_count(cut_tokens(docs, keep=())))
+    return stop_count(vocab.vocab_size, percent), vocab.stop_words(percent)
+
+
+def files_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc, text) with every listed file a document of its own: doc is a struct of file_id and name."""
+    return corpus(spark, tables_dir).select(F.struct("file_id", F.col("doc").alias("name")).alias("doc"), "text")
+
+
 def occurrences_of_asked_words(spark: SparkSession, tables_dir: str, percent: int = 1):
     """A postings source for hit counts: (word, doc) of every indexed occurrence of the asked words.
 
@@ -125,9 +136,7 @@ def occurrences_of_asked_words(spark: SparkSession, tables_dir: str, percent: in
     is split into lines.
     """
     docs = corpus(spark, tables_dir).select("doc", "text")
-    vocab = Vocabulary.of(word_count(cut_tokens(docs, keep=())))
-    k = stop_count(vocab.vocab_size, percent)
-    stop = vocab.stop_words(percent)
+    k, stop = stop_list(docs, percent)
 
     def occurrences(keys: skew.KeyCounts) -> DataFrame:
         asked = skew.restrict_to_keys(cut_tokens(docs, keep=("doc",)), keys)

@@ -280,6 +280,13 @@ def full_text_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     ).withColumn("n_postings", (F.size(F.split("postings_text", ";", -1)) - 1).cast("bigint"))
 
 
+def search_word_folder(spark: SparkSession, tables_dir: str, term: str = "Graisfourn", out_dir: str | None = None) -> DataFrame:
+    """Write the text outputs of the listing as :func:`full_text_run` does, then look one word up in the written index."""
+    out = out_dir or work_dir(spark, "search_word_folder")
+    full_text_run(spark, tables_dir, out)
+    return search_word_in_folder(spark, f"{out}/index", term)
+
+
 def full_text_run_folder(
     spark: SparkSession, input_folder: str, out_dir: str, percent: int = 1, line_mode: bool = False
 ) -> DataFrame:

@@ -17,6 +17,8 @@ TABLES = [
     "index_lines",
     "count_lines",
     "stop_lines",
+    "shelf_files",
+    "shelf_index_lines",
 ]
 
 
