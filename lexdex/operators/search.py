@@ -134,22 +134,29 @@ def search_multi_word(postings: PostingsSource, requests: DataFrame, rows_per_ta
 
     Hits of 'any' requests, and of requests for one word, go straight to the
     result.  For the others, the documents that hold every query word are found
-    from distinct (word, document) pairs, before any position is looked at.
+    from distinct (word, document) pairs, and only their postings are looked up.
+    So every request's words meet the index once, and postings are counted once.
     """
     terms = multi_word_requests(requests).select(
         "request_id", "mode_used", F.size("words").alias("n_words"), F.explode("words").alias("word")
     )
     keys, needed = asked_postings(postings, terms, rows_per_task)
     needed = checkpointed(needed)
+    hot = skew.hot_products(needed, keys, rows_per_task)
     every_word = (F.col("mode_used") == "all") & (F.col("n_words") > 1)
+    places = [c for c in needed.columns if c != "word"]
+    loose = skew.product_join(terms.where(~every_word), needed, "word", ["request_id"], places, keys, hot_keys=hot)
+    # A request with a word that no document holds is over before any list is read.
     strict = terms.where(every_word)
-    pairs = _hits(strict.select("request_id", "word").distinct(), needed.select("word", "doc").distinct(), keys, rows_per_task)
-    complete = pairs.groupBy("request_id", "doc").agg(F.count(F.lit(1)).cast("int").alias("n_words"))
-    in_complete = _hits(strict, needed, keys, rows_per_task).join(complete, ["request_id", "doc", "n_words"], "left_semi")
-    kept = _hits(terms.where(~every_word), needed, keys, rows_per_task).unionByName(in_complete)
+    known = strict.join(needed.select("word").distinct(), "word").groupBy("request_id", "n_words").count().where(F.col("count") == F.col("n_words"))
+    strict = strict.join(known, "request_id", "left_semi")
+    holding = needed.select("word", "doc").distinct()
+    pairs = skew.product_join(strict, holding, "word", ["request_id"], ["doc"], keys, hot_keys=hot)
+    complete = pairs.groupBy("request_id", "mode_used", "n_words", "doc").agg(F.collect_list("word").alias("words"))
+    complete = complete.where(F.size("words") == F.col("n_words")).select("request_id", "mode_used", "doc", F.explode("words").alias("word"))
     # A source of bare occurrences (word, doc) gives hits without coordinates.
-    coordinates = [c for c in ("line_no", "pos") if c in needed.columns]
-    return kept.select("request_id", "mode_used", "word", "doc", *coordinates)
+    columns = ["request_id", "mode_used", "word", "doc", *[c for c in ("line_no", "pos") if c in needed.columns]]
+    return loose.select(*columns).unionByName(complete.join(needed, ["word", "doc"]).select(*columns))
 
 
 def multi_word_summary(postings: PostingsSource, requests: DataFrame) -> DataFrame:

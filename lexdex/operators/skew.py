@@ -102,8 +102,32 @@ def skew_join(
     return salted_left.join(repeated_right, [key, _SALT], how).drop(_SALT)
 
 
+def hot_products(right: DataFrame, keys: KeyCounts, rows_per_task: int | None = None) -> tuple[int, DataFrame]:
+    """Number and table of the keys whose join puts out more than ``rows_per_task`` rows, with the parts of either side.
+
+    ``keys`` is :func:`count_keys` of the left side.  One call serves several joins of the same keys.
+    """
+    most = float(rows_per_task or OUTPUT_ROWS_PER_TASK)
+    matches = right.groupBy(keys.key).agg(F.count(F.lit(1)).cast("double").alias("__matches"))
+    rows, found = F.col(_ROWS).cast("double"), F.col("__matches")
+
+    def parts(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(math.sqrt(most)), F.lit(most) / other)).cast("int")
+
+    hot = keys.counts.join(matches, keys.key).where(rows * found > most)
+    hot = checkpointed(hot.select(keys.key, parts(rows, found).alias("__lefts"), parts(found, rows).alias("__rights")))
+    return hot.count(), hot
+
+
 def product_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: list[str], right_id: list[str], keys: KeyCounts, rows_per_task: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: list[str],
+    right_id: list[str],
+    keys: KeyCounts,
+    rows_per_task: int | None = None,
+    hot_keys: tuple[int, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner join of two sides that may both hold a key many times.
 
@@ -111,19 +135,11 @@ def product_join(
     for a word with very many postings are as heavy as the reverse.  A key that
     puts out more than ``rows_per_task`` rows is cut into a grid: each side's
     rows are dealt to parts by a hash of their id columns and repeated once per
-    part of the other side.  ``right`` is read three times, so it should be a
-    stored table.  ``keys`` is :func:`count_keys` of ``left``.
+    part of the other side.  ``right`` is read more than once, so it should be a
+    stored table.  ``keys`` is :func:`count_keys` of ``left``, and ``hot_keys`` is
+    :func:`hot_products`, computed when not given.
     """
-    most = float(rows_per_task or OUTPUT_ROWS_PER_TASK)
-    matches = right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("__matches"))
-    rows, found = F.col(_ROWS).cast("double"), F.col("__matches")
-
-    def parts(own: Column, other: Column) -> Column:
-        return F.ceil(own / F.greatest(F.lit(math.sqrt(most)), F.lit(most) / other)).cast("int")
-
-    hot = keys.counts.join(matches, key).where(rows * found > most)
-    hot = checkpointed(hot.select(key, parts(rows, found).alias("__lefts"), parts(found, rows).alias("__rights")))
-    n_hot = hot.count()
+    n_hot, hot = hot_keys or hot_products(right, keys, rows_per_task)
     if n_hot == 0:
         return left.join(right, key)
     hot = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
