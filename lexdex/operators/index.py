@@ -21,6 +21,7 @@ from ..functions.postings import (
     postings_text,
 )
 from ..functions.text import unsafe_name_reason
+from ..session import checkpointed
 
 #: Largest stop list broadcast whole to every task of the anti-join.
 MAX_BROADCAST_STOP_WORDS = 1_000_000
@@ -49,12 +50,16 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, k: int | None =
 
 
 def remove_words(tokens: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
-    """Drop tokens whose word is in ``words`` (distinct words, ``n_words`` of them)."""
+    """Drop tokens whose word is in ``words`` (``n_words`` distinct words with their ``freq``).
+
+    The most frequent ones always go map-side, so a shuffle for the others never sees a hot word.
+    """
     if n_words == 0:
         return tokens
     if n_words <= MAX_BROADCAST_STOP_WORDS:
         return tokens.join(F.broadcast(words.select("word")), "word", "left_anti")
-    return tokens.join(words.select("word"), "word", "left_anti")
+    hot = checkpointed(words.orderBy(F.desc("freq"), "word").limit(MAX_BROADCAST_STOP_WORDS).select("word"))
+    return tokens.join(F.broadcast(hot), "word", "left_anti").join(words.select("word"), "word", "left_anti")
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:

@@ -247,7 +247,7 @@ def index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     text form only and reported in ``withheld/``.
     """
     out = out_dir or work_dir(spark, "index_job")
-    stop = checkpointed(read_stop_words(spark, tables_dir).select("word").distinct())
+    stop = checkpointed(read_stop_words(spark, tables_dir).groupBy("word").agg(F.max("freq").alias("freq")))
     docs = corpus(spark, tables_dir).select("doc", "text")
     postings = index_ops.remove_words(corpus_token_positions(docs, keep=("doc",)), stop, stop.count()).select(
         *index_ops.POSTING_COLUMNS

@@ -119,3 +119,15 @@ def test_merge_index_parts_counts_documents(spark):
     row = index_ops.merge_index_parts(index_ops.decode_postings(lines)).first()
     assert (row.n_postings, row.n_docs) == (3, 2)
     assert [tuple(p) for p in row.postings] == [("a", 2, 2), ("a", 10, 2), ("b", 1, 1)]
+
+
+def test_long_word_lists_lose_their_most_frequent_words_first(spark, monkeypatch):
+    from lexdex.operators import index
+
+    monkeypatch.setattr(index, "MAX_BROADCAST_STOP_WORDS", 2)
+    tokens = spark.createDataFrame([(w,) for w in "aaaabbbccdefg"], "word string")
+    words = spark.createDataFrame([("a", 4), ("c", 2), ("b", 3), ("d", 1)], "word string, freq bigint")
+    kept = index.remove_words(tokens, words, 4)
+    assert sorted(r["word"] for r in kept.collect()) == ["e", "f", "g"]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("LeftAnti") == 2
