@@ -57,24 +57,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     rules = rules.where("host IS NOT NULL AND verdict IS NOT NULL").select("host", F.coalesce("path", F.lit("")).alias("path"), "verdict")
     entries = rules.groupBy(F.concat("host", "path").alias("entry")).agg(F.max("verdict").alias("listed"))
     labels, length = F.size(F.split("host", r"\.")), F.length("path")
-    shapes = rules.select(labels.alias("labels"), length.alias("length")).distinct().collect()
+    # One for each pair of a number of host labels and a path length that occurs in the list.
+    shapes = rules.select(F.struct(labels.alias("labels"), length.alias("length")).alias("shape")).agg(F.collect_set("shape")).scalar()
     words = min(MAX_WORDS, 1 << max(6, (entries.count() // 4).bit_length()))
     held = bloom_filter(entries, words).scalar()
 
     rows = pages.select(F.struct(*names).alias("row"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")).withColumn("n", F.monotonically_increasing_id())
 
-    def may_be_listed(entry: Column) -> Column:
-        word, bits = _word_and_bits(entry, words)
-        return F.when(F.get(held, word).bitwiseAND(bits) == bits, entry)
-
-    fits = [
-        F.when(
-            (labels >= s["labels"]) & (length >= s["length"]),
-            may_be_listed(F.concat(F.substring_index("host", ".", -s["labels"]), F.substring("path", 1, s["length"]))),
-        )
-        for s in shapes
-    ]
-    hits = rows.withColumn("entry", F.explode_outer(F.array_compact(F.array(*fits, F.lit(None).cast("string")))))
+    def prefix(shape: Column) -> Column:
+        """The host's last labels and the path's beginning, as long as those of a listed rule."""
+        ending = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+        fits = (labels >= shape["labels"]) & (length >= shape["length"])
+        return F.when(fits, F.concat(ending, F.substring("path", F.lit(1), shape["length"])))
+
+    prefixes = rows.withColumn("shapes", shapes).withColumn("prefixes", F.array_compact(F.transform("shapes", prefix)))
+    # The null at the end keeps rows without a prefix that may be listed.
+    hits = prefixes.select(*rows.columns, F.explode(F.array_append("prefixes", F.lit(None).cast("string"))).alias("entry"))
+    word, bits = _word_and_bits(F.col("entry"), words)
+    hits = hits.where(F.col("entry").isNull() | (F.get(held, word).bitwiseAND(bits) == bits))
     judged = hits.join(entries, "entry", "left").withColumn("found", F.when(F.col("listed").isNotNull(), F.struct(F.length("entry"), "entry", "listed")))
     best = judged.groupBy("n").agg(F.any_value("row").alias("row"), F.any_value("host").alias("host"), F.any_value("path").alias("path"), F.max("found").alias("found"))
     return best.select(

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from lexdex.llm.jobs import filter_urls
 from lexdex.llm.quality import DEPTH, FILTERS, WIDTH, ByteNetwork, train_quality
 from lexdex.llm.toxicity import ToxicityModel, learn_insults, train_toxicity
 from lexdex.llm.url_filter import judge_urls
@@ -96,3 +97,36 @@ def test_longest_rule_decides(spark):
     assert all(tuple(r)[1:] == URLS[r["url"]] for r in rows)
     assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow' AND rule IS NULL").count() == len(rows)
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_rules_of_many_lengths_equal_a_look_at_each(spark, tmp_path):
+    rng = random.Random(13)
+    hosts = ["com", "example.com", "www.example.com", "a.b.example.com", "example.net", ""]
+    path = lambda: "/" + "".join(rng.choices("ab/", k=rng.randrange(60)))
+    rules = {(rng.choice(hosts[:5]), path()): rng.choice(["allow", "block"]) for _ in range(300)} | {("example.com", "/a"): "block"}
+    urls = {i: f"http://{rng.choice(hosts)}{path()}{rng.choice(['', '?a', '#a'])}" for i in range(300)}
+    table = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")
+    found = {r["id"]: r for r in judge_urls(spark.createDataFrame(list(urls.items()), "id int, url string"), table, otherwise="none").collect()}
+    for i, row in found.items():
+        fits = [(len(h + p), h + p, v) for (h, p), v in rules.items() if (f".{row['host']}").endswith(f".{h}") and row["path"].startswith(p)]
+        assert (row["rule"], row["verdict"]) == max(fits, default=(0, None, "none"))[1:], urls[i]
+    assert len(found) == 300 and {r["verdict"] for r in found.values()} == {"allow", "block", "none"}
+
+
+def test_url_job_judges_every_page(spark, tmp_path):
+    pages = [(1, "http://WWW.Example.com/en/x"), (2, "http://example.com/en/"), (3, "x://a.net/fr/?q"), (4, "no host"), (5, None), (5, None), (None, "x://b.com")]
+    spark.createDataFrame(pages, "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = filter_urls(spark, str(tmp_path))
+    assert got.columns == ["page_id", "host", "path", "rule", "verdict"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [
+            (1, "www.example.com", "/en/x", "www.example.com/en/", "allow"),
+            (2, "example.com", "/en/", "example.com/en/", "block"),
+            (3, "a.net", "/fr/", "net/fr/", "block"),
+            (4, "", "", None, "allow"),
+            (5, "", "", None, "allow"),
+            (5, "", "", None, "allow"),
+            (None, "b.com", "", None, "allow"),
+        ],
+        key=str,
+    )
