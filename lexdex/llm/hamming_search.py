@@ -6,9 +6,9 @@ values, then all values one bit away, then two, and so on.  Once all segments ar
 searched to radius r, every code within segments * (r + 1) - 1 bits of the query
 has been seen, so the search ends when the k-th distance found is no larger.
 
-Codes are spread over blocks that fit a task, every query visits every block, and
-the best of all blocks are the answer.  Equal codes are searched for, and found,
-only once.
+Codes are spread over blocks that fit a task, and each block's tables are built and
+stored once.  Groups of queries then visit all blocks, and the best of all are the answer.
+Equal codes are searched for, and found, only once.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed, default_parallelism, scratch_dir
+from .shared_files import read_object, write_object
+
 SEGMENT = 16
-#: Different codes, and different queries, that one task holds.
-BLOCK_CODES, BLOCK_QUERIES = 500_000, 512
+#: Different codes in a block, different queries that a task takes along, and the most blocks it visits.
+BLOCK_CODES, BLOCK_QUERIES, BLOCKS = 500_000, 512, 16
 
 
 def sign_code(vector: Column, dimensions: int) -> Column:
@@ -82,6 +85,16 @@ class SegmentIndex:
         return rows, distances
 
 
+@lru_cache(maxsize=2)
+def _index(folder: str, file: str) -> SegmentIndex:
+    return read_object(folder, file)
+
+
+def _matrix(table: pa.Table) -> np.ndarray:
+    """The codes of a table, a row each."""
+    return np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest rows of ``codes`` for each row of ``queries``: ``query_id``, ``rank``, ``id`` and ``distance``.
 
@@ -100,30 +113,31 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     # An id takes one place for each of its codes, and a query's own places have to leave k for others.
     several = copies.groupBy("id").agg(F.count(F.lit(1)).alias("own")).where("own > 1")
     asked = queries.join(several, F.col("query_id") == F.col("id"), "left").groupBy("code").agg((F.coalesce(F.max("own"), F.lit(1)) + k).alias("wanted"))
-    blocks, chunks = math.ceil(listed.count() / BLOCK_CODES) or 1, math.ceil(asked.count() / BLOCK_QUERIES) or 1
+    blocks, groups = math.ceil(listed.count() / BLOCK_CODES) or 1, math.ceil(asked.count() / BLOCK_QUERIES) or 1
+    folder = scratch_dir(codes.sparkSession, "segment-indexes")
 
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    def build(held: pa.Table) -> pa.Table:
+        return pa.table({"file": [write_object(folder, SegmentIndex(_matrix(held), held.column("weight").to_numpy()))]})
 
-    held = listed.select("code", F.size("ids").alias("weight"), F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"), every(chunks).alias("chunk"))
+    held = listed.select("code", F.size("ids").alias("weight"), F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"))
+    # One name for each BLOCK_CODES codes.
+    files = sorted(r["file"] for r in checkpointed(held.groupBy("block").applyInArrow(build, "file string")).collect())
+    tasks = max(1, math.ceil(len(files) / BLOCKS), min(len(files), math.ceil(default_parallelism(codes.sparkSession) / groups)))
+    shares = [files[i::tasks] for i in range(tasks)]
     wanted = asked.select(F.col("code").alias("asked"), "wanted")
-    asked = asked.select(F.col("code").alias("code"), "wanted", F.pmod(F.xxhash64("code"), F.lit(chunks)).alias("chunk"), every(blocks).alias("block"))
-
-    def search(held: pa.Table, asked: pa.Table) -> pa.Table:
-        def matrix(t: pa.Table) -> np.ndarray:
-            return np.frombuffer(b"".join(t.column("code").to_pylist()), np.uint8).reshape(t.num_rows, -1)
+    asked = asked.select("code", "wanted", F.pmod(F.xxhash64("code"), F.lit(groups)).alias("group"), F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("share"))
 
+    def search(asked: pa.Table) -> pa.Table:
         out: list[tuple] = []
-        if held.num_rows and asked.num_rows:
-            codes = matrix(held)
-            index = SegmentIndex(codes, held.column("weight").to_numpy())
-            for query, most in zip(matrix(asked), asked.column("wanted").to_pylist()):
+        for file in shares[asked.column("share")[0].as_py()]:
+            index = _index(folder, file)
+            for query, most in zip(_matrix(asked), asked.column("wanted").to_pylist()):
                 rows, distances = index.nearest(query, most)
-                out += [(query.tobytes(), codes[r].tobytes(), int(d)) for r, d in zip(rows, distances)]
+                out += [(query.tobytes(), index.codes[r].tobytes(), int(d)) for r, d in zip(rows, distances)]
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))], ["asked", "code", "distance"])
 
-    found = held.groupBy("block", "chunk").cogroup(asked.groupBy("block", "chunk")).applyInArrow(search, "asked binary, code binary, distance bigint")
+    found = asked.groupBy("group", "share").applyInArrow(search, "asked binary, code binary, distance bigint")
     found = found.join(listed, "code").select("asked", "distance", F.inline("ids"))
     order = Window.partitionBy("asked").orderBy("distance", "id")
     best = found.withColumn("n", F.row_number().over(order)).join(wanted, "asked").where(F.col("n") <= F.col("wanted"))

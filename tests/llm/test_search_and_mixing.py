@@ -1,13 +1,19 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from lexdex.llm import hamming_search
 from lexdex.llm.fingerprints import combined, fingerprint_text, fingerprints, likeness
 from lexdex.llm.hamming_search import nearest_codes, sign_code
 from lexdex.llm.mixing import mix_sources, slots_in_period, smoothed_weights, whole_shares
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [500_000, 40])
+def test_nearest_codes_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(hamming_search, "BLOCK_CODES", block)
+    monkeypatch.setattr(hamming_search, "BLOCK_QUERIES", block // 4)
+    monkeypatch.setattr(hamming_search, "BLOCKS", 3)
     rng = random.Random(1)
     codes = [(i, rng.getrandbits(32) & rng.getrandbits(32)) for i in range(400)] + [(i, 77) for i in range(400, 430)]
     rows = [(i, c.to_bytes(4, "big")) for i, c in codes] + [(None, b"0000"), (999, None)]
