@@ -57,7 +57,10 @@ class WordBpe:
         self._special = regex.compile("(" + ("|".join(map(regex.escape, self.special)) or "(?!)") + ")")
         self.ids = {self._letters(token): i for token, i in model["vocab"].items()}
         self.tokens = {i: token for token, i in (model["vocab"] | self.special).items()}
-        self.longest = max(map(len, self.ids))
+        #: Length of the longest token that begins with these letters.
+        self._longest: dict[str, int] = {}
+        for token in self.ids:
+            self._longest[token[:3]] = max(len(token), self._longest.get(token[:3], 0))
         self._known: dict[str, bytes] = {}
         self._held = 0
 
@@ -116,7 +119,7 @@ class WordBpe:
         """Always the longest token that fits, from the start of the word."""
         out, at = [], 0
         while at < len(word):
-            end = min(len(word), at + self.longest)
+            end = min(len(word), at + self._longest.get(word[at : at + 3], 2))
             while word[at:end] not in self.ids:
                 end -= 1
             out.append(self.ids[word[at:end]])
