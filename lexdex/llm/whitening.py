@@ -16,18 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import Matrices
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from ..session import checkpointed
+from ..session import checkpointed, default_parallelism
 from .vectors import common_width, finite
 
-#: Values in a block of rows (2 MB).
-BLOCK_VALUES = 1 << 18
+#: Values in a block of rows (half a megabyte).
+BLOCK_VALUES = 1 << 16
 #: Part of the largest eigenvalue up to which a component counts as having no variance.
 NO_VARIANCE = 1e-12
 
@@ -67,32 +67,60 @@ def _packed(vectors: DataFrame, vector: str, mean: list[float]) -> DataFrame:
     return whole.mapInArrow(pack, "rows binary, values binary")
 
 
-def _scatter(blocks: RDD, n_blocks: int, rows: int, width: int) -> np.ndarray:
-    """Sum over all blocks ``(number, values)`` of the transposed block times the block.
+def _matrix(blocks: DataFrame, at: Column, rows: int, width: int) -> BlockMatrix:
+    """A matrix of the blocks (``block``, ``values``) at the places (row, column) that ``at`` gives.
 
-    Each block stands in one of ``side`` bands of columns on either side of the product.
-    All pairs of bands occur, so the partial sums fill a square that all tasks share.
+    BlockMatrix takes an RDD from Python, which makes an object of every number.  Its own way
+    in, a table of matrices, is filled with whole blocks here.
     """
-    side = math.isqrt(min(n_blocks, blocks.context.defaultParallelism))
 
-    def in_bands(band) -> BlockMatrix:
-        placed = blocks.map(lambda b: ((b[0], band(b[0])), Matrices.dense(rows, width, b[1].ravel("F"))))
-        return BlockMatrix(placed, rows, width, n_blocks * rows, side * width)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, values in zip(batch.column("at"), batch.column("values")):
+                numbers = pa.ListArray.from_arrays([0, rows * width], pa.Array.from_buffers(pa.float64(), rows * width, [None, values.as_buffer()]))
+                none, size = pa.nulls(1, pa.list_(pa.int32())), [pa.array([n], pa.int32()) for n in (rows, width)]
+                parts = [pa.array([1], pa.int8()), *size, none, none, numbers, pa.array([True])]
+                matrix = pa.StructArray.from_arrays(parts, MatrixUDT.sqlType().names)
+                yield pa.record_batch([pa.array([at.as_py()], batch.column("at").type), matrix], ["at", "matrix"])
+
+    placed = blocks.select(at.alias("at"), "values")
+    table = placed.mapInArrow(place, StructType([placed.schema["at"], StructField("matrix", MatrixUDT())]))
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", table, rows, width, 0, 0), rows, width)
 
-    product = in_bands(lambda k: k % side).transpose().multiply(in_bands(lambda k: k // side % side))
-    return product.blocks.map(lambda b: b[1].toArray()).treeReduce(np.add)
 
+def _at(row: Column, column: Column) -> Column:
+    return F.struct(row.cast("long").alias("row"), column.cast("long").alias("column"))
 
-def _times(blocks: RDD, n_blocks: int, rows: int, factor: np.ndarray) -> RDD:
+
+def _scatter(blocks: DataFrame, n_blocks: int, rows: int, width: int) -> np.ndarray:
+    """Sum over all blocks of the transposed block times the block.
+
+    Each block stands in one of ``side`` bands of columns on either side of the product.
+    All pairs of bands occur, so the partial sums fill a square that all tasks share.
+    """
+    side, k = math.isqrt(min(n_blocks, default_parallelism(blocks.sparkSession))), F.col("block")
+    left = _matrix(blocks, _at(k, k % side), rows, width)
+    right = _matrix(blocks, _at(k, F.floor(k / side) % side), rows, width)
+    return left.transpose().multiply(right).blocks.map(lambda b: b[1].toArray()).treeReduce(np.add)
+
+
+def _times(blocks: DataFrame, n_blocks: int, rows: int, factor: np.ndarray) -> DataFrame:
     """Each block times ``factor``: the blocks form a square, and the factor stands on the diagonal of its own."""
-    side = math.isqrt(n_blocks - 1) + 1
+    side, k = math.isqrt(n_blocks - 1) + 1, F.col("block")
     width, out = factor.shape
-    square = blocks.map(lambda b: (divmod(b[0], side), Matrices.dense(rows, width, b[1].ravel("F"))))
-    diagonal = blocks.context.parallelize(range(side)).map(lambda k: ((k, k), Matrices.dense(width, out, factor.ravel("F"))))
-    product = BlockMatrix(square, rows, width, side * rows, side * width).multiply(
-        BlockMatrix(diagonal, width, out, side * width, side * out)
-    )
-    return product.blocks.map(lambda b: (b[0][0] * side + b[0][1], b[1].toArray()))
+    diagonal = blocks.sparkSession.range(side).select(F.col("id").alias("block"), F.lit(factor.tobytes()).alias("values"))
+    square = _matrix(blocks, _at(F.floor(k / side), k % side), rows, width)
+    product = square.multiply(_matrix(diagonal, _at(k, k), width, out))
+    found = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model).toDF("at", "matrix")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, matrix in zip(batch.column("block"), batch.column("matrix")):
+                values = matrix["values"].values.to_numpy().reshape(rows, out, order="C" if matrix["isTransposed"].as_py() else "F")
+                yield pa.record_batch([[block.as_py()], [values.tobytes()]], ["block", "values"])
+
+    number = (F.col("at._1") * side + F.col("at._2")).cast("long")
+    return found.select(number.alias("block"), F.unwrap_udt("matrix").alias("matrix")).mapInArrow(read, "block bigint, values binary")
 
 
 def whiten(vectors: DataFrame, vector: str, components: int) -> Whitening:
@@ -113,27 +141,23 @@ def whiten(vectors: DataFrame, vector: str, components: int) -> Whitening:
 
     packed = checkpointed(_packed(vectors, vector, [s / n for s in sums]))
     n_blocks, rows = packed.count(), max(1, BLOCK_VALUES // width)
-    numbered = packed.rdd.zipWithIndex()
-    blocks = numbered.map(lambda b: (b[1], np.frombuffer(b[0]["values"]).reshape(rows, width)))
-    values, axes = np.linalg.eigh(_scatter(blocks, n_blocks, rows, width) / n)
+    numbered = packed.rdd.zipWithIndex().map(lambda b: (b[1], *b[0])).toDF("block bigint, rows binary, values binary")
+    values, axes = np.linalg.eigh(_scatter(numbered, n_blocks, rows, width) / n)
     values, axes = values[::-1], axes[:, ::-1]
     kept = min(components, int(np.count_nonzero(values > max(values[0], 0) * NO_VARIANCE)))
     if kept == 0:
         return Whitening(n, sums, [], None, vectors.withColumn("whitened", F.array().cast("array<double>")))
-    turned = _times(blocks, n_blocks, rows, axes[:, :kept] / np.sqrt(values[:kept]))
-    turned = checkpointed(turned.map(lambda b: (b[0], bytearray(b[1].tobytes()))).toDF("block bigint, whitened binary"))
-    coordinates = turned.rdd.map(lambda b: (b["block"], np.frombuffer(b["whitened"]).reshape(rows, kept)))
-    covariance = _scatter(coordinates, n_blocks, rows, kept) / n
+    turned = checkpointed(_times(numbered, n_blocks, rows, axes[:, :kept] / np.sqrt(values[:kept])))
+    covariance = _scatter(turned, n_blocks, rows, kept) / n
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for others, whitened in zip(batch.column("rows").to_pylist(), batch.column("whitened").to_pylist()):
+            for others, whitened in zip(batch.column("rows").to_pylist(), batch.column("values").to_pylist()):
                 (part,) = pa.ipc.open_stream(others)
                 used = np.frombuffer(whitened)[: part.num_rows * kept]
                 yield part.append_column("whitened", pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * kept, used))
 
-    others = numbered.map(lambda b: (b[1], b[0]["rows"])).toDF("block bigint, rows binary")
-    found = others.join(turned, "block").select("rows", "whitened").mapInArrow(unpack, schema)
+    found = numbered.select("block", "rows").join(turned, "block").select("rows", "values").mapInArrow(unpack, schema)
     return Whitening(
         n, sums, (values[:kept] / values.sum()).tolist(), float(np.abs(covariance - np.eye(kept)).max()), found
     )
