@@ -1,60 +1,44 @@
 """Jobs over the inbox folder's change feed (the ``file_changes`` table).
 
 :class:`InboxIndex` keeps an index current as batches of changes arrive and
-ends exactly where a full rebuild over the current files would.  Its stored
-state is append-only and never overwritten: every attempt at batch N writes
-folders of its own, ``.../batch=N/attempt=A``:
-
-* ``versions``  (path, changed_at, change_id, op): paths whose
-  deciding change moved in batch N; a path's current version is its greatest
-  (changed_at, change_id) over all batches, so deletes stay as tombstones and
-  a late, older change never wins;
-* ``tokens``    (word, doc, line_no, pos, change_id): every token of
-  the files put in batch N, stop words included;
-* ``deltas``    (word, delta): word-count changes of batch N (new
-  texts counted up, replaced or deleted texts counted down);
-* ``applied``   (change_id): the changes batch N consumed.  It is
-  written last, so it commits the batch and names its attempt;
-* ``stop_words`` (rank, word, freq): the stop list after batch N.
-
-Current word counts are the summed deltas; the stop list is recomputed from
-them (a change can move a word into or out of it, which changes postings of
-untouched files); the postings are the tokens of current versions minus the
-stop words.  Only files that changed are ever tokenized again.
-
-Every ``COMPACT_EVERY`` batches the state is compacted into
-``compacted/upto=N/attempt=A``: the current version of every path, the
-tokens of current versions only, the summed word counts and the applied
-change ids; (N, A) is then appended to ``compactions``.  Reads take the last
-committed compaction and the committed batches after it, so tokens of
-replaced files stop being read and a read never scans the whole history.
-
-A stopped run resumes cleanly: every read takes only committed attempts, so
-the folders of an attempt that stopped half way are never read, the batch
-is written again under a new attempt, and changes already applied are
-skipped.
+ends exactly where a full rebuild over the current files would.  It stores, with
+a new folder for every update:
+
+* ``tokens``    (word, doc, line_no, pos, change_id): every token of the files
+  put by the update, stop words included;
+* ``counts``    (word, doc, change_id, freq): how often each file has each word;
+* ``versions``  (path, changed_at, change_id, op, batch): which change now decides
+  a path, and the update that holds its tokens.  It is written last.
+
+A path's current version is its greatest (changed_at, change_id), so deletes
+stay as tombstones and a late, older change never wins.  Only tokens that a
+current version points to count.  So replaced files drop out, and so do those
+of an update that stopped half way; applying its changes again completes it.
+Only files that changed are ever tokenized, and an update reads versions alone.
+
+The stop list follows from the counts of the current files, as a change can move
+a word into or out of it, which changes postings of untouched files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ..operators import changes as change_ops
 from ..operators.index import POSTING_COLUMNS, remove_stop_words
 from ..operators.text import corpus_token_positions
 from ..operators.vocabulary import Vocabulary, stop_count
-from ..session import checkpointed, new_attempt, scratch_dir, work_dir
+from ..session import checkpointed, scratch_dir, work_dir
 from ..sources import tables
+from ..sources.batches import add_batch, read_batches
 from .build import build_index as store_index
 
 #: Number of arrival-ordered batches the whole feed is replayed in.
 REPLAY_BATCHES = 4
 
-#: Batches between two compactions of the incremental index's state.
-COMPACT_EVERY = 16
-
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "file_changes").select(
@@ -91,154 +75,52 @@ class InboxIndex:
         self.spark = spark
         self.state_dir = state_dir
         self.percent = percent
-        self._snapshot_cache: tuple[int, str | None, list[tuple[int, str]], int] | None = None
-
-    # -------------------------------------------------------------- state
-
-    def _snapshot(self) -> tuple[int, str | None, list[tuple[int, str]]]:
-        """(last compaction, its attempt, committed (batch, attempt) pairs after it), read once until the next commit.
-
-        The pairs are one small row per batch, read from the partition folders
-        of ``applied`` alone; the number of the last committed batch is kept
-        beside them.
-        """
-        if self._snapshot_cache is None:
-            base, attempt = self.last_compaction()
-            try:
-                applied = self.spark.read.parquet(f"{self.state_dir}/applied").select("batch", "attempt")
-                last = applied.agg(F.max("batch")).first()[0]
-                # Only batches after the last compaction are read: at most COMPACT_EVERY of them.
-                pairs = [(int(r["batch"]), r["attempt"]) for r in applied.where(F.col("batch") > base).distinct().collect()]
-            except AnalysisException:
-                last, pairs = None, []
-            self._snapshot_cache = (base, attempt, pairs, -1 if last is None else int(last))
-        return self._snapshot_cache[:3]
-
-    def last_compaction(self) -> tuple[int, str | None]:
-        """(batch, attempt) of the last committed compaction; (-1, None) if none."""
-        try:
-            done = self.spark.read.parquet(f"{self.state_dir}/compactions")
-        except AnalysisException:
-            return -1, None
-        row = done.orderBy(F.col("upto").desc(), F.col("attempt")).limit(1).first()
-        return (-1, None) if row is None else (int(row["upto"]), row["attempt"])
-
-    def _read(self, part: str, schema: str) -> DataFrame:
-        """A part of the state: the last compaction's and the committed batches' after it."""
-        base, attempt, pairs = self._snapshot()
-        out = None
-        if base >= 0:
-            out = self.spark.read.parquet(f"{self.state_dir}/compacted/upto={base}/attempt={attempt}/{part}")
-        # Attempt ids are unique, and compaction keeps this list to a few batches:
-        # a partition filter on them reads only committed folders.
-        attempts = [a for b, a in pairs if b > base]
-        if attempts:
-            df = self.spark.read.parquet(f"{self.state_dir}/{part}")
-            later = df.where((F.col("batch") > base) & F.col("attempt").isin(attempts)).drop("batch", "attempt")
-            out = later if out is None else out.unionByName(later)
-        return self.spark.createDataFrame([], schema) if out is None else out
-
-    def compact(self, upto: int) -> None:
-        """Write the state as of committed batch ``upto`` in compact form, then commit it."""
-        root, attempt = self.state_dir, new_attempt()
-        where = f"{root}/compacted/upto={upto}/attempt={attempt}"
-        versions = self.current_versions()
-        live = versions.where(F.col("op") == "put").select(F.col("path").alias("doc"), "change_id")
-        tokens = self._read("tokens", "word string, doc string, line_no bigint, pos bigint, change_id bigint")
-        versions.write.parquet(f"{where}/versions")
-        tokens.join(live, ["doc", "change_id"], "left_semi").write.parquet(f"{where}/tokens")
-        self._word_deltas().write.parquet(f"{where}/deltas")
-        self.applied_changes().distinct().write.parquet(f"{where}/applied")
-        self.spark.createDataFrame([(upto, attempt)], "upto bigint, attempt string").write.mode("append").parquet(
-            f"{root}/compactions"
-        )
-        self._snapshot_cache = None
-
-    def last_batch(self) -> int:
-        """Number of the last committed batch, -1 before the first."""
-        self._snapshot()
-        return self._snapshot_cache[3]
-
-    def applied_changes(self) -> DataFrame:
-        return self._read("applied", "change_id bigint")
 
     def current_versions(self) -> DataFrame:
-        versions = self._read("versions", "path string, changed_at timestamp, change_id bigint, op string")
-        return change_ops.deciding_changes(versions, with_text=False)
+        """(path, changed_at, change_id, op, batch): the change that decides each path, deletes included."""
+        stored = read_batches(
+            self.spark, f"{self.state_dir}/versions", "path string, changed_at timestamp, change_id bigint, op string, batch string"
+        )
+        latest = stored.groupBy("path").agg(F.max(F.struct("changed_at", "change_id", "op", "batch")).alias("c"))
+        return latest.select("path", "c.*")
 
-    # -------------------------------------------------------------- apply
+    def _of_current_files(self, part: str, schema: str) -> DataFrame:
+        """Stored rows of current files; folders without any are not read where the list of files can be broadcast."""
+        live = self.current_versions().where(F.col("op") == "put").select(F.col("path").alias("doc"), "change_id", "batch")
+        stored = read_batches(self.spark, f"{self.state_dir}/{part}", f"{schema}, batch string")
+        return stored.join(live, ["batch", "doc", "change_id"], "left_semi").drop("batch", "change_id")
 
     def apply(self, changes: DataFrame) -> int:
         """Apply one batch of changes; return the number of paths whose file changed."""
-        fresh = changes.join(self.applied_changes(), "change_id", "left_anti")
-        if fresh.select("change_id").isEmpty():
-            # A batch is committed by its rows in ``applied``, so one without new changes gets no number.
-            return 0
-        batch = self.last_batch() + 1
-        candidates = change_ops.deciding_changes(fresh)
-        current = self.current_versions()
+        candidates = change_ops.deciding_changes(changes)
+        current = self.current_versions().drop("op", "batch")
         cur = current.select(*[F.col(c).alias(f"cur_{c}") for c in current.columns])
-        joined = candidates.join(cur, candidates["path"] == cur["cur_path"], "left")
-        newer = F.col("cur_path").isNull() | (change_ops.version_key() > change_ops.version_key("cur_"))
-        winners = checkpointed(joined.where(newer))
-
-        new_tokens = corpus_token_positions(
-            winners.where(F.col("op") == "put").select(F.col("path").alias("doc"), "text", "change_id"),
-            keep=("doc", "change_id"),
-        )
-        replaced = winners.where(F.col("cur_op") == "put").select(
-            F.col("path").alias("doc"), F.col("cur_change_id").alias("change_id")
-        )
-        old_tokens = self._read(
-            "tokens", "word string, doc string, line_no bigint, pos bigint, change_id bigint"
-        ).join(replaced, ["doc", "change_id"], "left_semi")
-        deltas = (
-            new_tokens.select("word", F.lit(1).alias("d"))
-            .unionByName(old_tokens.select("word", F.lit(-1).alias("d")))
-            .groupBy("word")
-            .agg(F.sum("d").cast("bigint").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
-        root, attempt = self.state_dir, new_attempt()
-        where = f"batch={batch}/attempt={attempt}"
-        new_tokens.select(*POSTING_COLUMNS, "change_id").write.parquet(f"{root}/tokens/{where}")
-        winners.select("path", "changed_at", "change_id", "op").write.parquet(f"{root}/versions/{where}")
-        deltas.write.parquet(f"{root}/deltas/{where}")
-        fresh.select("change_id").distinct().write.parquet(f"{root}/applied/{where}")
-        self._snapshot_cache = None
-        self._store_stop_list(where)
-        if (batch + 1) % COMPACT_EVERY == 0:
-            self.compact(batch)
-        return winners.count()
-
-    # -------------------------------------------------------------- read
-
-    def _word_deltas(self) -> DataFrame:
-        """(word, delta): the summed count changes of all committed batches, nonzero only."""
-        return (
-            self._read("deltas", "word string, delta bigint")
-            .groupBy("word")
-            .agg(F.sum("delta").cast("bigint").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
+        joined = candidates.join(cur, F.col("path").eqNullSafe(F.col("cur_path")), "left")
+        newer = F.col("cur_change_id").isNull() | (change_ops.version_key() > change_ops.version_key("cur_"))
+        winners = checkpointed(joined.where(newer).select(*candidates.columns))
+        changed = winners.count()
+        if changed:
+            update = f"update-{uuid.uuid4().hex}"
+            puts = winners.where(F.col("op") == "put").select(F.col("path").alias("doc"), "text", "change_id")
+            tokens = corpus_token_positions(puts, keep=("doc", "change_id")).select(*POSTING_COLUMNS, "change_id")
+            add_batch(tokens, f"{self.state_dir}/tokens", update)
+            stored = self.spark.read.parquet(f"{self.state_dir}/tokens/batch={update}")
+            counts = stored.groupBy("word", "doc", "change_id").agg(F.count(F.lit(1)).alias("freq"))
+            add_batch(counts, f"{self.state_dir}/counts", update)
+            add_batch(winners.drop("text"), f"{self.state_dir}/versions", update)
+        return changed
 
     def vocabulary(self) -> Vocabulary:
-        counts = self._word_deltas().where(F.col("delta") > 0).select("word", F.col("delta").alias("freq"))
-        return Vocabulary.of(counts)
-
-    def _store_stop_list(self, where: str) -> None:
-        """Store the stop list after a committed batch beside that batch's other state."""
-        vocab = self.vocabulary()
-        vocab.stop_words(self.percent).write.parquet(f"{self.state_dir}/stop_words/{where}")
+        """Word counts of the current files."""
+        counts = self._of_current_files("counts", "word string, doc string, change_id bigint, freq bigint")
+        return Vocabulary.of(counts.groupBy("word").agg(F.sum("freq").alias("freq")))
 
     def postings(self) -> DataFrame:
         """(word, doc, line_no, pos) of the current files, stop words removed."""
-        live = self.current_versions().where(F.col("op") == "put").select(F.col("path").alias("doc"), "change_id")
-        tokens = self._read("tokens", "word string, doc string, line_no bigint, pos bigint, change_id bigint")
-        current_tokens = tokens.join(live, ["doc", "change_id"], "left_semi")
+        tokens = self._of_current_files("tokens", "word string, doc string, line_no bigint, pos bigint, change_id bigint")
         vocab = self.vocabulary()
         k = stop_count(vocab.vocab_size, self.percent)
-        return remove_stop_words(current_tokens, vocab.stop_words(self.percent), k).select(*POSTING_COLUMNS)
+        return remove_stop_words(tokens, vocab.stop_words(self.percent), k).select(*POSTING_COLUMNS)
 
 
 def arrival_batches(changes: DataFrame, n: int) -> list[DataFrame]:

@@ -79,11 +79,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return _under_root(spark, job, f"run-{uuid.uuid4().hex}")
 
 
-def new_attempt() -> str:
-    """A fresh id for one attempt at writing a batch; the letter keeps partition discovery from reading it as a number."""
-    return f"a{uuid.uuid4().hex}"
-
-
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint folder."""
     return _under_root(spark, "scratch", f"{name}-{uuid.uuid4().hex}")

@@ -3,14 +3,12 @@
 Each job reads an input table as a stream of files, keeps its progress and
 state in a streaming checkpoint, and publishes after every micro-batch.
 
-Publishing is append-only and idempotent (:mod:`lexdex.streaming.published`):
-``foreachBatch`` writes the rows the batch changed into a folder of its own
-attempt and commits it with an appended row, every few batches the table is
-compacted, and a reader combines the last compaction with the committed
-batches after it.  Nothing is overwritten or removed, and a restart from
-the checkpoint neither loses nor double-counts input: state and offsets are
-committed together by the engine, and a replay of a batch whose output was
-already committed is skipped.
+``foreachBatch`` adds the rows that a batch changed to a stored table, in a folder
+named by the batch (:mod:`lexdex.sources.batches`), and the result is a grouping
+of that table.  State and offsets are kept by the engine's own checkpoint, so a
+restart reads no input twice.  It may write its last batch again, which the
+groupings are not affected by: counts only grow, so the greatest one is the
+current one, and rows of one batch are counted once.
 
 Repeated deliveries (a file listed twice, a block or a request sent again in
 a later batch) are removed by streaming ``dropDuplicates`` on the natural
@@ -21,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from ..operators import search, skew
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
-from .published import CommittedBatches, PublishedTable
+from ..sources.batches import add_batch, read_batches
 
 #: State store used when the session does not name one: RocksDB keeps large
 #: state (every seen key, every word) on local disk instead of the JVM heap.
@@ -69,12 +68,24 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def run_to_end(df: DataFrame, state_dir: str, output_mode: str, sink) -> None:
-    """Run a streaming query over everything available now, then stop."""
+def run_to_end(df: DataFrame, state_dir: str, output_mode: str, result: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Run a streaming query over everything available now and store each batch, or what ``result`` makes of it."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if result is None:
+            add_batch(batch, f"{state_dir}/results", batch_id)
+            return
+        # A result takes several jobs; the stream's own work runs once.
+        batch = batch.persist()
+        try:
+            add_batch(result(batch), f"{state_dir}/results", batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(sink)
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
@@ -96,16 +107,15 @@ def stream_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | No
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    table = PublishedTable(spark, f"{state}/published", ["word"], ["freq"], "latest", "word string, freq bigint")
-    run_to_end(counts, state, "update", table.write_batch)
-    return table.current()
+    run_to_end(counts, state, "update")
+    return read_batches(spark, f"{state}/results", "word string, freq bigint").groupBy("word").agg(F.max("freq").alias("freq"))
 
 
 def stream_archive_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running word counts over archive lines as blocks arrive; each line counts once.
 
     Distinct counts are not available on a stream, so the state is kept per
-    (word, file) and the published per-word table sums it: n_files is the
+    (word, file) and summed by word on reading: n_files is the
     number of files with a nonzero count.
     """
     _use_state_store(spark)
@@ -116,11 +126,9 @@ def stream_archive_word_counts(spark: SparkSession, tables_dir: str, state_dir:
         .groupBy("word", "file_path")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    table = PublishedTable(
-        spark, f"{state}/published", ["word", "file_path"], ["freq"], "latest", "word string, file_path string, freq bigint"
-    )
-    run_to_end(per_file, state, "update", table.write_batch)
-    return table.current().groupBy("word").agg(
+    run_to_end(per_file, state, "update")
+    stored = read_batches(spark, f"{state}/results", "word string, file_path string, freq bigint")
+    return stored.groupBy("word", "file_path").agg(F.max("freq").alias("freq")).groupBy("word").agg(
         F.sum("freq").cast("bigint").alias("freq"), F.count(F.lit(1)).cast("bigint").alias("n_files")
     )
 
@@ -133,19 +141,16 @@ def stream_corpus_snapshot(spark: SparkSession, tables_dir: str, state_dir: str
 
     The state per path is its deciding change so far; a late, older change
     cannot replace it, and a repeated delivery leaves the maximum unchanged.
-    Neither the state nor the published table holds texts: readers fetch those
+    Neither the state nor the stored results hold texts: readers fetch those
     of the current files from the feed.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-snapshot")
     changes = read_stream(spark, table_path(tables_dir, "file_changes"))
     deciding = changes.groupBy("path").agg(F.max(F.struct("changed_at", "change_id", "op")).alias("c"))
-    table = PublishedTable(
-        spark, f"{state}/published", ["path"], ["c"], "max",
-        "path string, c struct<changed_at:timestamp,change_id:bigint,op:string>",
-    )
-    run_to_end(deciding, state, "update", table.write_batch)
-    latest = table.current().select("path", "c.changed_at", "c.change_id", "c.op")
+    run_to_end(deciding, state, "update")
+    stored = read_batches(spark, f"{state}/results", "path string, c struct<changed_at:timestamp,change_id:bigint,op:string>")
+    latest = stored.groupBy("path").agg(F.max("c").alias("c")).select("path", "c.changed_at", "c.change_id", "c.op")
     return snapshot_rows(latest, tables.file_changes(spark, tables_dir))
 
 
@@ -170,30 +175,17 @@ def stream_search_log_hits(spark: SparkSession, tables_dir: str, state_dir: str
     Each micro-batch of new requests is answered by the batch search
     (:func:`lexdex.operators.search.search_batch`), so postings are cut down
     to the batch's asked words map-side and a word asked in a large share of
-    the batch is salted over several tasks.
+    the batch is salted over several tasks.  A request has each posting once,
+    so equal hits come from a batch that was stored twice.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-search")
     postings = stored_index_postings(spark, tables_dir, state)
     requests = unique_requests(spark, tables_dir).select("request_id", "query")
 
-    hits_table = CommittedBatches(
-        spark, f"{state}/hits", "request_id bigint, word string, doc string, line_no bigint, pos bigint"
-    )
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        if hits_table.is_committed(batch_id):
-            return
-        # The batch is used by several jobs (counting, joining); keep it so the
-        # stream's de-duplication runs once per batch.
-        batch = batch.persist()
-        try:
-            hits_table.write(search.search_batch(postings, batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    run_to_end(requests, state, "append", answer)
-    return hits_table.rows().drop("batch_id")
+    run_to_end(requests, state, "append", lambda batch: search.search_batch(postings, batch))
+    hits = read_batches(spark, f"{state}/results", "request_id bigint, word string, doc string, line_no bigint, pos bigint")
+    return hits.dropDuplicates()
 
 
 def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -203,40 +195,35 @@ def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir:
     index.  The stream keeps only the de-duplication state; each micro-batch
     looks its asked words up in the index's word table (cut down to the
     batch's words and broadcast, so a hot word never lands in one task) and
-    publishes its own counts per (hour, session) under its batch id.  The
-    hourly table sums the published batches, so a late row adds to the hour
-    it was issued in, and a replayed batch rewrites its own counts.
+    stores its own counts per (hour, session).  The hourly table sums them
+    over the batches, so a late row adds to the hour it was issued in.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-volume")
     words_path = f"{state}/words/run-{uuid.uuid4().hex}"
     stored_index_postings(spark, tables_dir, state).select("word").distinct().write.parquet(words_path)
     words = spark.read.parquet(words_path).withColumn("hit", F.lit(1))
-    table = PublishedTable(
-        spark, f"{state}/published", ["hour_start", "session_id"], ["n_requests", "n_found"], "sum",
-        "hour_start timestamp, session_id bigint, n_requests bigint, n_found bigint",
-    )
     hour = F.expr("timestamp_seconds((unix_seconds(issued_at) div 3600) * 3600)")
     word = lower_text("query")
     requests = unique_requests(spark, tables_dir).select(
         "request_id", "session_id", hour.alias("hour_start"), F.when(word != F.lit(""), word).alias("word")
     )
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            keys = skew.count_keys(batch, "word")
-            known = skew.restrict_to_keys(words, keys)
-            flagged = skew.lookup_join(batch, known, "word", "left", F.col("request_id"), keys)
-            counts = flagged.groupBy("hour_start", "session_id").agg(
-                F.count(F.lit(1)).alias("n_requests"), F.sum(F.coalesce("hit", F.lit(0))).cast("bigint").alias("n_found")
-            )
-            table.write_batch(counts, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_to_end(requests, state, "append", count_batch)
-    return table.current().groupBy("hour_start").agg(
+    def counted(batch: DataFrame) -> DataFrame:
+        keys = skew.count_keys(batch, "word")
+        known = skew.restrict_to_keys(words, keys)
+        flagged = skew.lookup_join(batch, known, "word", "left", F.col("request_id"), keys)
+        return flagged.groupBy("hour_start", "session_id").agg(
+            F.count(F.lit(1)).alias("n_requests"), F.sum(F.coalesce("hit", F.lit(0))).cast("bigint").alias("n_found")
+        )
+
+    run_to_end(requests, state, "append", counted)
+    stored = read_batches(
+        spark, f"{state}/results", "hour_start timestamp, session_id bigint, n_requests bigint, n_found bigint, batch bigint"
+    )
+    once = stored.groupBy("batch", "hour_start", "session_id").agg(F.max("n_requests").alias("n_requests"), F.max("n_found").alias("n_found"))
+    sessions = once.groupBy("hour_start", "session_id").agg(F.sum("n_requests").alias("n_requests"), F.sum("n_found").alias("n_found"))
+    return sessions.groupBy("hour_start").agg(
         F.sum("n_requests").cast("bigint").alias("n_requests"),
         F.sum("n_found").cast("bigint").alias("n_found"),
         (F.sum("n_requests") - F.sum("n_found")).cast("bigint").alias("n_not_found"),

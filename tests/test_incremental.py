@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexdex.operators.changes import corpus_snapshot
@@ -58,8 +59,7 @@ def test_reapplying_a_batch_changes_nothing(spark, tmp_path):
     assert counts["beta"] == 5
 
 
-def test_empty_batches_and_compaction_lose_no_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inbox_jobs, "COMPACT_EVERY", 2)
+def test_empty_and_repeated_batches_lose_no_file(spark, tmp_path):
     index = InboxIndex(spark, str(tmp_path / "state"))
     a, b, c = (change(k, f"/in/{k}.txt", "put", f"file {k}", k) for k in (1, 2, 3))
     seen = []
@@ -70,6 +70,26 @@ def test_empty_batches_and_compaction_lose_no_file(spark, tmp_path, monkeypatch)
         assert got == full_rebuild(spark, spark.createDataFrame(seen, SCHEMA))
 
 
+def test_an_update_that_stopped_half_way_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    index = InboxIndex(spark, str(tmp_path / "state"))
+    index.apply(spark.createDataFrame(BATCHES[0], SCHEMA))
+    before = sorted(tuple(r) for r in index.postings().collect())
+    real = inbox_jobs.add_batch
+
+    def stops_at_versions(rows, path, batch):
+        if path.endswith("versions"):
+            raise RuntimeError("stopped")
+        real(rows, path, batch)
+
+    monkeypatch.setattr(inbox_jobs, "add_batch", stops_at_versions)
+    with pytest.raises(RuntimeError, match="stopped"):
+        index.apply(spark.createDataFrame(BATCHES[1], SCHEMA))
+    assert sorted(tuple(r) for r in index.postings().collect()) == before
+    monkeypatch.setattr(inbox_jobs, "add_batch", real)
+    index.apply(spark.createDataFrame(BATCHES[1], SCHEMA))
+    assert sorted(tuple(r) for r in index.postings().collect()) == full_rebuild(spark, spark.createDataFrame(BATCHES[0] + BATCHES[1], SCHEMA))
+
+
 def add_file(spark, rows, schema, table_folder, name, scratch):
     """Write rows as one Parquet file named ``name`` inside a table folder."""
     tmp = os.path.join(scratch, name)
@@ -141,68 +161,21 @@ def test_streamed_search_and_hourly_volume_restart_without_double_counting(spark
     assert hits() == [(1, 0), (1, 2), (3, 0), (3, 2)]
 
 
-def test_published_tables_compact_without_changing_results(spark, tmp_path, monkeypatch):
-    from lexdex.streaming import published
-
-    monkeypatch.setattr(published, "COMPACT_EVERY", 2)
-    monkeypatch.setattr(stream_jobs, "FILES_PER_TRIGGER", 1)
-    schema = "file_id bigint, path string, file_name string, text string, size_bytes bigint"
-    table = str(tmp_path / "t" / "text_files.parquet")
-    scratch, state = str(tmp_path / "scratch"), str(tmp_path / "state")
-    texts = ["x y y", "y z", "x y y", "z z w", "w"]
-    for i, text in enumerate(texts[:3]):
-        add_file(spark, [(i % 2, f"/{i % 2}", f"{i % 2}", text, 1)], schema, table, f"p{i}", scratch)
-    first = {r.word: r.freq for r in stream_jobs.stream_word_counts(spark, str(tmp_path / "t"), state).collect()}
-    assert first == {"x": 1, "y": 3, "z": 1}
-    for i, text in enumerate(texts[3:], start=3):
-        add_file(spark, [(i, f"/{i}", f"{i}", text, 1)], schema, table, f"p{i}", scratch)
-    second = {r.word: r.freq for r in stream_jobs.stream_word_counts(spark, str(tmp_path / "t"), state).collect()}
-    assert second == {"w": 2, "x": 1, "y": 3, "z": 3}
-    # Five batches with compaction every two: the last committed compaction is after batch 3.
-    counts = published.PublishedTable(spark, f"{state}/published", ["word"], ["freq"], "latest", "word string, freq bigint")
-    assert counts.last_compaction()[0] == 3
-    assert counts.last_compaction(before=3)[0] == 1
-
-
-def test_compaction_of_a_summed_table_is_idempotent(spark, tmp_path):
-    from lexdex.streaming.published import PublishedTable
-
-    table = PublishedTable(spark, str(tmp_path / "p"), ["k"], ["n"], "sum", "k string, n bigint")
-    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)]]
-    for i, rows in enumerate(batches):
-        table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), i)
-    table.compact(1)
-    table.compact(1)  # compacting again adds an equal compaction and removes nothing
-    table.compact(2)
-    assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5), ("b", 2), ("c", 1)]
-    # A replayed batch that was committed before is skipped.
-    table.write_batch(spark.createDataFrame([("a", 100)], "k string, n bigint"), 2)
-    assert sorted(tuple(r) for r in table.current().collect()) == [("a", 5), ("b", 2), ("c", 1)]
-
+def test_batches_stored_twice_count_once(spark, tmp_path, monkeypatch):
+    """Every batch is written twice, as after a stop between storing it and noting that in the checkpoint."""
+    once = stream_jobs.add_batch
 
-def test_compacted_incremental_index_equals_rebuild(spark, tmp_path, monkeypatch):
-    from lexdex.plans import inbox_jobs
-
-    monkeypatch.setattr(inbox_jobs, "COMPACT_EVERY", 2)
-    index = InboxIndex(spark, str(tmp_path / "state"))
-    seen = []
-    for batch in BATCHES + BATCHES[:1]:
-        seen += batch
-        index.apply(spark.createDataFrame(batch, SCHEMA))
-        got = sorted(tuple(r) for r in index.postings().collect())
-        assert got == full_rebuild(spark, spark.createDataFrame(seen, SCHEMA))
-    # Five batches (0 to 4) with compaction every two: the last one follows batch 3.
-    assert index.last_compaction()[0] == 3
+    def twice(rows, path, batch):
+        once(rows, path, batch)
+        once(rows, path, batch)
 
+    monkeypatch.setattr(stream_jobs, "add_batch", twice)
+    monkeypatch.setattr(stream_jobs, "FILES_PER_TRIGGER", 1)
+    test_streamed_search_and_hourly_volume_restart_without_double_counting(spark, tmp_path / "search")
+    test_streamed_word_counts_restart_without_double_counting(spark, tmp_path / "counts")
 
-def test_committed_batches_joined_when_too_many_to_list(spark, tmp_path, monkeypatch):
-    from lexdex.streaming import published
 
-    table = published.PublishedTable(spark, str(tmp_path / "p"), ["k"], ["n"], "sum", "k string, n bigint")
-    for i in range(4):
-        table.write_batch(spark.createDataFrame([("a", i), (f"b{i}", 1)], "k string, n bigint"), i)
-    listed = sorted(tuple(r) for r in table.current().collect())
-    monkeypatch.setattr(published, "MAX_LISTED_ATTEMPTS", 0)
-    assert sorted(tuple(r) for r in table.current().collect()) == listed == [
-        ("a", 6), ("b0", 1), ("b1", 1), ("b2", 1), ("b3", 1)
-    ]
+def test_streams_without_input_give_no_rows(spark, tmp_path):
+    schema = "file_id bigint, path string, file_name string, text string, size_bytes bigint"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "text_files.parquet"))
+    assert stream_jobs.stream_word_counts(spark, str(tmp_path), str(tmp_path / "state")).count() == 0
