@@ -16,10 +16,11 @@ def add_batch(rows: DataFrame, path: str, batch: int | str) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of all batches so far; ``schema`` may name the column ``batch`` too.  No rows before the first batch."""
+    """The columns of ``schema``, which may name ``batch`` too, of all batches so far; no rows before the first batch."""
+    nothing = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return nothing
