@@ -1,13 +1,14 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
 A first transducer reads words and writes symbols: insults (learned from labelled
-texts, as whole words or word beginnings), threats, targets, negations and verbs
-of reported speech.  Small machines then read a clause's symbols.  They are
+texts, as whole words or word beginnings), violent verbs, targets, negations and
+verbs of reported speech.  Small machines then read a clause's symbols.  They are
 composed into one, whose state knows whether the clause addresses somebody, has
-just negated something, or reports what another said.  An insult adds its weight
-times the factors of the state it is met in, and a threat counts once it has a
-target, before or after the verb.  The sum over all clauses of the whole text becomes a probability by a
-logistic curve fitted on labelled texts that had no part in learning the insults.
+just negated something, or reports what another said, and which parts of a threat
+it has met.  An insult adds its weight times the factors of the state it is met
+in.  A threat counts once the verb has its target, before or after it.  The sum
+over all clauses of the whole text becomes a probability by a logistic curve
+fitted on labelled texts that had no part in learning the insults.
 """
 
 from __future__ import annotations
@@ -31,18 +32,38 @@ from .labelled import fit_logistic, labelled_sample
 SAMPLE_TEXTS = 12_000
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
+OBJECT, POLITE, SPEAKER, BRING, AROUND = "object", "polite", "speaker", "bring", "around"
 #: Function words of English, German, French and Spanish by the symbol they are read as.
 WORDS = {
-    THREAT: "kill hurt destroy beat shoot burn stab strangle töten umbringen schlagen tuer frapper détruire matar golpear destruir",
-    TARGET: "you your yourself du dich dir euch sie tu toi te vous tú te ti usted ustedes os t'",
+    # The verb's subject where they stand before it, its object behind it.
+    TARGET: "you your yourself du tu toi tú usted ustedes",
+    # The verb's object on either side, as in "te voy a matar".
+    OBJECT: "dich dir euch te ti os t'",
+    # The object before the verb if the speaker is the subject, as in "je vais vous tuer".
+    POLITE: "sie vous",
+    SPEAKER: "ich wir je j' nous",
     NEGATION: "not never no isn't aren't nicht kein keine nie ne n' pas jamais nunca jamás",
     REPORT: "said says wrote quoted reported claimed called sagte schrieb dit écrit dijo escribió",
+    # "Ich bringe dich um": a threat in two parts around its target.
+    BRING: "bring bringe bringen bringt",
+    AROUND: "um",
 }
-_SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
-#: Targets that are the verb's object even before it, as in "te voy a matar"; "you" and "du" are its subject there.
-OBJECTS = frozenset("dich dir euch te ti os t'".split())
-#: Targets that are the object before the verb if the speaker is the subject, as in "je vais vous tuer".
-OBJECTS_OF_SPEAKER, SPEAKER = frozenset({"sie", "vous"}), frozenset({"ich", "wir", "je", "j'", "nous"})
+#: Violent verbs: what their forms begin with, and how they end ("-" for nothing).
+THREATS = {
+    "kill murder": "- ed ing",
+    "strangl": "e ed ing",
+    "stab": "- bed bing",
+    "hurt destroy beat shoot burn": "-",
+    "töt umbring erwürg": "e en t",
+    "schlagen erschießen erstechen umzubringen": "-",
+    "tu frapp": "er erai era erons eront",
+    "détrui": "re rai ra rons ront",
+    "mat golpe": "ar aré ará aremos arán",
+    "destru": "ir iré irá iremos irán",
+}
+_THREATS = [stem + end.strip("-") for stems, ends in THREATS.items() for stem in stems.split() for end in ends.split()]
+_SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split()} | dict.fromkeys(_THREATS, THREAT)
+SYMBOLS = (INSULT, THREAT, *WORDS, OTHER)
 #: A word, or what French elides before one: "d'idiot" is two words, "isn't" is one.
 _WORD = re.compile(r"(?:[cdjlmnst]|(?:jus|lors|puis|quoi)?qu)'(?=[^\W\d_])|[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -50,11 +71,15 @@ _CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 @dataclass(frozen=True)
 class Machine:
-    """A finite-state machine: ``steps`` from (state, symbol), else from (state, "other"), and the factor of each state."""
+    """A finite-state machine: ``steps`` from (state, symbol), else from (state, "other"), and the factor of each state.
+
+    A step in ``threats`` completes a threat.
+    """
 
     steps: dict[tuple, object]
     factors: dict[object, float]
     start: object = 0
+    threats: frozenset[tuple] = frozenset()
 
     def step(self, state: object, symbol: str) -> object:
         return self.steps.get((state, symbol), self.steps.get((state, OTHER), state))
@@ -63,27 +88,58 @@ class Machine:
 #: The two words after a negation are under it.
 NEGATED = Machine({(k, NEGATION): 3 for k in range(4)} | {(k, OTHER): k - 1 for k in (1, 2, 3)}, {0: 1.0, 1: 0.4, 2: 0.4, 3: 0.4})
 REPORTED = Machine({(0, REPORT): 1}, {0: 1.0, 1: 0.6})
-ADDRESSED = Machine({(0, TARGET): 1}, {0: 1.0, 1: 1.3})
+ADDRESSED = Machine({(0, symbol): 1 for symbol in (TARGET, OBJECT, POLITE)}, {0: 1.0, 1: 1.3})
 THREAT_WEIGHT = 2.0
+#: Words between a verb and its target, and one more.
 THREAT_REACH = 3
 
 
+def _violence() -> Machine:
+    """Finds violent verbs and their targets.
+
+    A state says what is waited for (a target after a verb, a verb after its
+    object, or "um" after "bring" and an object), for how many more words, and
+    whether the speaker was named.
+    """
+    steps, threats = {}, set()
+    waits = [(None, 0), *[(w, k) for w in ("target", "verb", "bring", "around") for k in range(1, THREAT_REACH + 1)]]
+    for wait, left in waits:
+        for speaker in (False, True):
+            for symbol in SYMBOLS:
+                target = symbol in (TARGET, OBJECT, POLITE)
+                is_object = symbol == OBJECT or (symbol == POLITE and speaker)
+                after = (wait, left - 1) if left > 1 else (None, 0)
+                if (wait, symbol) in (("verb", THREAT), ("around", AROUND)) or (wait == "target" and target):
+                    threats.add(((wait, left, speaker), symbol))
+                    after = (None, 0)
+                elif symbol == THREAT:
+                    after = ("target", THREAT_REACH)
+                elif symbol == BRING:
+                    after = ("bring", THREAT_REACH)
+                elif target:
+                    after = ("around" if wait == "bring" else "verb", THREAT_REACH) if is_object else (None, 0)
+                steps[(wait, left, speaker), symbol] = (*after, speaker or symbol == SPEAKER)
+    return Machine(steps, {state: 1.0 for state, _ in steps}, (None, 0, False), frozenset(threats))
+
+
 def compose(*machines: Machine) -> Machine:
     """One machine that runs all of them; a state's factor is the product of theirs."""
     start = tuple(m.start for m in machines)
-    steps, factors, waiting = {}, {}, [start]
+    steps, factors, threats, waiting = {}, {}, set(), [start]
     while waiting:
         state = waiting.pop()
         if state in factors:
             continue
         factors[state] = math.prod(m.factors[s] for m, s in zip(machines, state))
-        for symbol in (INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER):
+        for symbol in SYMBOLS:
             steps[state, symbol] = after = tuple(m.step(s, symbol) for m, s in zip(machines, state))
+            if any((s, symbol) in m.threats for m, s in zip(machines, state)):
+                threats.add((state, symbol))
             waiting.append(after)
-    return Machine(steps, factors, start)
+    return Machine(steps, factors, start, frozenset(threats))
 
 
-CLAUSE = compose(NEGATED, REPORTED, ADDRESSED)
+CLAUSE = compose(NEGATED, REPORTED, ADDRESSED, _violence())
 
 
 def words_of(text: str) -> list[str]:
@@ -111,7 +167,7 @@ class ToxicityModel:
     def _heads(self) -> ahocorasick.Automaton:
         """Finds insults and threats, without which a clause has no weight."""
         automaton = ahocorasick.Automaton()
-        for head in {i.strip() for i in self.insults} | set(WORDS[THREAT].split()):
+        for head in {i.strip() for i in self.insults} | set(_THREATS) | set(WORDS[BRING].split()):
             automaton.add_word(head, len(head))
         automaton.make_automaton()
         return automaton
@@ -121,22 +177,14 @@ class ToxicityModel:
 
     def clause_score(self, clause: str) -> float:
         """Weight of one lower-cased clause."""
-        state, score, threat, aimed, speaker = CLAUSE.start, 0.0, 0, 0, False
+        state, score = CLAUSE.start, 0.0
         for word in words_of(clause):
             weight = self._insult_weight(word)
             symbol = INSULT if weight else _SYMBOLS.get(word, OTHER)
-            if symbol == INSULT:
+            if weight:
                 score += weight * CLAUSE.factors[state]
-            elif (symbol == TARGET and threat) or (symbol == THREAT and aimed):
+            elif (state, symbol) in CLAUSE.threats:
                 score += THREAT_WEIGHT * CLAUSE.factors[state]
-            is_object = word in OBJECTS or (speaker and word in OBJECTS_OF_SPEAKER)
-            speaker = speaker or word in SPEAKER
-            if symbol == THREAT:
-                threat, aimed = 0 if aimed else THREAT_REACH, 0
-            elif symbol == TARGET:
-                threat, aimed = 0, THREAT_REACH if is_object and not threat else 0
-            else:
-                threat, aimed = max(threat - 1, 0), max(aimed - 1, 0)
             state = CLAUSE.step(state, symbol)
         return score
 

@@ -42,9 +42,10 @@ def test_threats_and_elided_insults_in_four_languages():
     """Made-up sentences."""
     model = ToxicityModel({"idiot": 2.0})
     threats = ["i will kill you", "ich werde dich töten", "ich werde sie töten", "je vais te tuer", "je vais vous tuer", "te voy a matar"]
+    threats += ["i will murder you", "i killed you", "ich bringe dich um", "ich bringe sie noch um", "je te tuerai", "te mataré"]
     for text in threats:
         assert [s > 0 for *_, s in model.clause_scores(text)] == [True], text
-    for text in ["you can beat this level", "sie schlagen einen termin vor", "vous pouvez frapper", "don\u2019t kill time"]:
+    for text in ["you can beat this level", "sie schlagen einen termin vor", "vous pouvez frapper", "don\u2019t kill time", "bring das um acht", "smoking kills you"]:
         assert model.clause_score(text) == 0, text
     for text in ["what an idiot", "so ein idiot", "tas d'idiots", "espèce d\u2019idiot", "l'idiot", "qué idiota"]:
         assert [s for *_, s in model.clause_scores(text)] == [2.0], text
