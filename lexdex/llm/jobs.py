@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import with_global_rank
-from ..session import scratch_dir
-from ..sources.tables import read_table
+from ..session import scratch_dir, table_path
+from ..sources.tables import read_located, read_table
 from .fingerprints import fingerprint_text, fingerprints, likeness
 from .hard_negatives import hard_negatives
 from .hamming_search import nearest_codes, sign_code
@@ -100,31 +100,40 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
-    """Every document's ``text`` and ``edited``, in which the next document's begin replaces the last quarter."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = with_global_rank(texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), [F.col("doc_id")], docs.count())
-    after = ids.select(F.col("doc_id").alias("next_id"), (F.col("rank") - 1).alias("rank"))
-    first = after.where("rank = 0").select("next_id", F.lit(ids.count()).cast("long").alias("rank"))
-    follows = ids.join(after.where("rank > 0").union(first), "rank").select(F.col("doc_id").alias("id"), "next_id", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
-    begins = texts.join(follows, F.col("doc_id") == F.col("next_id")).select("id", "next_id", "n_chars", "taken", F.substring("text", F.lit(1), F.col("taken")).alias("begin"))
+    """Every row's ``text`` and ``edited``, in which the begin of the next row's text replaces the last quarter.
+
+    ``row`` tells rows apart; rows follow each other by ``doc_id``, null first, then by ``row``.
+    """
+    texts = docs.select("row", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ids = texts.select("row", "doc_id", F.char_length("text").cast("long").alias("n_chars"))
+    ids = with_global_rank(ids, [F.col("doc_id"), F.col("row")], docs.count())
+    after = ids.select(F.col("row").alias("next_row"), (F.col("rank") - 1).alias("rank"))
+    first = after.where("rank = 0").select("next_row", F.lit(ids.count()).cast("long").alias("rank"))
+    follows = ids.join(after.where("rank > 0").union(first), "rank").select(F.col("row").alias("of"), "next_row", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
+    begins = texts.join(follows, F.col("row") == F.col("next_row")).select("of", "next_row", "n_chars", "taken", F.substring("text", F.lit(1), F.col("taken")).alias("begin"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.col("taken")).cast("int"))
-    return texts.join(begins, F.col("doc_id") == F.col("id")).select("doc_id", "next_id", "n_chars", "text", F.concat(kept, "begin").alias("edited"))
+    return texts.join(begins, F.col("row") == F.col("of")).select("row", "next_row", "doc_id", "n_chars", "text", F.concat(kept, "begin").alias("edited"))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint of every document and of an edited version, and how alike it is to that and to the next document."""
-    edited = _with_next(_table(spark, tables_dir, "documents")).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+    """Fingerprint of every document and of an edited version, and how alike it is to that and to the next document.
+
+    Each stored row is a document of its own, also where ids are null or repeated.
+    """
+    docs = read_located(spark, table_path(tables_dir, "documents"))
+    place = F.struct(F.xxhash64("__row_location.file").alias("file"), F.col("__row_location.row").alias("number"))
+    edited = _with_next(docs.select(place.alias("row"), "doc_id", "text")).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
     versions = F.inline(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    keys = ["row", "next_row", "doc_id", "n_chars", "edited_sha256"]
     path = scratch_dir(spark, "fingerprints")
     fingerprints(edited.select(*keys, versions), [*keys, "version"]).write.parquet(path)
     found = spark.read.parquet(path)
     own = found.where("version = 0").select(*keys, F.col("vector").alias("own"), F.col("n_pairs").alias("n_own"))
-    changed = found.where("version = 1").select("doc_id", F.col("vector").alias("changed"), F.col("n_pairs").alias("n_changed"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"), F.col("n_own").alias("n_following"))
+    changed = found.where("version = 1").select("row", F.col("vector").alias("changed"), F.col("n_pairs").alias("n_changed"))
+    following = own.select(F.col("row").alias("next_row"), F.col("own").alias("following"), F.col("n_own").alias("n_following"))
     return (
-        own.join(changed, "doc_id")
-        .join(following, "next_id")
+        own.join(changed, "row")
+        .join(following, "next_row")
         .select(
             "doc_id",
             "n_chars",
