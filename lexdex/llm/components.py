@@ -11,10 +11,11 @@ from ..session import checkpointed
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Per node ``a``, its smallest neighbour, beside every link of the node.
 
-    The minimum is combined before the shuffle and joined back, so a node with
-    very many links is no single task's work.
+    The minimum is combined before the shuffle and stored before it is joined
+    back.  So nothing stands between the join and its shuffles, and adaptive
+    execution can split the links of a node that has very many.
     """
-    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return links.join(checkpointed(links.groupBy("a").agg(F.min("b").alias("least"))), "a")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         state = now
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        larger = checkpointed(_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
         smaller = _to_smallest(larger)
         links = checkpointed(
             smaller.select("a", F.col("least").alias("b"))

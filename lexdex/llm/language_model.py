@@ -12,7 +12,6 @@ A text is its words followed by one end, which also precedes its first word.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed, scratch_dir
-from .near_duplicates import _groups
+from .row_groups import groups_of
 from .shared_files import mapped_arrays, write_arrays
 from .words import mixed, word_hashes
 
@@ -31,9 +30,8 @@ END = np.uint64(0x5DEECE66D1234567)
 BLOCK_WORDS, COUNTED_WORDS = 700_000, 2_000_000
 #: Word pairs that share one file; more data makes more files, not larger ones.
 SHARD_WORDS = 3_000_000
-#: Texts looked at to find very frequent words, whose pairs are spread over all
-#: files, and to choose the number of files.  Counts don't depend on it.
-SAMPLE_TEXTS = 300
+#: Words that are one in so many tokens or more are frequent; their pairs are spread over all files.
+FREQUENT = 200
 
 _PAIR_FILE = ("<u8", "<u4")
 _WORD_FILE = ("<u8", "<i8", "<u4", "<u4", "<u4", "<u4")
@@ -179,13 +177,28 @@ def _pair_shard(first: np.ndarray, second: np.ndarray, spread: np.ndarray, shard
     return (first + np.where(np.isin(first, spread), second, np.uint64(0))) % np.uint64(shards)
 
 
-def _frequent(texts: DataFrame, total: int) -> tuple[np.ndarray, int]:
-    """Words that follow one in 200 tokens or more in a few texts, and how many files all texts need."""
-    column = texts.limit(SAMPLE_TEXTS).toArrow().column(0)
-    blocks = [tokens for chunk in column.chunks for tokens, _ in _sequences(chunk)]
-    tokens = np.concatenate(blocks) if blocks else np.zeros(0, np.uint64)
-    words, counts = np.unique(tokens, return_counts=True)
-    return words[counts * 200 >= len(tokens)], math.ceil(total * len(tokens) / max(len(column), 1) / SHARD_WORDS) + 1
+def _frequent(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Frequent words, and the number of all tokens.
+
+    A task only reports words that reach half the frequency in a block of its
+    texts.  The blocks that leave a frequent word out hold less than half of it,
+    so it still has half the frequency in the sum.  No more than 2 * FREQUENT
+    words have that, and the driver gets these.
+    """
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, starts in _sequences(batch.column(0)):
+                words, counts = np.unique(tokens[:-1], return_counts=True)
+                often = counts * 2 * FREQUENT >= len(tokens) - 1
+                found = pa.array([None, *words[often].view(np.int64).tolist()], pa.int64())
+                yield pa.record_batch([found, pa.array([len(tokens) - 1, *counts[often].tolist()], pa.int64())], ["word", "n"])
+
+    sums = checkpointed(texts.mapInArrow(report, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    total = sums.where("word IS NULL").first()
+    total = total["n"] if total else 0
+    words = [r["word"] for r in sums.where(F.col("word").isNotNull() & (F.col("n") * 2 * FREQUENT >= total)).collect()]
+    return np.array(words, np.int64).view(np.uint64), total
 
 
 def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
@@ -196,7 +209,8 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     spark = docs.sparkSession
     folder = scratch_dir(spark, "language-model")
     texts = docs.select(F.col(text).alias("text"))
-    spread, shards = _frequent(texts, texts.count())
+    spread, size = _frequent(texts)
+    shards = size // SHARD_WORDS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +221,7 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                 yield from _packed(_pair_shard(a[rows], b[rows], spread, shards), [a[rows], b[rows], n.astype("<u4")], ["first", "second", "n"])
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "shard"):
+        for group in groups_of(batches, "shard"):
             a, b = _joined(group, "first", "<u8"), _joined(group, "second", "<u8")
             keys, (n,), rows = _totals(_pair_keys(a, b), [_joined(group, "n", "<u4")])
             file = write_arrays(folder, [keys, n.astype("<u4")])
@@ -224,7 +238,7 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                 yield part.select(["shard", "word", "counts", "before", "file", "classes"])
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "shard"):
+        for group in groups_of(batches, "shard"):
             files = group.filter(group.column("file").is_valid()).select(["shard", "file", "classes"])
             yield from files.append_column("facts", pa.nulls(files.num_rows, pa.list_(pa.int64()))).to_batches()
             led = group.filter(group.column("counts").is_valid())
@@ -242,7 +256,7 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
             )
 
     def by_shard(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shards, "shard").sortWithinPartitions("shard")
+        return rows.repartitionById(shards, F.col("shard").cast("int"))
 
     counted = texts.mapInArrow(count, "shard bigint, first binary, second binary, n binary")
     pairs = by_shard(counted).mapInArrow(store_pairs, "shard bigint, word binary, counts binary, before binary, file string, classes array<bigint>")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .components import connected_components
+from .row_groups import groups_of
 from .words import mixed, shingle_set, word_hashes
 
 BAND_ROWS = 6
@@ -107,26 +108,6 @@ def _least_estimate(threshold: float) -> float:
     return threshold - 5 * math.sqrt(equal * (1 - equal) / (band_count(threshold) * BAND_ROWS)) / 0.75
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of all rows with one key, from batches in which equal keys stand together."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        if held and held[-1].column(key)[0].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        for i, j in zip([0, *cuts], [*cuts, len(keys)]):
-            held.append(batch.slice(i, j - i))
-            if j < len(keys):
-                yield pa.Table.from_batches(held)
-                held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _merge(labels: np.ndarray, i: int, others: np.ndarray) -> None:
     """Give row i, the other rows and all rows merged with them before one label."""
     old = np.unique(labels[np.append(others, i)])
@@ -161,7 +142,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "band"):
+        for group in groups_of(batches, "band"):
             first = group.column("first")
             if first.null_count < len(first):
                 alone = group.filter(first.is_valid())
@@ -187,7 +168,7 @@ def _confirmed(texts: DataFrame, shingle_words: int, threshold: float) -> DataFr
     least, percent = _least_estimate(threshold), round(100 * threshold)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "block"):
+        for group in groups_of(batches, "block"):
             signatures = _signature_rows(group.column("signature"))
             sets = [
                 shingle_set(words[i:j], shingle_words)
