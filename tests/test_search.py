@@ -143,3 +143,17 @@ def test_term_search_on_documents_holding_it_equals_search_on_all_postings(spark
     for term in words + [w.upper() for w in words] + ["", " " + words[0], "ΟΔΟΣ", "İ"]:
         got = sorted(tuple(r) for r in search_jobs.search_term(spark, tables_dir, term).collect())
         assert got == sorted(tuple(r) for r in search.search_term(everything, term).collect()), term
+
+
+def test_multi_word_counts_come_without_listing_hits(spark, postings, monkeypatch):
+    queries = ["destiny dog", "dog Destiny", "the cat", "destiny", "dog unknown", "...", None, "cat flap destiny"]
+    asked = [(2 * i + j, q, m) for i, q in enumerate(queries) for j, m in enumerate(("any", "ALL"))]
+    requests = spark.createDataFrame(asked, "request_id bigint, query string, mode string")
+    hits = search.search_multi_word(postings, requests).collect()
+    monkeypatch.setattr(search, "search_multi_word", None)
+    for rows_per_task in (None, 1):
+        got = {r["request_id"]: (r["n_results"], r["n_docs"], r["found"]) for r in search.multi_word_summary(postings, requests, rows_per_task).collect()}
+        for i, _, _ in asked:
+            own = [h["doc"] for h in hits if h["request_id"] == i]
+            assert got.pop(i) == (len(own), len(set(own)), bool(own))
+        assert not got
