@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lexdex.operators import relevance, spelling
+from lexdex.operators import phrases, relevance, spelling
 from lexdex.operators.comparison import differing_words
 from lexdex.operators.context import search_beginnings, words_in_context
 from lexdex.operators.phrases import search_phrases
 from lexdex.operators.sessions import reformulations
 from lexdex.operators.text import corpus_token_positions, number_lines, tokenize
+from lexdex.session import checkpointed
 
 REQUESTS = "request_id bigint, query string, mode string"
 
@@ -156,3 +157,20 @@ def test_comparison_finds_lost_extra_and_repeated_postings(spark):
     schema = "word string, doc string, line_no bigint, pos bigint"
     got = differing_words(spark.createDataFrame(stored, schema), spark.createDataFrame(built, schema))
     assert {tuple(r) for r in got.collect()} == {("lost", 1, 2, 1, 0), ("extra", 2, 1, 0, 1), ("old", 1, 0, 0, 1), ("new", 0, 1, 1, 0)}
+
+
+def test_words_of_a_phrase_that_stand_apart_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(df):
+        df = checkpointed(df)
+        if "pos" in df.columns:
+            stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(phrases, "checkpointed", counted)
+    corpus = spark.createDataFrame([(1, "a x b " * 200 + "a b")], "doc bigint, text string")
+    requests = spark.createDataFrame([(1, "a b", None)], REQUESTS)
+    found = search_phrases(corpus_token_positions(corpus), requests).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 0, 601)]
+    assert stored == [1]
