@@ -2,17 +2,25 @@
 
 A stream that was stopped may write its last batch again, with the same rows,
 into the same folder.  Nothing is removed then, so whoever reads such a table
-must count a row of a batch once, however often it is stored.
+must count a row of a batch once, however often it is stored.  Every row names
+its write, so :func:`read_batches_once` can leave out whole writes.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import checkpointed
+
+_WRITE = "__write"
 
 
 def add_batch(rows: DataFrame, path: str, batch: int | str) -> None:
-    rows.write.mode("append").parquet(f"{path}/batch={batch}")
+    rows.withColumn(_WRITE, F.lit(uuid.uuid4().hex)).write.mode("append").parquet(f"{path}/batch={batch}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -24,3 +32,15 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return nothing
+
+
+def read_batches_once(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """As :func:`read_batches`, with one write of every batch: the one with most rows, as a stopped write may lack some.
+
+    Only numbers of rows are compared, so the rows themselves are never shuffled.
+    """
+    stored = read_batches(spark, path, f"{schema}, batch string, {_WRITE} string")
+    writes = stored.groupBy("batch", _WRITE).agg(F.count(F.lit(1)).alias("n"))
+    kept = checkpointed(writes.groupBy("batch").agg(F.max_by(_WRITE, F.struct("n", _WRITE)).alias("kept")))
+    # One row for every batch: a small table.
+    return stored.join(F.broadcast(kept), "batch").where(F.col(_WRITE) == F.col("kept")).drop("batch", _WRITE, "kept")

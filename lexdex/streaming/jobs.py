@@ -30,7 +30,7 @@ from ..operators import search, skew
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
-from ..sources.batches import add_batch, read_batches
+from ..sources.batches import add_batch, read_batches, read_batches_once
 
 #: State store used when the session does not name one: RocksDB keeps large
 #: state (every seen key, every word) on local disk instead of the JVM heap.
@@ -175,8 +175,8 @@ def stream_search_log_hits(spark: SparkSession, tables_dir: str, state_dir: str
     Each micro-batch of new requests is answered by the batch search
     (:func:`lexdex.operators.search.search_batch`), so postings are cut down
     to the batch's asked words map-side and a word asked in a large share of
-    the batch is salted over several tasks.  A request has each posting once,
-    so equal hits come from a batch that was stored twice.
+    the batch is salted over several tasks.  Of a batch that was stored twice,
+    one write is read.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-search")
@@ -184,8 +184,7 @@ def stream_search_log_hits(spark: SparkSession, tables_dir: str, state_dir: str
     requests = unique_requests(spark, tables_dir).select("request_id", "query")
 
     run_to_end(requests, state, "append", lambda batch: search.search_batch(postings, batch))
-    hits = read_batches(spark, f"{state}/results", "request_id bigint, word string, doc string, line_no bigint, pos bigint")
-    return hits.dropDuplicates()
+    return read_batches_once(spark, f"{state}/results", "request_id bigint, word string, doc string, line_no bigint, pos bigint")
 
 
 def stream_query_volume_hourly(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

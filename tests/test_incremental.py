@@ -10,6 +10,7 @@ from lexdex.operators.changes import corpus_snapshot
 from lexdex.plans.build import index_parts
 from lexdex.plans import inbox_jobs
 from lexdex.plans.inbox_jobs import InboxIndex
+from lexdex.sources import batches
 from lexdex.streaming import jobs as stream_jobs
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -179,3 +180,14 @@ def test_streams_without_input_give_no_rows(spark, tmp_path):
     schema = "file_id bigint, path string, file_name string, text string, size_bytes bigint"
     spark.createDataFrame([], schema).write.parquet(str(tmp_path / "text_files.parquet"))
     assert stream_jobs.stream_word_counts(spark, str(tmp_path), str(tmp_path / "state")).count() == 0
+
+
+def test_one_write_of_a_batch_is_read_without_a_shuffle_of_its_rows(spark, tmp_path):
+    path = str(tmp_path / "results")
+    whole = spark.range(100)
+    batches.add_batch(whole.limit(40), path, 0)  # a write that was stopped
+    for batch in (0, 0, 1):
+        batches.add_batch(whole, path, batch)
+    rows = batches.read_batches_once(spark, path, "id bigint")
+    assert sorted(r["id"] for r in rows.collect()) == sorted([*range(100)] * 2)
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
