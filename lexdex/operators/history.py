@@ -19,6 +19,9 @@ from .search import one_word_requests
 from .text import corpus_token_positions
 from .timeline import RADIX, cells_of_interval, cells_of_moment, with_next
 
+#: Steps that the time from the first to the last request is cut into, the shortest cells.
+STEPS = 4096
+
 
 def search_as_of(changes: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, word, doc, line_no, pos, change_id) for every place of a request's word in the files of its time.
@@ -37,11 +40,12 @@ def search_as_of(changes: DataFrame, requests: DataFrame, rows_per_task: int | N
     first, last = ends.select(F.unix_micros("first"), F.unix_micros("last")).first()
     if first is None:
         return places.select(F.lit(None).cast("long").alias("request_id"), "word", F.lit("").alias("doc"), "line_no", "pos", "change_id").limit(0)
-    levels = math.ceil(math.log((last - first) // 1_000_000 + 2, RADIX))
+    step = (last - first) // STEPS + 1
+    levels = math.ceil(math.log(STEPS + 2, RADIX))
 
-    def seconds(time: Column) -> Column:
-        """Whole seconds since the first request."""
-        return F.floor((time - first) / 1_000_000)
+    def steps(time: Column) -> Column:
+        """Whole steps since the first request."""
+        return F.floor((time - first) / step)
 
     narrow = changes.select("path", "change_id", "changed_at", "op")
     versions = with_next(narrow, "path", "changed_at", "change_id", F.unix_micros("changed_at"), "until")
@@ -51,19 +55,20 @@ def search_as_of(changes: DataFrame, requests: DataFrame, rows_per_task: int | N
         F.greatest(F.unix_micros("changed_at"), F.lit(first)).alias("since"),
         F.least(F.coalesce("until", F.lit(last + 1)), F.lit(last + 1)).alias("until"),
     )
-    # The seconds in which a version begins and ends count as cells of their own, as it is valid in a part of them only.
-    begin, end = seconds(F.col("since")), seconds(F.col("until"))
+    # The steps in which a version begins and ends count as cells of their own, as it is valid in a part of them only.
+    begin, end = steps(F.col("since")), steps(F.col("until"))
     parts = F.transform(F.array_distinct(F.array(begin, end)), lambda c: F.struct(F.lit(-1).alias("level"), c.alias("cell")))
     cells = F.concat(parts, cells_of_interval(begin + 1, end - 1, levels))
     valid = versions.where(F.col("since") < F.col("until")).withColumn("time", F.explode(cells))
-    held = places.select("word", "change_id").distinct().join(valid, "change_id")
-    held = checkpointed(held.select(F.struct("word", "time").alias("slot"), "change_id", "path", "since", "until"))
+    # A word's places in a version go along with it, so requests never look them up one by one.
+    held = places.groupBy("word", "change_id").agg(F.collect_list(F.struct("line_no", "pos")).alias("places")).join(valid, "change_id")
+    held = checkpointed(held.select(F.struct("word", "time").alias("slot"), "change_id", "path", "since", "until", "places"))
 
     moment = F.unix_micros("issued_at")
-    own = F.concat(F.array(F.struct(F.lit(-1).alias("level"), seconds(moment).alias("cell"))), cells_of_moment(seconds(moment), levels))
+    own = F.concat(F.array(F.struct(F.lit(-1).alias("level"), steps(moment).alias("cell"))), cells_of_moment(steps(moment), levels))
     looking = asked.select("request_id", moment.alias("moment"), "word", F.explode(own).alias("time"))
     looking = looking.select("request_id", "moment", F.struct("word", "time").alias("slot"))
     found = skew.product_join(looking, held, "slot", ["request_id"], ["change_id"], skew.count_keys(looking, "slot"), rows_per_task)
     found = found.where((F.col("since") <= F.col("moment")) & (F.col("moment") < F.col("until")))
-    found = found.select("request_id", "slot.word", F.col("path").alias("doc"), "change_id")
-    return found.join(places, ["word", "change_id"]).select("request_id", "word", "doc", "line_no", "pos", "change_id")
+    found = found.select("request_id", "slot.word", F.col("path").alias("doc"), "change_id", F.inline("places"))
+    return found.select("request_id", "word", "doc", "line_no", "pos", "change_id")
