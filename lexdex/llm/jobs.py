@@ -103,14 +103,15 @@ def _with_next(docs: DataFrame) -> DataFrame:
     """Every row's ``text`` and ``edited``, in which the begin of the next row's text replaces the last quarter.
 
     ``row`` tells rows apart; rows follow each other by ``doc_id``, null first, then by ``row``.
+    Both joins take the same columns of ``texts`` by ``row``, so texts are shuffled once for both.
     """
-    texts = docs.select("row", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = texts.select("row", "doc_id", F.char_length("text").cast("long").alias("n_chars"))
+    texts = docs.select("row", F.coalesce("text", F.lit("")).alias("text"))
+    ids = docs.select("row", "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"))
     ids = with_global_rank(ids, [F.col("doc_id"), F.col("row")], docs.count())
     after = ids.select(F.col("row").alias("next_row"), (F.col("rank") - 1).alias("rank"))
     first = after.where("rank = 0").select("next_row", F.lit(ids.count()).cast("long").alias("rank"))
-    follows = ids.join(after.where("rank > 0").union(first), "rank").select(F.col("row").alias("of"), "next_row", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
-    begins = texts.join(follows, F.col("row") == F.col("next_row")).select("of", "next_row", "n_chars", "taken", F.substring("text", F.lit(1), F.col("taken")).alias("begin"))
+    follows = ids.join(after.where("rank > 0").union(first), "rank").select(F.col("row").alias("of"), "next_row", "doc_id", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
+    begins = texts.join(follows, F.col("row") == F.col("next_row")).select("of", "next_row", "doc_id", "n_chars", "taken", F.substring("text", F.lit(1), F.col("taken")).alias("begin"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.col("taken")).cast("int"))
     return texts.join(begins, F.col("row") == F.col("of")).select("row", "next_row", "doc_id", "n_chars", "text", F.concat(kept, "begin").alias("edited"))
 

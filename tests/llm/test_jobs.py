@@ -117,3 +117,16 @@ def test_links_of_a_hub_are_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_texts_are_shuffled_once_to_meet_the_next_document(spark):
+    docs = spark.range(50).select(F.struct("id").alias("row"), F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.col("id").cast("int")).alias("text"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edited = jobs._with_next(docs)
+        assert len(edited.collect()) == 50
+        plan = edited._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ReusedExchange [row" in plan
