@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,6 +70,19 @@ def test_a_frequent_word_brings_in_no_documents_beside_a_rare_one(spark):
     assert {w for w, _ in levels} == {"rare"} and min(n for _, n in levels) > 10
 
 
+def test_ranking_moves_no_pairs_of_requests_and_documents(spark, monkeypatch):
+    docs = [(d, " ".join(f"w{i}" for i in range(8) if (d * 7 + i * i) % 11 < 6)) for d in range(90)]
+    occurrences = checkpointed(tokenize(spark.createDataFrame(docs, "doc bigint, text string"), keep=("doc",)))
+    requests = spark.createDataFrame([(i, f"w{i % 8} w{i % 5} w{i % 3}", "all" if i % 4 == 0 else None) for i in range(60)], REQUESTS)
+    monkeypatch.setattr(relevance, "TERMS_PER_BLOCK", 25, raising=False)
+    blocks = relevance.ranked_documents(occurrences, requests, 3)
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", blocks._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not [d for d in dealt if re.search(r"\bdoc#", d) and re.search(r"\b(question|number)#", d)]
+    monkeypatch.undo()
+    whole = relevance.ranked_documents(occurrences, requests, 3)
+    assert sorted(map(tuple, blocks.collect())) == [(*r[:3], pytest.approx(r[3], abs=2e-6)) for r in sorted(map(tuple, whole.collect()))]
+
+
 def test_phrases_with_repeats_overlaps_and_line_ends(spark):
     corpus = [(1, "a a a b\na b"), (2, "A-b, a\r\nb a b"), (3, None), (4, "b")]
     queries = ["a b", "A, a!", "b a", "a a a a", "a", "", None, "a b"]
