@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.postings import posting, report_lines
 from ..functions.text import lower_text, normalized_mode, tokens_of
-from ..session import checkpointed
+from ..session import checkpointed, scratch_dir
 from . import skew
 from .ranking import with_global_rank
 
@@ -104,11 +104,22 @@ def report_text(query, n_results, block):
     return F.concat(heading, body)
 
 
+#: Bytes of different posting lists whose reports one task puts out.  A Parquet
+#: writer keeps each text once as long as a file's different texts stay under 1 MB;
+#: the rest of that is for queries that spell the same word differently.
+LIST_BYTES_PER_TASK = 128 * 1024
+
+#: Most tasks that reports are dealt to for the sake of smaller files.
+MAX_REPORT_TASKS = 50_000
+
+
 def search_reports(postings: PostingsSource, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """(request_id, n_results, report) for every request.
 
     Each asked word's sorted posting list is formatted once and shared by all
-    requests for that word.
+    requests for that word.  Reports of one word come out together and few words
+    share a task, so that stored reports grow with the lists and not with the
+    requests times their hits.
     """
     asked = one_word_requests(requests)
     keys, needed = asked_postings(postings, asked, rows_per_task)
@@ -117,7 +128,15 @@ def search_reports(postings: PostingsSource, requests: DataFrame, rows_per_task:
         .agg(F.sort_array(F.collect_list(posting())).alias("hits"))
         .select("word", F.size("hits").cast("bigint").alias("n"), report_lines(F.col("hits")).alias("block"))
     )
-    joined = skew.skew_join(asked, lists, "word", "left", F.col("request_id"), keys)
+    n_tasks = 0
+    if keys.n_keys > 1:  # a lookup of one word needs no dealing
+        path = scratch_dir(lists.sparkSession, "posting-lists")
+        lists.write.parquet(path)
+        lists = lists.sparkSession.read.schema(lists.schema).parquet(path)
+        n_bytes = lists.agg(F.sum(F.octet_length("block").cast("bigint"))).first()[0] or 0
+        n_tasks = min(MAX_REPORT_TASKS, -(-n_bytes // LIST_BYTES_PER_TASK))
+    joined = skew.skew_join(asked.where(F.col("word").isNotNull()), lists, "word", "left", F.col("request_id"), keys, n_tasks)
+    joined = joined.unionByName(asked.where(F.col("word").isNull()), allowMissingColumns=True)
     joined = joined.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     return joined.select(
         "request_id", F.col("n").alias("n_results"), report_text(F.col("query"), F.col("n"), F.col("block")).alias("report")

@@ -78,16 +78,22 @@ def skew_join(
     how: str,
     salt: Column,
     keys: KeyCounts | None = None,
+    n_tasks: int = 0,
 ) -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` salted.
 
     ``how`` is 'inner' or 'left'.  ``salt`` is a column of ``left`` that
     differs between its rows of one key (a request id, say).  ``keys`` is
-    :func:`count_keys` of ``left``; it is computed when not given.
+    :func:`count_keys` of ``left``; it is computed when not given.  With ``n_tasks``
+    over 1, the rows are dealt by key to that many tasks, however small they are.
     """
     keys = count_keys(left, key) if keys is None else keys
+
+    def dealt(side: DataFrame, *by: str) -> DataFrame:
+        return side.repartition(n_tasks, *by) if n_tasks > 1 else side
+
     if keys.n_hot == 0:
-        return left.join(right, key, how)
+        return dealt(left, key).join(dealt(right, key), key, how)
     hot = F.broadcast(keys.hot())
     salted_left = (
         left.join(hot, key, "left")
@@ -99,7 +105,7 @@ def skew_join(
         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_FANOUT), F.lit(1)) - 1)))
         .drop(_FANOUT)
     )
-    return salted_left.join(repeated_right, [key, _SALT], how).drop(_SALT)
+    return dealt(salted_left, key, _SALT).join(dealt(repeated_right, key, _SALT), [key, _SALT], how).drop(_SALT)
 
 
 def hot_products(right: DataFrame, keys: KeyCounts, rows_per_task: int | None = None) -> tuple[int, DataFrame]:

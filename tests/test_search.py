@@ -82,6 +82,20 @@ def test_null_query_report(postings, spark):
     assert search.search_reports(postings, requests).first().report == "Results for null:\n\n404 Not Found!"
 
 
+def test_stored_reports_keep_a_long_text_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # 160 made-up words with lists of about 90 KB, each asked by ten requests.
+    word = F.concat(F.lit("word"), F.col("id") % 160)
+    postings = spark.range(320_000).select(word.alias("word"), F.md5(F.col("id").cast("string")).alias("doc"), F.col("id").alias("line_no"), F.lit(1).cast("bigint").alias("pos"))
+    requests = spark.range(1600).select(F.col("id").alias("request_id"), word.alias("query"))
+    search.search_reports(postings, requests).write.parquet(f"{tmp_path}/reports")
+    stored = sum(f.stat().st_size for f in (tmp_path / "reports").glob("*.parquet"))
+    reports = spark.read.parquet(f"{tmp_path}/reports").select("report")
+    assert reports.count() == 1600
+    assert stored < 1.5 * reports.distinct().agg(F.sum(F.octet_length("report"))).first()[0]
+
+
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
