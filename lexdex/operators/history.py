search_log_as_of: keep file versions in fewer cells of time

Symptom: search_log_as_of shuffled 453 MB for 6,000 file changes and 350,000 requests, far more than it reads.
Evidence: every version of a file was stored in 8 cells of time on average and every request looked into 7. These rows were shuffled once to count requests by cell, once to find cells with very many hits, and once to join.
Fix: a version goes into the cells that are about as long as it was valid, two on average, and cells are counted only for words that have very many hits in all cells together. Places are grouped by word before they are stored, and requests keep their time instead of being joined with themselves.
Effect: at 1 GB of input CPU 1239 -> 705 s, shuffle 5.74 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 9 -> 22 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 10886 -> 7647 s, shuffle 31.83 -> 11.19 GB, spill 2.92 -> 0.00 GB, read 1.39 -> 1.28 GB, longest task 74 -> 74 s, peak JVM execution memory of a task 917 -> 438 MB; with hot keys, at 1 GB of input CPU 1282 -> 971 s, shuffle 5.52 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 537 -> 319 MB.

@@ -1,15 +1,13 @@
 """Searches answered from the files as they stood when the request was made.
 
-Each change of a file is valid until its next one.  Its time of validity is cut into a few
-cells of different length, and a request looks into the cells that its own moment lies in,
-so finding the valid versions is an ordinary join, not a comparison of every request with
-every version of a file.
+Each change of a file is valid until its next one.  It is kept in the one or two cells of
+time that are about as long as it was valid, and a request looks into the cells of every
+length that its own moment lies in, so finding the valid versions is an ordinary join, not
+a comparison of every request with every version of a file.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,22 @@ from ..session import checkpointed
 from . import skew
 from .search import one_word_requests
 from .text import corpus_token_positions
-from .timeline import RADIX, cells_of_interval, cells_of_moment, with_next
+from .timeline import RADIX, cells_of_interval, cells_of_moment, rounded_interval, with_next
 
+#: Levels of cells above the shortest ones.
+LEVELS = 4
 #: Steps that the time from the first to the last request is cut into, the shortest cells.
-STEPS = 4096
+STEPS = RADIX**LEVELS
+
+
+def _hot_slots(looking: DataFrame, held: DataFrame, versions: DataFrame, keys: skew.KeyCounts, rows_per_task: int | None) -> tuple[int, DataFrame]:
+    """:func:`skew.hot_products` of the slots, which are counted only for words that put out that many rows in all slots together."""
+    n_words, words = skew.hot_products(versions, keys, rows_per_task)
+    if n_words == 0:
+        return 0, words
+    words = F.broadcast(words) if n_words <= skew.MAX_BROADCAST_KEYS else words
+    looking, held = (side.join(words, F.col("slot.word") == F.col("word"), "left_semi") for side in (looking, held))
+    return skew.hot_products(held, skew.count_keys(looking, "slot"), rows_per_task)
 
 
 def search_as_of(changes: DataFrame, requests: DataFrame, rows_per_task: int | None = None) -> DataFrame:
@@ -30,18 +40,21 @@ def search_as_of(changes: DataFrame, requests: DataFrame, rows_per_task: int | N
     changed_at; of changes at the same moment, the one with the greatest change_id counts.
     ``requests`` has request_id, query and issued_at.  All words can be found.
     """
-    asked = one_word_requests(requests).where(F.col("word").isNotNull()).join(requests.select("request_id", "issued_at"), "request_id")
-    asked = checkpointed(asked.select("request_id", "word", "issued_at"))
+    asked = one_word_requests(requests.where(F.col("request_id").isNotNull()), keep=("issued_at",))
+    asked = checkpointed(asked.where(F.col("word").isNotNull()).select("request_id", "word", "issued_at"))
+    keys = skew.count_keys(asked, "word")
     written = changes.where(F.col("op") == "put").select(F.col("change_id").alias("doc"), "text")
-    places = skew.restrict_to_keys(corpus_token_positions(written, keep=("doc",)), skew.count_keys(asked, "word"))
-    places = checkpointed(places.withColumnRenamed("doc", "change_id"))
+    places = skew.restrict_to_keys(corpus_token_positions(written, keep=("doc",)), keys)
+    # A word's places in a version go along with it, so requests never look them up one by one.
+    places = places.groupBy("word", F.col("doc").alias("change_id")).agg(F.collect_list(F.struct("line_no", "pos")).alias("places"))
+    places = checkpointed(places)
 
     ends = asked.agg(F.min("issued_at").alias("first"), F.max("issued_at").alias("last"))
     first, last = ends.select(F.unix_micros("first"), F.unix_micros("last")).first()
     if first is None:
-        return places.select(F.lit(None).cast("long").alias("request_id"), "word", F.lit("").alias("doc"), "line_no", "pos", "change_id").limit(0)
+        nothing = places.select(F.lit(None).cast("long").alias("request_id"), "word", F.lit("").alias("doc"), "change_id", F.inline("places"))
+        return nothing.select("request_id", "word", "doc", "line_no", "pos", "change_id").limit(0)
     step = (last - first) // STEPS + 1
-    levels = math.ceil(math.log(STEPS + 2, RADIX))
 
     def steps(time: Column) -> Column:
         """Whole steps since the first request."""
@@ -55,20 +68,17 @@ def search_as_of(changes: DataFrame, requests: DataFrame, rows_per_task: int | N
         F.greatest(F.unix_micros("changed_at"), F.lit(first)).alias("since"),
         F.least(F.coalesce("until", F.lit(last + 1)), F.lit(last + 1)).alias("until"),
     )
-    # The steps in which a version begins and ends count as cells of their own, as it is valid in a part of them only.
-    begin, end = steps(F.col("since")), steps(F.col("until"))
-    parts = F.transform(F.array_distinct(F.array(begin, end)), lambda c: F.struct(F.lit(-1).alias("level"), c.alias("cell")))
-    cells = F.concat(parts, cells_of_interval(begin + 1, end - 1, levels))
-    valid = versions.where(F.col("since") < F.col("until")).withColumn("time", F.explode(cells))
-    # A word's places in a version go along with it, so requests never look them up one by one.
-    held = places.groupBy("word", "change_id").agg(F.collect_list(F.struct("line_no", "pos")).alias("places")).join(valid, "change_id")
+    # Requests of the same cells before or after a version's own time are left out at the end.
+    lasting = rounded_interval(steps(F.col("since")), steps(F.col("until") - 1), LEVELS)
+    valid = versions.where(F.col("since") < F.col("until")).withColumn("time", F.explode(cells_of_interval(*lasting, LEVELS)))
+    held = places.join(valid, "change_id")
     held = checkpointed(held.select(F.struct("word", "time").alias("slot"), "change_id", "path", "since", "until", "places"))
 
     moment = F.unix_micros("issued_at")
-    own = F.concat(F.array(F.struct(F.lit(-1).alias("level"), steps(moment).alias("cell"))), cells_of_moment(steps(moment), levels))
-    looking = asked.select("request_id", moment.alias("moment"), "word", F.explode(own).alias("time"))
+    looking = asked.select("request_id", moment.alias("moment"), "word", F.explode(cells_of_moment(steps(moment), LEVELS)).alias("time"))
     looking = looking.select("request_id", "moment", F.struct("word", "time").alias("slot"))
-    found = skew.product_join(looking, held, "slot", ["request_id"], ["change_id"], skew.count_keys(looking, "slot"), rows_per_task)
+    hot = _hot_slots(looking, held, places, keys, rows_per_task)
+    found = skew.product_join(looking, held, "slot", ["request_id"], ["change_id"], keys, hot_keys=hot)
     found = found.where((F.col("since") <= F.col("moment")) & (F.col("moment") < F.col("until")))
     found = found.select("request_id", "slot.word", F.col("path").alias("doc"), "change_id", F.inline("places"))
     return found.select("request_id", "word", "doc", "line_no", "pos", "change_id")

@@ -36,10 +36,10 @@ def search_term(postings: DataFrame, term: str) -> DataFrame:
     return postings.where(F.col("word") == F.lower(F.lit(term))).select("word", "doc", "line_no", "pos")
 
 
-def one_word_requests(requests: DataFrame) -> DataFrame:
-    """(request_id, query, word): the query lower-cased, untrimmed; word null when nothing can match."""
+def one_word_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(request_id, query, word) and ``keep``: the query lower-cased, untrimmed; word null when nothing can match."""
     word = lower_text("query")
-    return requests.select("request_id", "query", F.when(word != F.lit(""), word).alias("word"))
+    return requests.select("request_id", "query", F.when(word != F.lit(""), word).alias("word"), *keep)
 
 
 #: Postings to search: a table, or a function giving the postings of the asked

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ def with_next(rows: DataFrame, group: str, time: str, order: str, value: Column,
     return found.drop("__hour", "__value", "__next", "__later")
 
 
+def rounded_interval(first: Column, last: Column, levels: int) -> tuple[Column, Column]:
+    """The interval widened to whole cells of the level whose cells are nearest to it in length.
+
+    It then takes about two cells, not several of each level.  Of intervals that don't
+    overlap, few reach into the same cell, as all of them are about as long as it.
+    """
+    level = F.round(F.log(last - first + 1) / math.log(RADIX))
+    size = F.pow(F.lit(RADIX), F.least(level, F.lit(levels)))
+    return F.floor(first / size) * size, (F.floor(last / size) + 1) * size - 1
+
+
 def cells_of_interval(first: Column, last: Column, levels: int) -> Column:
     """Cells (level, number) that cover all moments from ``first`` to ``last`` exactly once; none if ``last`` is before ``first``.
 
