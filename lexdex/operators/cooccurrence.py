words_found_together: count no more pairs in a task than fit in memory

Symptom: words_found_together spilled 205 MB to disk over 5,040 text files in a session of 2 GB and 4 cores, all while counting pairs of words.
Evidence: each task that read lines held every different pair of them in memory, 2.2 million in the check run, where the largest task took 369 MB; nothing spilled there yet.
Fix: lines with too many pairs for one task are read by several, each of which makes the pairs of other first words. Equal pairs still meet before they are shuffled. The words of the lines are stored first, so texts are cut into words once, not twice.
Effect: at 1 GB of input CPU 1096 -> 829 s, shuffle 2.54 -> 3.19 GB, spill 2.00 -> 0.00 GB, read 1.01 -> 0.51 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 940 -> 243 MB; at 6 GB of input CPU 4995 -> 4967 s, shuffle 11.11 -> 14.35 GB, spill 11.16 -> 0.00 GB, read 5.92 -> 2.99 GB, longest task 215 -> 46 s, peak JVM execution memory of a task 1804 -> 210 MB; with hot keys, at 1 GB of input CPU 1033 -> 805 s, shuffle 2.54 -> 3.19 GB, spill 2.00 -> 0.00 GB, read 1.01 -> 0.51 GB, longest task 68 -> 15 s, peak JVM execution memory of a task 940 -> 243 MB.

@@ -13,6 +13,28 @@ from ..session import checkpointed
 CHANCE = 10.83
 #: Different words of a line that one row pairs with others.
 WORDS_AT_ONCE = 64
+#: Pairs that one task makes and counts, so that it can hold the different ones in memory.
+PAIRS_PER_TASK = 2_000_000
+
+
+def pairs_in_lines(lines: DataFrame, n_pairs: int) -> DataFrame:
+    """(word_a, word_b) for every two words of a line, ``n_pairs`` in all.
+
+    Lines that have too many pairs for the tasks that read them are read by several tasks,
+    each of which makes the pairs of other first words.  So the pairs are spread, but equal
+    ones of the same lines still meet in one task.
+    """
+    parts = max(1, math.ceil(n_pairs / lines.rdd.getNumPartitions() / PAIRS_PER_TASK))
+    numbers = lines.sparkSession.range(0, parts, 1, parts).withColumnRenamed("id", "part")
+    # This kind of join has a task for every partition of lines and every part, and moves no rows.
+    lines = lines.crossJoin(numbers.hint("shuffle_replicate_nl"))
+    last = F.ceil(F.size("words") / WORDS_AT_ONCE).cast("int") - 1
+    firsts = lines.select("words", "part", F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    some = F.slice("words", F.col("block") * WORDS_AT_ONCE + 1, F.lit(WORDS_AT_ONCE))
+    firsts = firsts.select("words", "part", "block", F.posexplode(some).alias("k", "word_a"))
+    firsts = firsts.where(F.pmod(F.xxhash64("word_a"), F.lit(parts)) == F.col("part"))
+    later = F.slice("words", F.col("block") * WORDS_AT_ONCE + F.col("k") + 2, F.size("words"))
+    return firsts.select("word_a", F.explode(later).alias("word_b"))
 
 
 def words_found_together(lines: DataFrame, least_shared: int = 2, least_score: float = CHANCE) -> DataFrame:
@@ -25,16 +47,11 @@ def words_found_together(lines: DataFrame, least_shared: int = 2, least_score: f
     count a task.  A line of m different words has m * (m - 1) / 2 pairs; a long one is cut
     into blocks of words, each of which is paired with all later words in a row of its own.
     """
-    lines = lines.where(F.size("words") > 0)
-    # The empty word stands for the line itself.
-    each = lines.select(F.explode(F.array_append("words", F.lit(""))).alias("word"))
-    counts = checkpointed(each.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    n_lines = (counts.where(F.col("word") == "").first() or {"n": 0})["n"]
-    last = F.ceil(F.size("words") / WORDS_AT_ONCE).cast("int") - 1
-    firsts = lines.select("words", F.explode(F.sequence(F.lit(0), last)).alias("block"))
-    firsts = firsts.select("words", F.posexplode(F.slice("words", F.col("block") * WORDS_AT_ONCE + 1, F.lit(WORDS_AT_ONCE))).alias("k", "word_a"), "block")
-    later = F.slice("words", F.col("block") * WORDS_AT_ONCE + F.col("k") + 2, F.size("words"))
-    pairs = firsts.select("word_a", F.explode(later).alias("word_b")).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_both"))
+    lines = checkpointed(lines.where(F.size("words") > 0))
+    size = F.size("words").cast("bigint")
+    n_lines, twice = lines.agg(F.count(F.lit(1)), F.sum(size * (size - 1))).first()
+    counts = checkpointed(lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    pairs = pairs_in_lines(lines, (twice or 0) // 2).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_both"))
     pairs = pairs.where(F.col("n_both") >= least_shared)
     for side in ("a", "b"):
         pairs = pairs.join(counts.select(F.col("word").alias(f"word_{side}"), F.col("n").alias(f"n_{side}")), f"word_{side}")
