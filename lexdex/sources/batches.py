@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 
+#: Groups with rows in several writes that are told apart by a broadcast table of them, which so stays at a few MB.
+MAX_BROADCAST_GROUPS = 50_000
+
 _WRITE = "__write"
 
 
@@ -44,3 +47,27 @@ def read_batches_once(spark: SparkSession, path: str, schema: str) -> DataFrame:
     kept = checkpointed(writes.groupBy("batch").agg(F.max_by(_WRITE, F.struct("n", _WRITE)).alias("kept")))
     # One row for every batch: a small table.
     return stored.join(F.broadcast(kept), "batch").where(F.col(_WRITE) == F.col("kept")).drop("batch", _WRITE, "kept")
+
+
+def read_greatest(spark: SparkSession, path: str, schema: str, group: str, value: str) -> DataFrame:
+    """As :func:`read_batches`, with the greatest ``value`` of rows that are equal in all other columns.
+
+    A write must not have such rows itself.  So only groups that several writes have rows
+    of are compared, and all other rows are read without a shuffle.
+    """
+    stored = read_batches(spark, path, f"{schema}, {_WRITE} string")
+    writes = stored.select(F.col(group).alias("__group"), _WRITE).distinct().groupBy("__group").count()
+    several = checkpointed(writes.where(F.col("count") > 1).select("__group"))
+    n_several = several.count()
+    rows = stored.drop(_WRITE)
+
+    def greatest(some: DataFrame) -> DataFrame:
+        return some.groupBy(*[c for c in rows.columns if c != value]).agg(F.max(value).alias(value))
+
+    if n_several == 0:
+        return rows
+    if n_several > MAX_BROADCAST_GROUPS:
+        return greatest(rows)
+    among = F.col(group).eqNullSafe(F.col("__group"))
+    alone = rows.join(F.broadcast(several), among, "left_anti")
+    return alone.unionByName(greatest(rows.join(F.broadcast(several), among, "left_semi")))

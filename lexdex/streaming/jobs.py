@@ -30,7 +30,7 @@ from ..operators import search, skew
 from ..operators.changes import snapshot_rows
 from ..session import scratch_dir, table_path
 from ..sources import tables
-from ..sources.batches import add_batch, read_batches, read_batches_once
+from ..sources.batches import add_batch, read_batches, read_batches_once, read_greatest
 
 #: State store used when the session does not name one: RocksDB keeps large
 #: state (every seen key, every word) on local disk instead of the JVM heap.
@@ -116,7 +116,8 @@ def stream_archive_word_counts(spark: SparkSession, tables_dir: str, state_dir:
 
     Distinct counts are not available on a stream, so the state is kept per
     (word, file) and summed by word on reading: n_files is the
-    number of files with a nonzero count.
+    number of files with a nonzero count.  Counts of a file that came in one
+    batch are summed as they are stored.
     """
     _use_state_store(spark)
     state = state_dir or scratch_dir(spark, "stream-archive-counts")
@@ -127,8 +128,8 @@ def stream_archive_word_counts(spark: SparkSession, tables_dir: str, state_dir:
         .agg(F.count(F.lit(1)).alias("freq"))
     )
     run_to_end(per_file, state, "update")
-    stored = read_batches(spark, f"{state}/results", "word string, file_path string, freq bigint")
-    return stored.groupBy("word", "file_path").agg(F.max("freq").alias("freq")).groupBy("word").agg(
+    counts = read_greatest(spark, f"{state}/results", "word string, file_path string, freq bigint", "file_path", "freq")
+    return counts.groupBy("word").agg(
         F.sum("freq").cast("bigint").alias("freq"), F.count(F.lit(1)).cast("bigint").alias("n_files")
     )
 

@@ -162,6 +162,34 @@ def test_streamed_search_and_hourly_volume_restart_without_double_counting(spark
     assert hits() == [(1, 0), (1, 2), (3, 0), (3, 2)]
 
 
+def test_streamed_archive_counts_restart_without_double_counting(spark, tmp_path):
+    schema, table = "file_path string, byte_offset bigint, line string", str(tmp_path / "t" / "file_lines.parquet")
+    scratch, state = str(tmp_path / "scratch"), str(tmp_path / "state")
+
+    def counts():
+        return {r.word: (r.freq, r.n_files) for r in stream_jobs.stream_archive_word_counts(spark, str(tmp_path / "t"), state).collect()}
+
+    add_file(spark, [("/a", 0, "x y y"), ("/b", 0, "y"), ("/b", 2, None), (None, 0, "y")], schema, table, "p0", scratch)
+    assert counts() == {"x": (1, 1), "y": (4, 3)}
+    # More of two files, a line that came before, and a new file.
+    add_file(spark, [("/a", 6, "y z"), ("/a", 0, "x y y"), ("/c", 0, "X"), (None, 2, "y")], schema, table, "p1", scratch)
+    assert counts() == {"x": (2, 2), "y": (6, 3), "z": (1, 1)}
+
+
+@pytest.mark.parametrize("most", [50_000, 1])
+def test_only_groups_of_several_writes_are_compared(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(batches, "MAX_BROADCAST_GROUPS", most)
+    path, schema = str(tmp_path / "results"), "word string, file string, n bigint"
+    read = lambda: batches.read_greatest(spark, path, schema, "file", "n")
+    assert read().collect() == []
+    batches.add_batch(spark.createDataFrame([("x", "a", 1), ("y", "a", 1), ("x", "b", 2), ("x", None, 3)], schema), path, 0)
+    assert "hashpartitioning" not in read()._jdf.queryExecution().executedPlan().toString()
+    for _ in range(2):  # as after a stop
+        batches.add_batch(spark.createDataFrame([("x", "a", 5), ("z", "c", 1), ("x", None, 4)], schema), path, 1)
+    assert {tuple(r) for r in read().collect()} == {("x", "a", 5), ("y", "a", 1), ("x", "b", 2), ("x", None, 4), ("z", "c", 1)}
+    assert read().count() == 5
+
+
 def test_batches_stored_twice_count_once(spark, tmp_path, monkeypatch):
     """Every batch is written twice, as after a stop between storing it and noting that in the checkpoint."""
     once = stream_jobs.add_batch
@@ -174,6 +202,7 @@ def test_batches_stored_twice_count_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_jobs, "FILES_PER_TRIGGER", 1)
     test_streamed_search_and_hourly_volume_restart_without_double_counting(spark, tmp_path / "search")
     test_streamed_word_counts_restart_without_double_counting(spark, tmp_path / "counts")
+    test_streamed_archive_counts_restart_without_double_counting(spark, tmp_path / "archive")
 
 
 def test_streams_without_input_give_no_rows(spark, tmp_path):
